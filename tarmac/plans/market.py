@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.operators import deals as D
+from tarmac.operators import flows as W
+from tarmac.operators import fx as X
+from tarmac.operators import rail as R
 from tarmac.operators import trades as T
 from tarmac.sources import Tables
 
@@ -71,3 +77,142 @@ def period_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_volume(spark: SparkSession, root: str) -> DataFrame:
     return T.cumulative_volume(_trades(Tables(spark, root)))
+
+
+# ------------------------------------------------------------------ FX
+
+FX_REPORT_DATE = _dt.date(2026, 1, 5)
+RAIL_REPORT_MONTH = _dt.date(2025, 11, 1)
+FLOW_YEAR, FLOW_MONTH = 2025, 6
+
+
+def fx_daily_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Every calendar day with the latest official rouble rate on or before it."""
+    return X.daily_rates(Tables(spark, root).fx_rates)
+
+
+def fx_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return X.parse_rates(Tables(spark, root).fx_rates)[1]
+
+
+def fx_cross_rates(spark: SparkSession, root: str) -> DataFrame:
+    return X.cross_rates(X.daily_rates(Tables(spark, root).fx_rates))
+
+
+def fx_missing_dates(spark: SparkSession, root: str) -> DataFrame:
+    return X.missing_dates(Tables(spark, root).fx_rates, FX_REPORT_DATE)
+
+
+def convert_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return X.convert_prices(_board(t), X.daily_rates(t.fx_rates))
+
+
+# ---------------------------------------------------------------- rail
+
+
+def _rail_report(t: Tables) -> DataFrame:
+    return R.rail_report(t.rail_shipments, RAIL_REPORT_MONTH)
+
+
+def rail_monthly_report(spark: SparkSession, root: str) -> DataFrame:
+    return _rail_report(Tables(spark, root))
+
+
+def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_suppliers(_rail_report(Tables(spark, root)))
+
+
+def route_tariffs(spark: SparkSession, root: str) -> DataFrame:
+    return R.route_tariffs(Tables(spark, root).rail_tariffs)
+
+
+def weighted_tariff(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return R.weighted_tariff(_rail_report(t), R.route_tariffs(t.rail_tariffs))
+
+
+def regional_shipments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return R.regional_shipments(t.rail_shipments, t.producers)
+
+
+def _delivered(t: Tables) -> DataFrame:
+    prices = R.plant_prices_usd(_board(t), t.producers, X.daily_rates(t.fx_rates))
+    return R.delivered_cost(prices, R.route_tariffs(t.rail_tariffs))
+
+
+def delivered_cost(spark: SparkSession, root: str) -> DataFrame:
+    return _delivered(Tables(spark, root))
+
+
+def import_parity(spark: SparkSession, root: str) -> DataFrame:
+    return R.import_parity(_delivered(Tables(spark, root)))
+
+
+def cheapest_routes(spark: SparkSession, root: str) -> DataFrame:
+    return R.cheapest_routes(_delivered(Tables(spark, root)))
+
+
+# --------------------------------------------------------------- flows
+
+
+def flow_conform(spark: SparkSession, root: str) -> DataFrame:
+    return W.conform_flows(Tables(spark, root).trade_flows)[0]
+
+
+def flow_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return W.conform_flows(Tables(spark, root).trade_flows)[1]
+
+
+def _scoped(t: Tables) -> DataFrame:
+    return W.scoped_flows(t.trade_flows)
+
+
+def annual_flow_report(spark: SparkSession, root: str) -> DataFrame:
+    return W.annual_volumes(_scoped(Tables(spark, root)), FLOW_YEAR, FLOW_MONTH)
+
+
+def monthly_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return W.monthly_pivot(_scoped(Tables(spark, root)), [FLOW_YEAR - 2, FLOW_YEAR - 1, FLOW_YEAR])
+
+
+def volume_shares(spark: SparkSession, root: str) -> DataFrame:
+    return W.volume_shares(_scoped(Tables(spark, root)), FLOW_YEAR, FLOW_MONTH)
+
+
+def supply_balance(spark: SparkSession, root: str) -> DataFrame:
+    return W.supply_balance(W.annual_volumes(_scoped(Tables(spark, root)), FLOW_YEAR, FLOW_MONTH))
+
+
+def supplier_churn(spark: SparkSession, root: str) -> DataFrame:
+    return W.supplier_churn(_scoped(Tables(spark, root)), FLOW_YEAR, FLOW_MONTH)
+
+
+# --------------------------------------------------------------- deals
+
+
+def _deals(t: Tables) -> DataFrame:
+    return D.merge_deals(t.exchange_deals)
+
+
+def deal_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current deal table merged from every fetch of the deal list."""
+    return _deals(Tables(spark, root))
+
+
+def deal_unit_prices(spark: SparkSession, root: str) -> DataFrame:
+    return D.unit_prices(_deals(Tables(spark, root)))
+
+
+def deal_amount_parse(spark: SparkSession, root: str) -> DataFrame:
+    return D.parse_amounts(Tables(spark, root).exchange_deals)
+
+
+def deal_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return D.price_quantiles(D.unit_prices(_deals(Tables(spark, root)), extra=["contract_type"]))
+
+
+def merge_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.change_summary(_deals(t), _trades(t))

@@ -162,3 +162,402 @@ SELECT y.family, y.week_friday, y.week_volume, y.ytd_volume, p.prev_ytd_volume,
 FROM y JOIN p USING (family, week_friday)
 """
 )
+
+# ------------------------------------------------------------------ FX
+
+_FX_VALID = r"""
+fx_parsed AS (
+  SELECT rate_date, char_code, nominal, published_at, replace(trim(value_text), ',', '.') AS t FROM fx_rates
+),
+fx_valid AS (
+  SELECT rate_date, char_code, published_at, CAST(t AS DOUBLE) / nominal AS rub_per_unit
+  FROM fx_parsed WHERE regexp_full_match(t, '[0-9]+(\.[0-9]+)?')
+),
+fx_best AS (
+  SELECT rate_date, char_code, arg_max(rub_per_unit, (published_at, rub_per_unit)) AS rub_per_unit
+  FROM fx_valid GROUP BY 1, 2
+)
+"""
+
+_FX_DAILY = _FX_VALID + r""",
+fx_first AS (SELECT char_code, min(rate_date) AS first_day FROM fx_best GROUP BY 1),
+fx_days AS (
+  SELECT f.char_code, CAST(unnest(generate_series(f.first_day, l.last_day, INTERVAL 1 DAY)) AS DATE) AS rate_day
+  FROM fx_first f, (SELECT max(rate_date) AS last_day FROM fx_rates) l
+  WHERE f.first_day <= l.last_day
+),
+daily AS (
+  SELECT d.rate_day, d.char_code, b.rub_per_unit, b.rate_date AS source_date, b.rate_date < d.rate_day AS filled
+  FROM fx_days d ASOF JOIN fx_best b ON d.char_code = b.char_code AND d.rate_day >= b.rate_date
+)
+"""
+
+FX_DAILY_RATES = "WITH " + _FX_DAILY + "SELECT * FROM daily"
+
+
+def _cross(pair: str, num: str | None, den: str | None, places: int) -> str:
+    n = num or "1.0"
+    d = den or "1.0"
+    ok = " AND ".join(f"{c} IS NOT NULL AND {c} <> 0" for c in (num, den) if c)
+    return (
+        f"SELECT rate_day, '{pair}' AS pair, "
+        f"CAST(round_even(CAST({n} / {d} AS DECIMAL(38, 12)), {places}) AS DOUBLE) AS rate FROM w WHERE {ok}"
+    )
+
+
+FX_CROSS_RATES = "WITH " + _FX_DAILY + r""",
+w AS (
+  SELECT rate_day,
+         max(CASE WHEN char_code = 'USD' THEN rub_per_unit END) AS usd,
+         max(CASE WHEN char_code = 'KZT' THEN rub_per_unit END) AS kzt,
+         max(CASE WHEN char_code = 'UZS' THEN rub_per_unit END) AS uzs,
+         max(CASE WHEN char_code = 'KGS' THEN rub_per_unit END) AS kgs,
+         max(CASE WHEN char_code = 'TJS' THEN rub_per_unit END) AS tjs
+  FROM daily GROUP BY 1
+)
+""" + "\nUNION ALL\n".join(
+    _cross(*p)
+    for p in [
+        ("USD-RUB", "usd", None, 4),
+        ("USD-KZT", "usd", "kzt", 2),
+        ("USD-UZS", "usd", "uzs", 2),
+        ("USD-KGS", "usd", "kgs", 4),
+        ("USD-TJS", "usd", "tjs", 3),
+        ("KZT-RUB", None, "kzt", 2),
+    ]
+)
+
+FX_MISSING_DATES = "WITH " + _FX_VALID + r""",
+last_rate AS (SELECT char_code, max(rate_date) AS l FROM fx_best GROUP BY 1),
+codes AS (SELECT DISTINCT char_code FROM fx_rates),
+starts AS (
+  SELECT c.char_code, coalesce(CAST(r.l + 1 AS DATE), DATE '2026-01-05') AS s
+  FROM codes c LEFT JOIN last_rate r USING (char_code)
+)
+SELECT char_code, CAST(unnest(generate_series(s, DATE '2026-01-05', INTERVAL 1 DAY)) AS DATE) AS missing_day
+FROM starts WHERE s <= DATE '2026-01-05'
+"""
+
+CONVERT_PRICES = "WITH " + _BOARD + "," + _FX_DAILY + r"""
+SELECT b.week_friday, b.producer, b.transport, b.grade, b.currency, b.price,
+       CASE WHEN u.rub_per_unit <> 0 THEN
+         (CASE WHEN b.currency = 'RUB' THEN b.price ELSE b.price * r.rub_per_unit END) / u.rub_per_unit END AS price_usd
+FROM board b
+LEFT JOIN daily r ON r.rate_day = b.week_friday AND r.char_code = b.currency
+LEFT JOIN daily u ON u.rate_day = b.week_friday AND u.char_code = 'USD'
+"""
+
+# ---------------------------------------------------------------- rail
+
+_COUNTRY = r"""CASE
+  WHEN upper(trim(dest_country)) LIKE '%KAZAKH%' OR upper(trim(dest_country)) = 'KZ' THEN 'KZ'
+  WHEN upper(trim(dest_country)) LIKE '%UZBEK%' OR upper(trim(dest_country)) = 'UZ' THEN 'UZ'
+  WHEN upper(trim(dest_country)) LIKE '%KYRGYZ%' OR upper(trim(dest_country)) = 'KG' THEN 'KG'
+  WHEN upper(trim(dest_country)) LIKE '%TAJIK%' OR upper(trim(dest_country)) = 'TJ' THEN 'TJ'
+  WHEN upper(trim(dest_country)) LIKE '%BELARUS%' OR upper(trim(dest_country)) = 'BY' THEN 'BY'
+  WHEN upper(trim(dest_country)) LIKE '%RUSSIA%' OR upper(trim(dest_country)) = 'RU' THEN 'RU'
+  WHEN upper(trim(dest_country)) LIKE '%CHINA%' OR upper(trim(dest_country)) IN ('PRC', 'CN') THEN 'CN'
+  ELSE 'OTHER' END"""
+
+# Report month 2025-11 as a month index (year * 12 + month - 1) and its January.
+_R, _J = 2025 * 12 + 10, 2025 * 12
+
+_RAIL = (
+    r"""
+rail_rows AS (
+  SELECT """ + _COUNTRY + r""" AS country, plant, year(ship_date) * 12 + month(ship_date) - 1 AS m, volume_t
+  FROM rail_shipments
+),
+rail_in AS (
+  SELECT * FROM rail_rows
+  WHERE m = {R} OR m = {R} - 1 OR m BETWEEN {J} AND {R} OR m BETWEEN {J} - 12 AND {R} - 12
+),
+rail_agg AS (
+  SELECT country, plant, GROUPING(country, plant) AS g,
+         coalesce(sum(CASE WHEN m = {R} THEN volume_t END), 0) AS vol_month,
+         coalesce(sum(CASE WHEN m = {R} - 1 THEN volume_t END), 0) AS vol_prev_month,
+         coalesce(sum(CASE WHEN m = {R} - 12 THEN volume_t END), 0) AS vol_prev_year,
+         coalesce(sum(CASE WHEN m BETWEEN {J} AND {R} THEN volume_t END), 0) AS vol_ytd,
+         coalesce(sum(CASE WHEN m BETWEEN {J} - 12 AND {R} - 12 THEN volume_t END), 0) AS vol_prev_ytd
+  FROM rail_in GROUP BY GROUPING SETS ((country, plant), (country), ())
+),
+rail AS (
+  SELECT CASE WHEN g = 3 THEN 'ALL' ELSE country END AS country, plant,
+         vol_month, vol_prev_month, vol_prev_year, vol_ytd, vol_prev_ytd,
+         CASE WHEN vol_prev_month <> 0 THEN vol_month / vol_prev_month - 1 END AS month_chg,
+         CASE WHEN vol_prev_ytd <> 0 THEN vol_ytd / vol_prev_ytd - 1 END AS yoy_chg
+  FROM rail_agg
+)
+""".replace("{R}", str(_R)).replace("{J}", str(_J))
+)
+
+RAIL_MONTHLY_REPORT = "WITH " + _RAIL + "SELECT * FROM rail"
+
+TOP_SUPPLIERS = "WITH " + _RAIL + r"""
+SELECT country, CAST(rk AS INTEGER) AS rank, plant, vol_month FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY vol_month DESC, plant) AS rk
+  FROM rail WHERE plant IS NOT NULL AND vol_month > 0) WHERE rk <= 5
+"""
+
+_ROUTES = r"""
+routes AS (
+  SELECT plant, code, arg_min(rate_rub, tariff_id) AS rate_rub, min(tariff_id) AS tariff_id
+  FROM (
+    SELECT lower(trim(t.plant)) AS plant, c.code, t.tariff_id, t.rate_rub
+    FROM rail_tariffs t JOIN (SELECT unnest(['KZ', 'UZ', 'KG', 'TJ']) AS code) c
+      ON contains(upper(t.destinations), c.code)
+    WHERE trim(t.plant) <> '' AND t.rate_rub IS NOT NULL AND t.rate_rub <> 0
+  ) GROUP BY 1, 2
+)
+"""
+
+ROUTE_TARIFFS = "WITH " + _ROUTES + "SELECT * FROM routes"
+
+WEIGHTED_TARIFF = "WITH " + _RAIL + "," + _ROUTES + r""",
+d AS (SELECT country, lower(trim(plant)) AS p, vol_month FROM rail
+      WHERE plant IS NOT NULL AND country IN ('KZ', 'UZ', 'KG', 'TJ')),
+j AS (SELECT d.*, r.rate_rub FROM d LEFT JOIN routes r ON r.plant = d.p AND r.code = d.country)
+SELECT country,
+       CASE WHEN sum(coalesce(rate_rub, 0) * vol_month) > 0 AND sum(vol_month) > 0
+            THEN sum(coalesce(rate_rub, 0) * vol_month) / sum(vol_month) END AS weighted_tariff,
+       CASE WHEN sum(vol_month) <> 0
+            THEN sum(CASE WHEN rate_rub IS NOT NULL THEN vol_month ELSE 0 END) / sum(vol_month) END AS coverage,
+       sum(vol_month) AS volume
+FROM j GROUP BY 1
+"""
+
+REGIONAL_SHIPMENTS = r"""
+WITH dim AS (
+  SELECT company, arg_min({'c': cluster, 'r': region}, producer_id) AS s FROM producers GROUP BY 1
+),
+j AS (
+  SELECT year(ship_date) AS year, d.s.c AS cluster, d.s.r AS region, volume_t
+  FROM rail_shipments r LEFT JOIN dim d ON d.company = trim(r.company)
+),
+g AS (
+  SELECT year, cluster, region, sum(volume_t) AS volume, GROUPING(cluster, region) AS gid
+  FROM j GROUP BY GROUPING SETS ((year, cluster, region), (year, cluster), (year))
+)
+SELECT CAST(year AS INTEGER) AS year,
+       CASE gid WHEN 0 THEN 'region' WHEN 1 THEN 'cluster' ELSE 'total' END AS level,
+       cluster, region, volume, CASE WHEN t <> 0 THEN volume / t END AS share
+FROM (SELECT *, max(CASE WHEN gid = 3 THEN volume END) OVER (PARTITION BY year) AS t FROM g)
+"""
+
+_DELIVERED = _BOARD + "," + _FX_DAILY + "," + _ROUTES + r""",
+usd AS (SELECT rate_day, rub_per_unit AS usd FROM daily WHERE char_code = 'USD'),
+ru AS (SELECT lower(trim(producer)) AS producer, plant FROM producers WHERE country = 'RU'),
+pp AS (
+  SELECT g.plant, b.week_friday, avg(b.price) AS rub
+  FROM board b JOIN ru g ON g.producer = b.producer
+  WHERE b.currency = 'RUB' AND b.grade = 'BND 70/100' AND b.price IS NOT NULL AND b.price <> 0
+  GROUP BY 1, 2
+),
+pu AS (
+  SELECT pp.plant, pp.week_friday, u.usd, CASE WHEN u.usd <> 0 THEN pp.rub / u.usd END AS price_usd
+  FROM pp LEFT JOIN usd u ON u.rate_day = pp.week_friday
+),
+dest AS (SELECT * FROM (VALUES ('KZ', 100.0), ('UZ', 100.0), ('KG', 80.0)) t(destination, base)),
+r AS (
+  SELECT p.plant, p.week_friday, p.usd, p.price_usd, d.destination, d.base, t.rate_rub AS tariff,
+         lower(trim(p.plant)) = 'osprey refinery' AS is_anchor
+  FROM pu p CROSS JOIN dest d
+  LEFT JOIN routes t ON t.plant = lower(trim(p.plant)) AND t.code = d.destination
+  WHERE p.price_usd IS NOT NULL
+),
+anc AS (SELECT week_friday, destination, price_usd AS a_price, tariff AS a_tariff FROM r WHERE is_anchor),
+delivered AS (
+  SELECT * FROM (
+    SELECT r.week_friday, r.destination, r.plant,
+           round_even(CASE WHEN r.is_anchor THEN r.price_usd + r.base
+                           WHEN a.a_price IS NOT NULL AND a.a_tariff IS NOT NULL AND r.tariff IS NOT NULL
+                           THEN r.price_usd + r.base + (r.tariff - a.a_tariff) / r.usd END, 0) AS cost_usd,
+           r.is_anchor
+    FROM r LEFT JOIN anc a USING (week_friday, destination)
+  ) WHERE cost_usd IS NOT NULL
+)
+"""
+
+DELIVERED_COST = "WITH " + _DELIVERED + "SELECT * FROM delivered"
+
+IMPORT_PARITY = "WITH " + _DELIVERED + r"""
+SELECT o.week_friday, o.destination, o.plant, o.cost_usd, a.cost_usd AS anchor_cost_usd,
+       o.cost_usd - a.cost_usd AS gap_usd,
+       CASE WHEN o.cost_usd - a.cost_usd < 0 THEN 'import' WHEN o.cost_usd - a.cost_usd > 0 THEN 'local' ELSE 'equal' END AS cheaper
+FROM delivered o JOIN delivered a ON a.is_anchor AND a.week_friday = o.week_friday AND a.destination = o.destination
+WHERE NOT o.is_anchor
+"""
+
+CHEAPEST_ROUTES = "WITH " + _DELIVERED + r"""
+SELECT week_friday, destination, CAST(rk AS INTEGER) AS rank, plant, cost_usd, is_anchor FROM (
+  SELECT *, row_number() OVER (PARTITION BY week_friday, destination ORDER BY cost_usd, is_anchor DESC, plant) AS rk
+  FROM delivered) WHERE rk <= 4
+"""
+
+# --------------------------------------------------------------- flows
+
+FLOW_CONFORM = r"""
+WITH c AS (
+  SELECT flow_id, upper(trim(reporter)) AS reporter, direction, month_key, upper(trim(origin)) AS origin,
+         upper(trim(destination)) AS destination, trim(producer) AS producer, trim(company) AS company,
+         upper(trim(kind)) AS kind, regexp_replace(hs_code, '[^0-9]', '', 'g') AS hs_code,
+         volume_kt, revision, loaded_at
+  FROM trade_flows WHERE volume_kt IS NOT NULL AND month_key % 100 BETWEEN 1 AND 12
+)
+SELECT flow_id, reporter, direction, month_key, origin, destination, producer, company, kind, hs_code, volume_kt, revision
+FROM c
+QUALIFY row_number() OVER (PARTITION BY reporter, direction, month_key, origin, destination, producer, company, kind, hs_code
+                           ORDER BY revision DESC, loaded_at DESC, flow_id DESC) = 1
+"""
+
+_SCOPED = r"""
+cur AS (
+  SELECT * FROM trade_flows
+  QUALIFY row_number() OVER (PARTITION BY reporter, direction, month_key, origin, destination, producer, company, kind, hs_code
+                             ORDER BY revision DESC, loaded_at DESC, flow_id DESC) = 1
+),
+scoped AS (
+  SELECT * FROM (
+    SELECT direction, CASE WHEN direction = 'import' THEN destination ELSE origin END AS country,
+           CASE WHEN upper(trim(kind)) LIKE 'BND%' OR upper(trim(kind)) LIKE 'BNS%' OR upper(trim(kind)) LIKE 'BNK%' THEN 'BN'
+                WHEN upper(trim(kind)) LIKE 'PMB%' THEN 'PMB' END AS product_group,
+           month_key // 100 AS year, month_key % 100 AS month, volume_kt, origin, destination, producer
+    FROM cur) WHERE product_group IS NOT NULL
+),
+annual_base AS (
+  SELECT direction, country, product_group, year,
+         sum(CASE WHEN year < 2025 OR month BETWEEN 1 AND 6 THEN volume_kt END) AS volume_year,
+         sum(CASE WHEN month BETWEEN 1 AND 6 THEN volume_kt END) AS volume_period
+  FROM scoped WHERE year BETWEEN 2021 AND 2025 GROUP BY 1, 2, 3, 4
+),
+annual AS (
+  SELECT a.direction, a.country, a.product_group, CAST(a.year AS INTEGER) AS year, a.volume_year, a.volume_period,
+         CASE WHEN p.volume_period <> 0 THEN (coalesce(a.volume_period, 0) - p.volume_period) / p.volume_period END AS yoy_chg
+  FROM annual_base a LEFT JOIN annual_base p
+    ON p.direction = a.direction AND p.country IS NOT DISTINCT FROM a.country
+   AND p.product_group = a.product_group AND p.year = a.year - 1
+)
+"""
+
+ANNUAL_FLOW_REPORT = "WITH " + _SCOPED + "SELECT * FROM annual"
+
+MONTHLY_PIVOT = "WITH " + _SCOPED + r"""
+SELECT direction, country, product_group, CAST(month AS INTEGER) AS month,
+       sum(CASE WHEN year = 2023 THEN volume_kt END) AS y2023,
+       sum(CASE WHEN year = 2024 THEN volume_kt END) AS y2024,
+       sum(CASE WHEN year = 2025 THEN volume_kt END) AS y2025
+FROM scoped WHERE year IN (2023, 2024, 2025) AND month BETWEEN 1 AND 12
+GROUP BY 1, 2, 3, 4
+"""
+
+VOLUME_SHARES = "WITH " + _SCOPED + r""",
+rows AS (
+  SELECT direction, country, product_group,
+         CASE WHEN direction = 'production' THEN trim(producer) WHEN direction = 'import' THEN origin ELSE destination END AS member,
+         year, volume_kt
+  FROM scoped WHERE year IN (2024, 2025) AND month BETWEEN 1 AND 6
+),
+e AS (SELECT direction, country, product_group, member, year, volume_kt FROM rows
+      UNION ALL SELECT direction, country, 'ALL', member, year, volume_kt FROM rows),
+g AS (
+  SELECT direction, country, product_group, member,
+         coalesce(sum(CASE WHEN year = 2024 THEN volume_kt END), 0) AS vol_prev,
+         coalesce(sum(CASE WHEN year = 2025 THEN volume_kt END), 0) AS vol_curr
+  FROM e GROUP BY 1, 2, 3, 4 HAVING count(volume_kt) > 0
+),
+s AS (
+  SELECT *, CASE WHEN sum(vol_prev) OVER w <> 0 THEN vol_prev / sum(vol_prev) OVER w END AS share_prev,
+            CASE WHEN sum(vol_curr) OVER w <> 0 THEN vol_curr / sum(vol_curr) OVER w END AS share_curr
+  FROM g WINDOW w AS (PARTITION BY direction, country, product_group)
+)
+SELECT *, share_curr - share_prev AS share_chg FROM s
+"""
+
+SUPPLY_BALANCE = "WITH " + _SCOPED + r""",
+w AS (
+  SELECT country, product_group, year,
+         max(CASE WHEN direction = 'production' THEN volume_year END) AS production,
+         max(CASE WHEN direction = 'import' THEN volume_year END) AS imports,
+         max(CASE WHEN direction = 'export' THEN volume_year END) AS exports
+  FROM annual GROUP BY 1, 2, 3
+)
+SELECT *, coalesce(production, 0) + coalesce(imports, 0) - coalesce(exports, 0) AS consumption,
+       CASE WHEN production IS NOT NULL AND coalesce(production, 0) + coalesce(imports, 0) - coalesce(exports, 0) <> 0
+            THEN production / (coalesce(production, 0) + coalesce(imports, 0) - coalesce(exports, 0)) END AS self_sufficiency
+FROM w
+"""
+
+SUPPLIER_CHURN = "WITH " + _SCOPED + r""",
+per AS (
+  SELECT country, origin, sum(CASE WHEN year = 2024 THEN volume_kt END) AS prev,
+         sum(CASE WHEN year = 2025 THEN volume_kt END) AS curr
+  FROM scoped WHERE direction = 'import' AND year IN (2024, 2025) AND month BETWEEN 1 AND 6
+  GROUP BY 1, 2
+)
+SELECT country,
+       count(*) FILTER (WHERE curr > 0 AND NOT coalesce(prev > 0, false)) AS new_suppliers,
+       count(*) FILTER (WHERE curr > 0 AND prev > 0) AS retained_suppliers,
+       count(*) FILTER (WHERE prev > 0 AND NOT coalesce(curr > 0, false)) AS lost_suppliers,
+       arg_min(origin, (-curr, origin)) FILTER (WHERE curr > 0) AS top_supplier,
+       CASE WHEN sum(curr) <> 0 THEN arg_min(curr, (-curr, origin)) FILTER (WHERE curr > 0) / sum(curr) END AS top_share
+FROM per GROUP BY 1
+HAVING count(*) FILTER (WHERE curr > 0 OR prev > 0) > 0
+"""
+
+# --------------------------------------------------------------- deals
+
+_DEALS = r"""
+deal_rows AS (
+  SELECT deal_no, fetched_at, deal_ts,
+         CASE WHEN regexp_full_match(replace(trim(amount_text), ',', ''), '-?[0-9]+(\.[0-9]+)?')
+              THEN CAST(replace(trim(amount_text), ',', '') AS DOUBLE) END AS amount,
+         contract_no, product, qty, unit, contract_type, lower(trim(status)) AS status
+  FROM exchange_deals
+),
+deal_seq AS (
+  SELECT *, row_number() OVER (PARTITION BY deal_no ORDER BY fetched_at, status NULLS FIRST, deal_ts NULLS FIRST,
+                               amount NULLS FIRST, qty NULLS FIRST, contract_no NULLS FIRST, product NULLS FIRST,
+                               unit NULLS FIRST, contract_type NULLS FIRST) AS rn
+  FROM deal_rows
+),
+deal_kept AS (
+  SELECT *, lag(status) OVER (PARTITION BY deal_no ORDER BY rn) AS prev_status
+  FROM deal_seq WHERE rn = 1 OR (deal_ts IS NOT NULL AND deal_ts >= fetched_at - INTERVAL 168 HOUR)
+),
+deals AS (
+  SELECT deal_no,
+         max(deal_ts) FILTER (WHERE rn = 1) AS deal_ts, max(amount) FILTER (WHERE rn = 1) AS amount,
+         max(contract_no) FILTER (WHERE rn = 1) AS contract_no, max(product) FILTER (WHERE rn = 1) AS product,
+         max(qty) FILTER (WHERE rn = 1) AS qty, max(unit) FILTER (WHERE rn = 1) AS unit,
+         max(contract_type) FILTER (WHERE rn = 1) AS contract_type,
+         arg_max(status, rn) AS status,
+         max(fetched_at) FILTER (WHERE rn = 1) AS first_fetched_at,
+         coalesce(max(fetched_at) FILTER (WHERE rn > 1 AND status IS DISTINCT FROM prev_status),
+                  max(fetched_at) FILTER (WHERE rn = 1)) AS last_changed_at,
+         CAST(count(*) FILTER (WHERE rn > 1 AND status IS DISTINCT FROM prev_status) AS INTEGER) AS changes
+  FROM deal_kept GROUP BY 1
+)
+"""
+
+DEAL_UPSERT = "WITH " + _DEALS + "SELECT * FROM deals"
+
+DEAL_UNIT_PRICES = "WITH " + _DEALS + r"""
+SELECT deal_no, deal_ts, status,
+       CASE WHEN amount IS NULL OR qty IS NULL OR amount = 0 OR qty = 0 THEN 0.0 ELSE amount / qty END AS price_per_t,
+       coalesce(lower(trim(unit)) IN ('tonne', 't'), false) AS is_tonnes
+FROM deals
+"""
+
+DEAL_AMOUNT_PARSE = r"""
+SELECT deal_no, fetched_at, amount_text,
+       CASE WHEN regexp_full_match(replace(replace(trim(amount_text), ' ', ''), chr(160), ''),
+                                   '([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?')
+            THEN CAST(replace(replace(replace(trim(amount_text), ' ', ''), chr(160), ''), ',', '') AS DOUBLE) END AS amount,
+       amount IS NOT NULL AS ok
+FROM exchange_deals
+"""
+
+MERGE_CHANGE_SUMMARY = "WITH " + _DEALS + ", t AS (" + TRADE_INGEST + r"""),
+u AS (SELECT 'deals' AS feed, 1 AS a, changes AS u FROM deals UNION ALL SELECT feed, 1, 0 FROM t)
+SELECT feed, CAST(sum(a) AS BIGINT) AS added, CAST(sum(u) AS BIGINT) AS updated FROM u GROUP BY ROLLUP (feed)
+"""
