@@ -49,6 +49,13 @@ def _month_index(d):
     return F.year(d) * 12 + F.month(d) - 1
 
 
+def monthly_country_volume(shipments: DataFrame) -> DataFrame:
+    """Rail volume per calendar month and destination country code."""
+    return shipments.groupBy(
+        F.trunc("ship_date", "month").alias("month"), destination_code(F.col("dest_country")).alias("country")
+    ).agg(F.sum("volume_t").alias("volume_t"))
+
+
 def rail_report(shipments: DataFrame, report_month: dt.date) -> DataFrame:
     """Per destination country and plant: this month, last month, a year ago,
     year to date and the prior year to date, with country and overall totals.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import squish
+from tarmac.functions.display import date_range_text, number_text, percent_text, scaled_text
 
 REPORT = ["series", "as_of"]
 # Figures in report text: price in tenge per tonne, rouble-dollar rate,
@@ -139,51 +140,94 @@ def clean_names(companies: DataFrame, regions: DataFrame) -> DataFrame:
     return c.unionByName(r)
 
 
-def grouped_text(value, decimals: int = 0) -> F.Column:
-    """Number with no-break-space thousands and a decimal comma; a dash for null."""
-    text = F.translate(F.format_number(F.bround(value, decimals), decimals), ",.", " ,")
-    return F.coalesce(text, F.lit("—"))
-
-
-def signed_percent(change, decimals: int = 1) -> F.Column:
-    """A fraction as a signed percent with a decimal comma; a dash below half
-    the last shown digit, and an em dash for null."""
-    pct = F.bround(change * 100, decimals)
-    body = F.translate(F.format_number(F.abs(pct), decimals), ",.", " ,")
-    sign = F.when(pct > 0, "+").otherwise("−")
-    return (
-        F.when(change.isNull(), F.lit("—"))
-        .when(F.abs(change * 100) < 0.5 * 10 ** (-decimals), F.lit("–"))
-        .otherwise(F.concat(sign, body, F.lit("%")))
-    )
-
-
 def display_table(changes: DataFrame) -> DataFrame:
-    """Presentation columns for the weekly board with its changes: grouped
-    price, volume in thousand tonnes and signed week and year changes."""
+    """Presentation columns for the weekly board: grouped price, volume with
+    a unit prefix, signed week, year-to-date and year changes, and the
+    week's date range.  ``changes`` is the board's period changes carrying
+    the week's volume."""
+    keys = ["week_friday", "producer", "transport", "grade", "currency"]
     return changes.select(
-        "week_friday", "producer", "transport", "grade", "currency",
-        grouped_text(F.col("price"), 0).alias("price_text"),
-        F.concat(grouped_text(F.col("volume") / 1000, 1), F.lit(" kt")).alias("volume_text"),
-        signed_percent(F.col("wow_chg")).alias("wow_text"),
-        signed_percent(F.col("yoy_chg")).alias("yoy_text"),
+        *keys,
+        number_text(F.col("price"), 0).alias("price_text"),
+        scaled_text(F.col("volume"), "t").alias("volume_text"),
+        percent_text(F.col("wow_chg"), 1).alias("wow_text"),
+        percent_text(F.col("ytd_chg"), 1).alias("ytd_text"),
+        percent_text(F.col("yoy_chg"), 0).alias("yoy_text"),
+        date_range_text(F.date_sub("week_friday", 4), F.col("week_friday")).alias("week_text"),
     )
 
 
+FACT_COLUMNS = ["as_of", "section", "entity", "metric", "value", "unit"]
+
+
 def fact_table(facts: list[DataFrame]) -> DataFrame:
     """Stack long fact frames (as_of, section, entity, metric, value, unit)."""
-    out = facts[0]
+    out = facts[0].select(*FACT_COLUMNS)
     for f in facts[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f.select(*FACT_COLUMNS))
     return out
 
 
-def split_sections(reports: DataFrame, tag_pattern: str = r"^\[([A-Z_]+)\]$") -> DataFrame:
+def _facts(df: DataFrame, section: str, entity, metrics: dict[str, object]) -> DataFrame:
+    """Long rows from ``df`` (which has ``as_of``): one per metric column and
+    row, skipping null values.  ``metrics`` maps a column to its unit."""
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"),
+                 (unit if isinstance(unit, F.Column) else F.lit(unit)).alias("unit"))
+        for m, unit in metrics.items()
+    ]))
+    rows = df.select("as_of", F.lit(section).alias("section"), entity.alias("entity"), stacked.alias("f"))
+    return rows.where(F.col("f.value").isNotNull()).select(
+        "as_of", "section", "entity", "f.metric", "f.value", "f.unit"
+    )
+
+
+def report_fact_table(changes: DataFrame, daily_fx: DataFrame, rail_monthly: DataFrame,
+                      delivered: DataFrame) -> DataFrame:
+    """Every figure a weekly report quotes, for every report Friday at once.
+
+    * FX: the official rouble rate of each currency on the report date
+    * PRICES and TRENDS: each board series' price and its week-on-week and
+      year-on-year change in the report week
+    * RAIL: rail volume per destination country in the report month (the
+      month of the report week's Monday)
+    * DELIVERED: delivered dollar cost per plant and destination that week
+
+    Report dates are the board's weeks.  Every part is joined on the report
+    date, so each row of the long output comes from one row of one input and
+    the work is a union of scans, not a per-report loop.
+    """
+    weeks = changes.select(F.col("week_friday").alias("as_of")).distinct()
+    fx = daily_fx.join(weeks, daily_fx["rate_day"] == weeks["as_of"], "inner")
+    fx_rows = _facts(fx, "FX", F.col("char_code"), {"rub_per_unit": "rub"})
+    series = F.concat_ws(" | ", "producer", F.coalesce("transport", F.lit("-")), "grade", "currency")
+    board = changes.withColumnRenamed("week_friday", "as_of")
+    price_rows = _facts(board, "PRICES", series, {"price": F.concat(F.col("currency"), F.lit("/t"))})
+    trend_rows = _facts(board, "TRENDS", series, {"wow_chg": "fraction", "yoy_chg": "fraction"})
+    months = weeks.withColumn("month", F.trunc(F.date_sub("as_of", 4), "month"))
+    rail = rail_monthly.join(months, "month", "inner")
+    rail_rows = _facts(rail, "RAIL", F.col("country"), {"volume_t": "t"})
+    cost = delivered.withColumnRenamed("week_friday", "as_of")
+    cost_rows = _facts(cost, "DELIVERED", F.concat_ws(" -> ", "plant", "destination"), {"cost_usd": "usd/t"})
+    return fact_table([fx_rows, price_rows, trend_rows, rail_rows, cost_rows])
+
+
+# A tag line: a label in capitals (Latin or Cyrillic), digits or underscores in brackets.
+TAG_PATTERN = r"^\[([A-ZА-ЯЁ_\d]+)\]\s*$"
+
+
+def _strip(c):
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+def split_sections(reports: DataFrame, tag_pattern: str = TAG_PATTERN) -> DataFrame:
     """Split report texts (report_id, text) into labelled sections on tag
-    lines such as ``[SUMMARY]``.  Text before the first tag is dropped and a
-    repeated label keeps its last body."""
+    lines such as ``[SUMMARY]``.  Text before the first tag is dropped, a
+    body is stripped of surrounding white space, and a repeated label keeps
+    its last body.  Lines are numbered per report, so each report's lines
+    meet in one task however the reports are spread."""
     lines = reports.select("report_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tag = F.regexp_extract(F.trim("line"), tag_pattern, 1)
+    tag = F.regexp_extract(_strip(F.col("line")), tag_pattern, 1)
     tagged = lines.withColumn("_tag", F.when(tag != "", tag))
     w = Window.partitionBy("report_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     labelled = tagged.withColumn("section", F.last("_tag", ignorenulls=True).over(w)).withColumn(
@@ -192,35 +236,73 @@ def split_sections(reports: DataFrame, tag_pattern: str = r"^\[([A-Z_]+)\]$") ->
     blocks = labelled.groupBy("report_id", "section", "_block").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line", "_tag"))).alias("_lines")
     )
-    body = F.trim(F.array_join(F.transform(F.filter("_lines", lambda x: x["_tag"].isNull()), lambda x: x["line"]), "\n"))
-    last = blocks.groupBy("report_id", "section").agg(F.max_by(body, F.col("_block")).alias("body"))
-    return last
+    body = _strip(F.array_join(F.transform(F.filter("_lines", lambda x: x["_tag"].isNull()), lambda x: x["line"]), "\n"))
+    return blocks.groupBy("report_id", "section").agg(F.max_by(body, F.col("_block")).alias("body"))
+
+
+def missing_sections(sections: DataFrame, reports: DataFrame, required) -> DataFrame:
+    """(report_id, section) for every required label a report lacks."""
+    labels = F.array(*[F.lit(s) for s in required])
+    need = reports.select("report_id").distinct().select("report_id", F.explode(labels).alias("section"))
+    return need.join(sections.select("report_id", "section"), ["report_id", "section"], "left_anti")
 
 
-def event_log(sections: DataFrame, quarter_start, quarter_end) -> DataFrame:
-    """Turn 'date | topic | description' lines of weekly event sections into
-    rows and keep the quarter ``[quarter_start, quarter_end]``."""
-    lines = sections.select("report_id", F.explode(F.split("body", "\n")).alias("line"))
+def event_log(sections: DataFrame) -> DataFrame:
+    """Rows from 'date | topic | description' lines of weekly event sections
+    (report_id, as_of, body), with the quarter each event falls in.  Dates
+    may be ISO or dd.mm.yyyy; lines without a readable date are skipped."""
+    lines = sections.select("report_id", "as_of", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
     parts = F.split(F.col("line"), r"\s*\|\s*")
+    day = _strip(parts[0])
+    date = F.coalesce(F.try_to_date(day, "yyyy-MM-dd"), F.try_to_date(day, "dd.MM.yyyy"))
     rows = lines.where(F.size(parts) >= 3).select(
-        "report_id",
-        F.try_to_date(F.trim(parts[0]), "yyyy-MM-dd").alias("event_date"),
-        F.trim(parts[1]).alias("topic"),
-        F.trim(F.array_join(F.slice(parts, 3, 1 << 20), " | ")).alias("description"),
-    )
-    return rows.where(F.col("event_date").between(F.lit(quarter_start), F.lit(quarter_end)))
+        "report_id", "as_of", "line_no", date.alias("event_date"),
+        _strip(parts[1]).alias("topic"),
+        _strip(F.array_join(F.slice(parts, 3, 1 << 20), " | ")).alias("description"),
+    ).where(F.col("event_date").isNotNull())
+    return rows.withColumn("quarter", F.trunc("event_date", "quarter"))
+
+
+def quarter_events(log: DataFrame, quarter_start) -> DataFrame:
+    """The events of one quarter, for the quarterly review."""
+    return log.where(F.col("quarter") == F.trunc(F.lit(quarter_start).cast("date"), "quarter"))
 
 
-# Checker lines mark an error with ERROR_MARK and high severity with HIGH_MARK.
+# Checker verdict lines mark an error with ERROR_MARK and high severity with
+# HIGH_MARK ("error" and "high"); a confirmed figure starts with OK_MARK ("correct").
 ERROR_MARK = "ОШИБКА"
 HIGH_MARK = "ВЫСОКАЯ"
+LOW_MARK = "НИЗКАЯ"
+OK_MARK = "ВЕРНО"
+
+
+def checker_verdicts(sections: DataFrame, verified: DataFrame, violations: DataFrame) -> DataFrame:
+    """Verdict text per (report_id, checker), one line per finding, in the
+    checkers' line convention: a figure off its official value is a
+    high-severity error, a style breach a low-severity one."""
+    docs = sections.select("doc_id", "report_id")
+    claims = verified.where(F.col("verdict") != "unchecked").join(docs, "doc_id").select(
+        "report_id", F.lit("figures").alias("checker"), "doc_id", "pos",
+        F.when(F.col("verdict") == "fails", F.format_string(
+            f"{ERROR_MARK} | {HIGH_MARK} | %s %s: official %s (%.1f%%)",
+            F.col("unit"), F.col("value").cast("string"), F.col("fact").cast("string"), F.col("rel_error") * 100,
+        )).otherwise(F.format_string(f"{OK_MARK} | %s %s", F.col("unit"), F.col("value").cast("string"))).alias("line"),
+    )
+    style = violations.join(docs, "doc_id").select(
+        "report_id", F.lit("style").alias("checker"), "doc_id", F.lit(0).alias("pos"),
+        F.format_string(f"{ERROR_MARK} | {LOW_MARK} | %s: %s", F.col("rule"), F.col("detail")).alias("line"),
+    )
+    lines = claims.unionByName(style)
+    return lines.groupBy("report_id", "checker").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("doc_id", "pos", "line"))), lambda x: x["line"]), "\n").alias("text")
+    )
 
 
 def verdict_rollup(verdicts: DataFrame, error_mark: str = ERROR_MARK, high_mark: str = HIGH_MARK) -> DataFrame:
     """A report fails if any checker line starts with the error mark and
     carries the high-severity mark."""
     lines = verdicts.select("report_id", "checker", F.explode(F.split("text", "\n")).alias("line"))
-    bad = F.trim("line").startswith(error_mark) & F.col("line").contains(high_mark)
+    bad = F.col("line").startswith(error_mark) & F.col("line").contains(high_mark)
     return lines.groupBy("report_id").agg(
-        F.count_if(bad).alias("high_errors"), F.countDistinct("checker").alias("checkers")
+        F.countDistinct("checker").alias("checkers"), F.count_if(bad).alias("high_errors")
     ).select("report_id", "checkers", "high_errors", (F.col("high_errors") > 0).alias("failed"))

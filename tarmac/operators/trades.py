@@ -303,8 +303,10 @@ def trading_gap(board: DataFrame) -> DataFrame:
     )
 
 
-def period_changes(board: DataFrame) -> DataFrame:
-    """Each weekly price against last week, the year's first traded week and a year ago."""
+def period_changes(board: DataFrame, keep=()) -> DataFrame:
+    """Each weekly price against last week, the year's first traded week and a
+    year ago; ``keep`` names board columns to carry along (such as volume)."""
+    keep = list(keep)
     day = F.datediff("week_friday", F.lit("1970-01-01").cast("date"))
     rows = board.withColumn("_day", day).withColumn("_year", F.year("week_friday"))
     by_day = Window.partitionBy(*SERIES).orderBy("_day")
@@ -313,7 +315,7 @@ def period_changes(board: DataFrame) -> DataFrame:
     )
     price = F.col("price")
     out = rows.select(
-        "week_friday", *SERIES, "price",
+        "week_friday", *SERIES, "price", *keep,
         F.first("price").over(by_day.rangeBetween(-7, -7)).alias("_wk"),
         F.first(F.when(_nonzero(price), price), ignorenulls=True).over(year_w).alias("_ytd"),
         F.first("price").over(by_day.rangeBetween(-364, -364)).alias("_yr"),
@@ -323,6 +325,7 @@ def period_changes(board: DataFrame) -> DataFrame:
         _ratio_change(price, F.col("_wk")).alias("wow_chg"),
         _ratio_change(price, F.col("_ytd")).alias("ytd_chg"),
         _ratio_change(price, F.col("_yr")).alias("yoy_chg"),
+        *keep,
     )
 
 

@@ -216,3 +216,24 @@ def deal_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def merge_change_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return D.change_summary(_deals(t), _trades(t))
+
+
+# ------------------------------------------------------- report tables
+
+
+def report_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure the weekly reports quote, long, for every report Friday."""
+    from tarmac.operators import reports as P
+
+    t = Tables(spark, root)
+    board = _board(t)
+    return P.report_fact_table(
+        T.period_changes(board), X.daily_rates(t.fx_rates), R.monthly_country_volume(t.rail_shipments), _delivered(t)
+    )
+
+
+def display_table(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly board as presentation text."""
+    from tarmac.operators import reports as P
+
+    return P.display_table(T.period_changes(_board(Tables(spark, root)), keep=["volume"]))

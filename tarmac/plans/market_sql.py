@@ -561,3 +561,32 @@ MERGE_CHANGE_SUMMARY = "WITH " + _DEALS + ", t AS (" + TRADE_INGEST + r"""),
 u AS (SELECT 'deals' AS feed, 1 AS a, changes AS u FROM deals UNION ALL SELECT feed, 1, 0 FROM t)
 SELECT feed, CAST(sum(a) AS BIGINT) AS added, CAST(sum(u) AS BIGINT) AS updated FROM u GROUP BY ROLLUP (feed)
 """
+
+REPORT_FACT_TABLE = r"""
+WITH changes AS (""" + PERIOD_CHANGES + r"""),
+fx AS (""" + FX_DAILY_RATES + r"""),
+cost AS (""" + DELIVERED_COST + r"""),
+weeks AS (SELECT DISTINCT week_friday AS as_of FROM changes),
+rail AS (
+  SELECT CAST(date_trunc('month', ship_date) AS DATE) AS month, """ + _COUNTRY + r""" AS country, sum(volume_t) AS volume_t
+  FROM rail_shipments GROUP BY 1, 2
+),
+series AS (
+  SELECT week_friday AS as_of, concat_ws(' | ', producer, coalesce(transport, '-'), grade, currency) AS entity, *
+  FROM changes
+)
+SELECT w.as_of, 'FX' AS section, f.char_code AS entity, 'rub_per_unit' AS metric, f.rub_per_unit AS value, 'rub' AS unit
+FROM fx f JOIN weeks w ON f.rate_day = w.as_of WHERE f.rub_per_unit IS NOT NULL
+UNION ALL
+SELECT as_of, 'PRICES', entity, 'price', price, currency || '/t' FROM series WHERE price IS NOT NULL
+UNION ALL
+SELECT as_of, 'TRENDS', entity, 'wow_chg', wow_chg, 'fraction' FROM series WHERE wow_chg IS NOT NULL
+UNION ALL
+SELECT as_of, 'TRENDS', entity, 'yoy_chg', yoy_chg, 'fraction' FROM series WHERE yoy_chg IS NOT NULL
+UNION ALL
+SELECT w.as_of, 'RAIL', r.country, 'volume_t', r.volume_t, 't'
+FROM rail r JOIN weeks w ON r.month = CAST(date_trunc('month', w.as_of - INTERVAL 4 DAY) AS DATE) WHERE r.volume_t IS NOT NULL
+UNION ALL
+SELECT week_friday, 'DELIVERED', concat_ws(' -> ', plant, destination), 'cost_usd', cost_usd, 'usd/t' FROM cost
+WHERE cost_usd IS NOT NULL
+"""

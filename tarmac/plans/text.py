@@ -79,3 +79,12 @@ def clean_company_names(spark: SparkSession, root: str) -> DataFrame:
     companies = t.producers.select(F.col("company").alias("raw")).unionByName(t.trade_flows.select(F.col("company").alias("raw")))
     regions = t.producers.select(F.col("region").alias("raw"))
     return P.clean_names(companies, regions)
+
+
+def verdict_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Pass or fail per report from the figure and style checkers' verdicts."""
+    t = Tables(spark, root)
+    sections = _sections(t)
+    verified = P.verify_claims(P.extract_claims(sections), X.daily_rates(t.fx_rates))
+    verdicts = P.checker_verdicts(sections, verified, P.style_violations(sections))
+    return P.verdict_rollup(verdicts)
