@@ -191,3 +191,31 @@ def supplier_churn(scoped: DataFrame, year: int, month: int) -> DataFrame:
         F.col("_top")["origin"].alias("top_supplier"),
         F.when(F.col("_top").isNotNull() & (F.col("_total") != 0), F.col("_top")["v"] / F.col("_total")).alias("top_share"),
     )
+
+
+MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
+
+
+def unpivot_months(wide: DataFrame, ids, year_col: str = "year", month_cols=MONTH_COLUMNS,
+                   value_name: str = "volume_kt") -> DataFrame:
+    """A wide table with one column per calendar month (January first) as
+    rows of (ids, year, month, value); blank months are dropped.
+
+    Month columns may be stored as text with a decimal comma, as national
+    workbooks often do; they are read as numbers first.
+    """
+    ids = [ids] if isinstance(ids, str) else list(ids)
+    typed = wide.select(
+        *ids, F.col(year_col).cast("int").alias("year"),
+        *[_as_volume(F.col(c)).alias(f"{i + 1}") for i, c in enumerate(month_cols)],
+    )
+    long = typed.unpivot([*ids, "year"], [f"{i + 1}" for i in range(len(month_cols))], "month", value_name)
+    return long.where(F.col(value_name).isNotNull()).select(
+        *ids, "year", F.col("month").cast("int").alias("month"), value_name,
+        (F.col("year") * 100 + F.col("month").cast("int")).alias("month_key"),
+    )
+
+
+def _as_volume(c) -> F.Column:
+    text = F.replace(F.trim(c.cast("string")), F.lit(","), F.lit("."))
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), text.try_cast("double"))

@@ -117,3 +117,14 @@ def test_search_results_cut_tier_and_blank_titles(spark):
     assert items["u1"]["position"] == 0 and items["u3"]["position"] == 2
     assert items["u1"]["snippet"] == long_text[:350].strip()
     assert items["u4"]["snippet"] == long_text[:400].strip()
+
+
+def test_unpivot_months_reads_text_and_drops_blanks(spark):
+    from tarmac.operators.flows import MONTH_COLUMNS, unpivot_months
+
+    # A made-up wide production sheet: months as numbers and as decimal-comma text.
+    row = ["KZ", "Plant", 2024] + [None] * 12
+    row[3], row[4], row[14] = "12,5", " 7 ", "n/a"
+    schema = "reporter string, producer string, year int, " + ", ".join(f"{c} string" for c in MONTH_COLUMNS)
+    got = unpivot_months(spark.createDataFrame([tuple(row)], schema), ["reporter", "producer"]).collect()
+    assert sorted((r["month"], r["volume_kt"], r["month_key"]) for r in got) == [(1, 12.5, 202401), (2, 7.0, 202402)]
