@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.operators import forecast as C
 from tarmac.operators import funnel as U
 from tarmac.sources import Tables
 
@@ -45,3 +46,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_rollup(spark: SparkSession, root: str) -> DataFrame:
     return U.channel_rollup(Tables(spark, root).ad_stats)
+
+
+def scenario_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly funnel forecast per segment and scenario for the latest year,
+    built on the year before and compared with that year's actuals."""
+    return C.scenario_forecast(_attributed(Tables(spark, root)))
