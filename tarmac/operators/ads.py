@@ -186,3 +186,60 @@ def call_matching(leads: DataFrame, events: DataFrame, minutes: int = 30) -> Dat
         "lead_id", "site", "created_at", m["click_event_id"].alias("click_event_id"), m["click_ts"].alias("click_ts"),
         F.floor((F.col("_t") - m["_t"]) / 1_000_000).cast("long").alias("gap_seconds"),
     )
+
+
+# Character limits of responsive search ad text.
+HEADLINE_CHARS = 30
+DESCRIPTION_CHARS = 90
+
+
+def asset_review(stats: DataFrame, days: int = 30, min_impressions: int = 100, low_ctr_ratio: float = 0.5,
+                 best_ctr_ratio: float = 1.5, low_score: int = 4) -> DataFrame:
+    """Keyword assets rated against their ad group over the last ``days``,
+    with replacement copy for the low-rated ones.
+
+    An asset with fewer than ``min_impressions`` impressions is still
+    ``learning``.  It is ``low`` when its click-through rate is under
+    ``low_ctr_ratio`` times its ad group's or its latest quality score is at
+    most ``low_score``, ``best`` at ``best_ctr_ratio`` times the group's,
+    else ``good``.  For a low asset the replacement headline is the ad
+    group's best converting search term, and the description names it with
+    the product and region; either may break its character limit, which is
+    flagged rather than cut, so a writer shortens it.
+    """
+    group = ["account_id", "campaign", "ad_group"]
+    rows = _window(stats, days).select(
+        *group, squish_lower("keyword").alias("asset"), squish_lower("search_term").alias("term"),
+        "product", "region", "stat_date", "stat_id", "quality_score", "impressions", "clicks", "conversions",
+    )
+    assets = rows.groupBy(*group, "asset").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+        F.sum("conversions").alias("conversions"),
+        F.max_by("quality_score", F.when(F.col("quality_score").isNotNull(), F.struct("stat_date", "stat_id"))).alias("quality_score"),
+        F.max_by(F.struct("product", "region"), F.struct("stat_date", "stat_id")).alias("_pr"),
+    )
+    g = Window.partitionBy(*group)
+    group_ctr = F.try_divide(F.sum("clicks").over(g), F.sum("impressions").over(g))
+    ctr = F.try_divide(F.col("clicks"), F.col("impressions"))
+    rated = assets.withColumn("ctr", ctr).withColumn("group_ctr", group_ctr)
+    rating = (
+        F.when(F.col("impressions") < min_impressions, F.lit("learning"))
+        .when((F.col("ctr") < F.col("group_ctr") * low_ctr_ratio) | (F.col("quality_score") <= low_score), F.lit("low"))
+        .when(F.col("ctr") >= F.col("group_ctr") * best_ctr_ratio, F.lit("best"))
+        .otherwise(F.lit("good"))
+    )
+    low = rated.withColumn("rating", rating).where(F.col("rating") == "low")
+    terms = rows.groupBy(*group, "term").agg(F.sum("conversions").alias("_c"), F.sum("clicks").alias("_k"))
+    best_term = terms.groupBy(*group).agg(
+        F.max_by("term", F.struct("_c", "_k", "term")).alias("best_term")
+    )
+    out = low.join(best_term, group, "left")
+    headline = F.initcap(F.col("best_term"))
+    description = F.concat_ws(" ", F.col("_pr.product"), F.lit("for"), F.col("_pr.region"), F.lit("-"), headline)
+    return out.select(
+        *group, "asset", "impressions", "clicks", "conversions", "ctr", "group_ctr", "quality_score", "rating",
+        headline.alias("headline"), F.length(headline).alias("headline_chars"),
+        (F.length(headline) > HEADLINE_CHARS).alias("headline_over_limit"),
+        description.alias("description"), F.length(description).alias("description_chars"),
+        (F.length(description) > DESCRIPTION_CHARS).alias("description_over_limit"),
+    )

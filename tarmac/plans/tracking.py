@@ -99,3 +99,7 @@ def touch_attribution(spark: SparkSession, root: str) -> DataFrame:
 def call_matching(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return A.call_matching(t.leads, t.web_events)
+
+
+def asset_review(spark: SparkSession, root: str) -> DataFrame:
+    return A.asset_review(Tables(spark, root).ad_stats)

@@ -248,3 +248,44 @@ SELECT c.lead_id, c.site, c.created_at, m.best.id AS click_event_id, m.best.ts A
        CAST(floor((epoch_us(c.created_at) - epoch_us(m.best.ts)) / 1000000) AS BIGINT) AS gap_seconds
 FROM calls c LEFT JOIN m USING (lead_id)
 """
+
+ASSET_REVIEW = r"""
+WITH w AS (
+  SELECT account_id, campaign, ad_group, """ + _NORM_KW + " AS asset, " + _NORM_TERM + r""" AS term,
+         product, region, stat_date, stat_id, quality_score, impressions, clicks, conversions
+  FROM ad_stats WHERE stat_date >= (SELECT max(stat_date) FROM ad_stats) - 29
+),
+a AS (
+  SELECT account_id, campaign, ad_group, asset, sum(impressions) AS impressions, sum(clicks) AS clicks,
+         sum(conversions) AS conversions,
+         arg_max(quality_score, {'d': stat_date, 'i': stat_id}) FILTER (WHERE quality_score IS NOT NULL) AS quality_score,
+         arg_max(product, {'d': stat_date, 'i': stat_id}) AS product,
+         arg_max(region, {'d': stat_date, 'i': stat_id}) AS region
+  FROM w GROUP BY 1, 2, 3, 4
+),
+r AS (
+  SELECT *, CASE WHEN impressions <> 0 THEN clicks / impressions END AS ctr,
+         CASE WHEN sum(impressions) OVER g <> 0 THEN sum(clicks) OVER g / sum(impressions) OVER g END AS group_ctr
+  FROM a WINDOW g AS (PARTITION BY account_id, campaign, ad_group)
+),
+low AS (
+  SELECT *, 'low' AS rating FROM r
+  WHERE impressions >= 100 AND (ctr < group_ctr * 0.5 OR quality_score <= 4)
+),
+t AS (
+  SELECT account_id, campaign, ad_group, term, sum(conversions) AS c, sum(clicks) AS k FROM w GROUP BY 1, 2, 3, 4
+),
+best AS (
+  SELECT account_id, campaign, ad_group, arg_max(term, {'c': c, 'k': k, 't': term}) AS best_term FROM t GROUP BY 1, 2, 3
+),
+j AS (
+  SELECT l.*, array_to_string(list_transform(string_split(lower(b.best_term), ' '),
+                                             lambda x: upper(x[1]) || x[2:]), ' ') AS headline
+  FROM low l LEFT JOIN best b USING (account_id, campaign, ad_group)
+),
+d AS (SELECT *, concat_ws(' ', product, 'for', region, '-', headline) AS description FROM j)
+SELECT account_id, campaign, ad_group, asset, impressions, clicks, conversions, ctr, group_ctr, quality_score, rating,
+       headline, length(headline) AS headline_chars, length(headline) > 30 AS headline_over_limit,
+       description, length(description) AS description_chars, length(description) > 90 AS description_over_limit
+FROM d
+"""
