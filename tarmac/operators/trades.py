@@ -79,6 +79,35 @@ def first_per_key(valid: DataFrame, order=("trade_id",), keep=TRADE_COLUMNS) ->
     return firsts.select(*[F.col("row")[c].alias(c) for c in keep])
 
 
+def append_trades(target: DataFrame, batch: DataFrame, order=("trade_id",)) -> tuple[DataFrame, DataFrame]:
+    """Append a batch of conformed trade rows to the trade table.
+
+    A batch row is new when no target row has its (trade_date, lower
+    producer, grade); among new rows of one key the first by ``order``
+    wins.  Returns ``(appended, table)``: the rows added and the table with
+    them.  The anti join shuffles both sides on the key, so a hot producer
+    is split by date and grade like any other key.
+    """
+    cols = target.columns
+    firsts = first_per_key(batch, order, keep=cols)
+    key = [F.col("trade_date"), F.lower("producer").alias("_pkey"), F.col("grade")]
+    have = target.select(*key).distinct()
+    appended = firsts.select("*", F.lower("producer").alias("_pkey")).join(
+        have, ["trade_date", "_pkey", "grade"], "left_anti"
+    ).select(*cols)
+    return appended, target.unionByName(appended)
+
+
+def conform_lots(lots: DataFrame, feed: str, currency: str) -> DataFrame:
+    """Exchange JSON lots in the trade table's layout: the basis is the
+    producer, the lot name the grade, the feed name the transport."""
+    return lots.select(
+        F.lit(None).cast("bigint").alias("trade_id"), F.lit(feed).alias("feed"), "trade_date",
+        squish("producer").alias("producer"), F.lit(feed).alias("transport"), F.upper(squish("lot_name")).alias("grade"),
+        "price_min", "price_max", "price_avg", "volume", "deal_count", F.lit(currency).alias("currency"),
+    )
+
+
 def ingest_trades(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Conformed trade table (one row per day, producer and grade) and rejects."""
     valid, rejects = split_valid_trades(raw)

@@ -35,6 +35,16 @@ def deal_page_rejects(pages: DataFrame) -> DataFrame:
     return P.parse_deal_pages(pages)[1]
 
 
+TABLE_TRADE_COLUMNS = [
+    "trade_date", "producer", "transport", "grade", "price_min", "price_max", "price_avg", "volume", "deal_count",
+]
+
+
+def trade_tables(pages: DataFrame) -> DataFrame:
+    """Bitumen trade rows read from the exchange's daily results pages."""
+    return P.parse_trade_tables(pages)[0].select(*TABLE_TRADE_COLUMNS)
+
+
 def trade_json(payloads: DataFrame) -> DataFrame:
     """Bitumen lots read from the exchange's JSON results."""
     return P.parse_trade_json(payloads)[0].select(*LOT_COLUMNS)

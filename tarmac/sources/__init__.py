@@ -1,6 +1,6 @@
 """Table readers, payload parsers and sinks."""
 
-from tarmac.sources.tables import Tables, read_table
+from tarmac.sources.tables import Tables, read_csv_table, read_table
 from tarmac.sources.sinks import latest_version, write_partitions, write_version
 
-__all__ = ["Tables", "latest_version", "read_table", "write_partitions", "write_version"]
+__all__ = ["Tables", "latest_version", "read_csv_table", "read_table", "write_partitions", "write_version"]

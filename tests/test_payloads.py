@@ -128,3 +128,27 @@ def test_unpivot_months_reads_text_and_drops_blanks(spark):
     schema = "reporter string, producer string, year int, " + ", ".join(f"{c} string" for c in MONTH_COLUMNS)
     got = unpivot_months(spark.createDataFrame([tuple(row)], schema), ["reporter", "producer"]).collect()
     assert sorted((r["month"], r["volume_kt"], r["month_key"]) for r in got) == [(1, 12.5, 202401), (2, 7.0, 202402)]
+
+
+def test_trade_tables_every_table_header_skipped(spark):
+    page = (
+        "<table><tr><td>10.03.2025</td><td>Skipped</td><td>rail</td><td>BND</td><td>1</td><td>2</td></tr>"
+        "<tr><td>11.03.2025</td><td>Plant A</td><td>rail</td><td>Битум БНД 70/100</td>"
+        "<td>161 450,5</td><td>170 000</td><td>165 000</td><td>1 200,5</td><td>3</td></tr></table>"
+        "<table><tr><th>Date</th></tr>"
+        "<tr><td>2025-03-12T00:00</td><td>Plant B</td><td></td><td>PMB 60</td><td>x</td><td>5</td></tr>"
+        "<tr><td>12/03/2025</td><td>Plant C</td><td>rail</td><td>BND 50/70</td><td>1</td><td>2</td></tr>"
+        "<tr><td>13.03.2025</td><td>Plant D</td><td>rail</td><td>Diesel</td><td>1</td><td>2</td></tr>"
+        "<tr><td>13.03.2025</td><td>Plant E</td><td>rail</td><td>BND 50/70</td><td>1</td></tr></table>"
+    )
+    pages = spark.createDataFrame([(1, page)], "page_id long, html string")
+    trades, rejects = P.parse_trade_tables(pages)
+    got = {r["producer"]: r for r in trades.collect()}
+    assert set(got) == {"Plant A", "Plant B"}
+    a = got["Plant A"]
+    assert a["trade_date"] == dt.date(2025, 3, 11)
+    assert (a["price_min"], a["price_max"], a["price_avg"], a["volume"], a["deal_count"]) == (161450.5, 170000.0, 165000.0, 1200.5, 3.0)
+    b = got["Plant B"]
+    assert b["trade_date"] == dt.date(2025, 3, 12) and b["transport"] is None
+    assert b["price_min"] is None and b["price_max"] == 5.0 and b["price_avg"] is None
+    assert [r["reject_reason"] for r in rejects.collect()] == ["unreadable trade date"]
