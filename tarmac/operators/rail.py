@@ -231,3 +231,44 @@ def cheapest_routes(delivered: DataFrame, k: int = 4) -> DataFrame:
     return delivered.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "week_friday", "destination", "rank", "plant", "cost_usd", "is_anchor"
     )
+
+
+def roster_match(roster: DataFrame, rows: DataFrame, seq: str, roster_key: str = "plant",
+                 roster_company: str = "company", row_plant: str = "plant", row_company: str = "company",
+                 prefix: int = 10, is_total: str | None = None, keep=()) -> DataFrame:
+    """For each roster entry, the first row (by ``seq``) whose plant text
+    contains the entry's key and whose company text contains the first
+    ``prefix`` characters of the entry's company, both ignoring case and
+    padding.  Total rows are skipped.  Unmatched entries stay, with
+    ``matched`` false.
+
+    The roster is a short fixed list (one entry per monitored plant), so the
+    condition join broadcasts it and streams the rows past it; the first
+    match per entry is a grouped ``min`` over a struct, which combines
+    partially before the shuffle.
+    """
+    entries = roster.select(
+        "*",
+        F.lower(F.trim(F.col(roster_key))).alias("_rk"),
+        F.lower(F.substring(F.trim(F.col(roster_company)), 1, prefix)).alias("_rc"),
+        F.xxhash64(*[F.col(c) for c in roster.columns]).alias("_entry"),
+    )
+    cand = rows if is_total is None else rows.where(~F.coalesce(F.col(is_total), F.lit(False)))
+    cand = cand.select(
+        F.col(seq).alias("_seq"), F.col(row_plant).alias("_plant"), F.col(row_company).alias("_company"),
+        *[F.col(c).alias(f"_k_{c}") for c in keep],
+    )
+    hit = F.contains(F.lower(F.col("_plant")), F.col("_rk")) & F.contains(F.lower(F.col("_company")), F.col("_rc"))
+    pairs = cand.join(F.broadcast(entries.select("_entry", "_rk", "_rc")), hit, "inner")
+    first = pairs.groupBy("_entry").agg(
+        F.min(F.struct("_seq", "_plant", "_company", *[f"_k_{c}" for c in keep])).alias("_m")
+    )
+    out = entries.join(first, "_entry", "left")
+    return out.select(
+        *roster.columns,
+        F.col("_m._seq").alias(f"matched_{seq}"),
+        F.col("_m._plant").alias("matched_plant"),
+        F.col("_m._company").alias("matched_company"),
+        *[F.col(f"_m._k_{c}").alias(f"matched_{c}") for c in keep],
+        F.col("_m").isNotNull().alias("matched"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import deals as D
 from tarmac.operators import flows as W
@@ -237,3 +238,14 @@ def display_table(spark: SparkSession, root: str) -> DataFrame:
     from tarmac.operators import reports as P
 
     return P.display_table(T.period_changes(_board(Tables(spark, root)), keep=["volume"]))
+
+
+def roster_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Each producer's first rail shipment row of the latest month, found by
+    plant name and company prefix in the free-text shipment rows."""
+    t = Tables(spark, root)
+    ship = t.rail_shipments
+    latest = ship.agg(F.max(F.trunc("ship_date", "month"))).first()[0]
+    month = ship.where(F.trunc("ship_date", "month") == F.lit(latest))
+    roster = t.producers.select("producer", "plant", "company")
+    return R.roster_match(roster, month, "shipment_id", keep=("ship_date", "volume_t"))

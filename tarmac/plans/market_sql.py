@@ -590,3 +590,23 @@ UNION ALL
 SELECT week_friday, 'DELIVERED', concat_ws(' -> ', plant, destination), 'cost_usd', cost_usd, 'usd/t' FROM cost
 WHERE cost_usd IS NOT NULL
 """
+
+ROSTER_SHIPMENTS = r"""
+WITH m AS (
+  SELECT * FROM rail_shipments
+  WHERE date_trunc('month', ship_date) = (SELECT max(date_trunc('month', ship_date)) FROM rail_shipments)
+),
+hits AS (
+  SELECT p.producer, p.plant, p.company,
+         arg_min({'id': r.shipment_id, 'plant': r.plant, 'company': r.company, 'day': r.ship_date, 'vol': r.volume_t},
+                 r.shipment_id) AS h
+  FROM producers p JOIN m r
+    ON contains(lower(r.plant), lower(trim(p.plant)))
+   AND contains(lower(r.company), lower(left(trim(p.company), 10)))
+  GROUP BY 1, 2, 3
+)
+SELECT p.producer, p.plant, p.company, h.h.id AS matched_shipment_id, h.h.plant AS matched_plant,
+       h.h.company AS matched_company, h.h.day AS matched_ship_date, h.h.vol AS matched_volume_t,
+       h.h IS NOT NULL AS matched
+FROM producers p LEFT JOIN hits h ON h.producer = p.producer AND h.plant = p.plant AND h.company = p.company
+"""
