@@ -4,13 +4,14 @@ so they stay inside whole-stage code generation."""
 from tarmac.functions.calendar import (
     iso_year,
     month_start,
+    on_or_after,
     report_friday,
     week_friday,
     week_monday,
 )
 from tarmac.functions.numbers import decimal_comma, grouped_amount, unsigned_decimal
 from tarmac.functions.stats import chi2_df1_pvalue, normal_cdf, two_sided_p
-from tarmac.functions.text import first_param, host_of, squish, squish_lower, strip_all_space
+from tarmac.functions.text import first_param, host_of, mentions_any, squish, squish_lower, strip_all_space
 
 __all__ = [
     "chi2_df1_pvalue",
@@ -19,8 +20,10 @@ __all__ = [
     "grouped_amount",
     "host_of",
     "iso_year",
+    "mentions_any",
     "month_start",
     "normal_cdf",
+    "on_or_after",
     "report_friday",
     "squish",
     "squish_lower",

@@ -30,3 +30,11 @@ def iso_year(d) -> Column:
 
 def month_start(d) -> Column:
     return F.trunc(F.to_date(as_col(d)), "month")
+
+
+def on_or_after(ts, as_of, days: int) -> Column:
+    """Rows at or after ``as_of`` minus ``days`` days, with no upper bound:
+    the lookback a fetch of the last ``days`` days covers.  A literal
+    ``as_of`` lets the filter reach the Parquet scan."""
+    start = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    return as_col(ts) >= start - F.expr(f"INTERVAL {days} DAYS")

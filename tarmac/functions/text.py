@@ -33,3 +33,9 @@ def first_param(params, key: str) -> Column:
     """Value of the first ``{key, value}`` entry with the given key, else null."""
     hits = F.filter(as_col(params), lambda p: p["key"] == F.lit(key))
     return F.get(hits, 0)["value"]
+
+
+def mentions_any(text, words) -> Column:
+    """Whether the lower-cased text contains any of ``words`` (lower case)."""
+    low = F.lower(as_col(text))
+    return F.exists(F.array(*[F.lit(w.lower()) for w in words]), lambda w: F.contains(low, w))

@@ -60,3 +60,14 @@ def test_conform_lots(spark):
     )
     row = conform_lots(lots, "ccx", "KZT").first()
     assert (row["producer"], row["grade"], row["transport"], row["currency"]) == ("Plant A", "ROAD BITUMEN BND 70/100", "ccx", "KZT")
+
+
+def test_lookback_and_keywords(spark):
+    from tarmac.functions import mentions_any, on_or_after
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2025, 3, 1), "Битум БНД"), (dt.datetime(2025, 2, 14), "diesel"), (dt.datetime(2025, 4, 1), "SBS binder")],
+        "ts timestamp, product string",
+    )
+    kept = df.where(on_or_after("ts", dt.datetime(2025, 3, 1), 14) & mentions_any("product", ["битум", "sbs"]))
+    assert sorted(r["product"] for r in kept.collect()) == ["SBS binder", "Битум БНД"]
