@@ -610,3 +610,9 @@ SELECT p.producer, p.plant, p.company, h.h.id AS matched_shipment_id, h.h.plant
        h.h IS NOT NULL AS matched
 FROM producers p LEFT JOIN hits h ON h.producer = p.producer AND h.plant = p.plant AND h.company = p.company
 """
+
+TRADE_REJECTS = r"""
+SELECT *, CASE WHEN trade_date IS NULL THEN 'missing trade_date' ELSE 'missing grade' END AS reject_reason
+FROM exchange_trades
+WHERE trade_date IS NULL OR grade IS NULL OR trim(regexp_replace(grade, '\s+', ' ', 'g')) IN ('', '-')
+"""
