@@ -141,16 +141,25 @@ def touch_attribution(events: DataFrame) -> DataFrame:
 
     Each session start belongs to the next conversion of its user (at or
     after it); a running count of earlier conversions numbers the paths.
+    The count runs in two levels so that a user with a huge share of the
+    events (a monitoring bot) never sits on one task: conversions are
+    counted per user and day, a window over those day rows gives each day's
+    offset, and the order within a day is a window over (user, day).
     """
     rows = events.where(F.col("event_name").isin("session_start", "generate_lead")).select(
         "user_id", "ts", "event_id", "event_name", touch_channel(F.col("medium"), F.col("source")).alias("channel")
-    ).distinct()
+    ).distinct().withColumn("_day", F.to_date("ts"))
     is_conv = (F.col("event_name") == "generate_lead").cast("int")
+    per_day = rows.groupBy("user_id", "_day").agg(F.sum(is_conv).alias("_n"))
+    earlier_days = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("user_id", "_day", F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_off"))
     # Touches at the same time as a conversion belong to it, so they sort first.
-    w = Window.partitionBy("user_id").orderBy("ts", F.col("event_name").desc(), "event_id").rowsBetween(
+    w = Window.partitionBy("user_id", "_day").orderBy("ts", F.col("event_name").desc(), "event_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    numbered = rows.withColumn("_path", F.coalesce(F.sum(is_conv).over(w), F.lit(0)))
+    numbered = rows.join(offsets, ["user_id", "_day"]).withColumn(
+        "_path", F.col("_off") + F.coalesce(F.sum(is_conv).over(w), F.lit(0))
+    )
     touches = numbered.where(F.col("event_name") == "session_start")
     convs = numbered.where(F.col("event_name") == "generate_lead").select("user_id", "_path").distinct()
     paths = touches.join(convs, ["user_id", "_path"]).groupBy("user_id", "_path").agg(
