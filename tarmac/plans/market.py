@@ -12,6 +12,8 @@ from tarmac.operators import flows as W
 from tarmac.operators import fx as X
 from tarmac.operators import rail as R
 from tarmac.operators import trades as T
+from tarmac.plans import publish
+from tarmac.session import new_subdir
 from tarmac.sources import Tables
 
 
@@ -25,8 +27,9 @@ def _board(tables: Tables) -> DataFrame:
 
 
 def trade_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed trade table: one row per day, producer and grade."""
-    return _trades(Tables(spark, root))
+    """Conformed trade table: one row per day, producer and grade, written
+    with its rejects and read back."""
+    return publish.publish_trades(spark, root, new_subdir(spark, "trade-table"))[0]
 
 
 def trade_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +39,9 @@ def trade_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_price_board(spark: SparkSession, root: str) -> DataFrame:
-    """Volume-weighted weekly price per producer, transport, grade and currency."""
-    return _board(Tables(spark, root))
+    """Volume-weighted weekly price per producer, transport, grade and
+    currency, written partitioned by week and read back."""
+    return publish.publish_price_board(spark, root, new_subdir(spark, "price-board"))
 
 
 def report_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +92,9 @@ FLOW_YEAR, FLOW_MONTH = 2025, 6
 
 
 def fx_daily_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Every calendar day with the latest official rouble rate on or before it."""
-    return X.daily_rates(Tables(spark, root).fx_rates)
+    """Every calendar day with the latest official rouble rate on or before
+    it, written with the unreadable rate rows and read back."""
+    return publish.publish_fx(spark, root, new_subdir(spark, "fx-rates"))[0]
 
 
 def fx_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +164,8 @@ def cheapest_routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_conform(spark: SparkSession, root: str) -> DataFrame:
-    return W.conform_flows(Tables(spark, root).trade_flows)[0]
+    """Current flow table, written partitioned by year with its rejects and read back."""
+    return publish.publish_flows(spark, root, new_subdir(spark, "flow-table"))[0]
 
 
 def flow_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -198,8 +204,10 @@ def _deals(t: Tables) -> DataFrame:
 
 
 def deal_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current deal table merged from every fetch of the deal list."""
-    return _deals(Tables(spark, root))
+    """Current deal table merged from every fetch of the deal list, written
+    as a new version of a deal table and read back."""
+    table, _ = publish.upsert_deal_table(spark, Tables(spark, root).exchange_deals, new_subdir(spark, "deal-table"))
+    return table.select(*D.DEAL_COLUMNS)
 
 
 def deal_unit_prices(spark: SparkSession, root: str) -> DataFrame:

@@ -616,3 +616,15 @@ SELECT *, CASE WHEN trade_date IS NULL THEN 'missing trade_date' ELSE 'missing g
 FROM exchange_trades
 WHERE trade_date IS NULL OR grade IS NULL OR trim(regexp_replace(grade, '\s+', ' ', 'g')) IN ('', '-')
 """
+
+FX_REJECTS = r"""
+SELECT *, 'unreadable value_text' AS reject_reason
+FROM fx_rates
+WHERE NOT regexp_full_match(replace(regexp_replace(value_text, '^\s+|\s+$', '', 'g'), ',', '.'), '[0-9]+(\.[0-9]+)?')
+"""
+
+FLOW_REJECTS = r"""
+SELECT *, CASE WHEN volume_kt IS NULL THEN 'missing volume_kt' ELSE 'month outside 1..12' END AS reject_reason
+FROM trade_flows
+WHERE volume_kt IS NULL OR NOT (month_key % 100 BETWEEN 1 AND 12)
+"""

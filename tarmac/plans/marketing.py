@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import forecast as C
 from tarmac.operators import funnel as U
+from tarmac.plans import publish
+from tarmac.session import new_subdir
 from tarmac.sources import Tables
 
 
@@ -14,8 +16,9 @@ def _attributed(t: Tables) -> DataFrame:
 
 
 def priority_attribution(spark: SparkSession, root: str) -> DataFrame:
-    """One row per lead with its attributed brand, stage flags and signed value."""
-    return _attributed(Tables(spark, root))
+    """One row per lead with its attributed brand, stage flags and signed
+    value, written as the attributed lead table and read back."""
+    return publish.publish_attribution(spark, root, new_subdir(spark, "attributed-leads"))
 
 
 def funnel_conversion(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tarmac.operators import fx as X
 from tarmac.operators import news as N
 from tarmac.operators import reports as P
+from tarmac.plans import publish
+from tarmac.session import new_subdir
 from tarmac.sources import Tables
 
 
@@ -39,7 +41,9 @@ def news_title_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def news_selection(spark: SparkSession, root: str) -> DataFrame:
-    return N.select_news(_kind(Tables(spark, root), "news"))
+    """The weekly news list per report, written per report date with each
+    report's URL list and read back."""
+    return publish.publish_news_selection(spark, root, new_subdir(spark, "news-selection"))
 
 
 def news_annotate(spark: SparkSession, root: str) -> DataFrame:
