@@ -152,3 +152,19 @@ def test_trade_tables_every_table_header_skipped(spark):
     assert b["trade_date"] == dt.date(2025, 3, 12) and b["transport"] is None
     assert b["price_min"] is None and b["price_max"] == 5.0 and b["price_avg"] is None
     assert [r["reject_reason"] for r in rejects.collect()] == ["unreadable trade date"]
+
+
+def test_windows_1251_rate_documents(spark):
+    # A made-up rate document with a Cyrillic currency name, served in windows-1251.
+    xml = ('<?xml version="1.0" encoding="windows-1251"?><ValCurs Date="17.04.2026" name="x">'
+           + "".join(f"<Valute><CharCode>{c}</CharCode><Nominal>{n}</Nominal><Name>Доллар США</Name>"
+                     f"<Value>{v}</Value></Valute>" for c, n, v in
+                     [("USD", 1, "90,5"), ("KZT", 100, "18,5"), ("UZS", 10000, "72,1"), ("KGS", 100, "103,2"), ("TJS", 10, "84,0")])
+           + "</ValCurs>")
+    raw = spark.createDataFrame([("a", bytearray(xml.encode("cp1251")))], "payload_id string, body binary")
+    docs = P.decode_payloads(raw, "body", "cp1251")
+    assert "Доллар США" in docs.first()["payload"]
+    rates, rejects = P.parse_fx_xml(docs)
+    got = {r["char_code"]: r["rub_per_unit"] for r in rates.collect()}
+    assert got["USD"] == 90.5 and abs(got["KZT"] - 0.185) < 1e-12
+    assert rejects.count() == 0
