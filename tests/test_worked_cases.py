@@ -139,3 +139,42 @@ def test_published_stage_rates(spark):
     assert round(overall["mql_rate"] * 100, 2) == 36.75
     assert round(overall["sal_rate"] * 100, 2) == 22.88
     assert round(overall["signed_rate"] * 100, 2) == 14.78
+
+
+def _scoped(spark, rows):
+    return spark.createDataFrame(
+        [("import", "KZ", "BN", y, m, v) for y, m, v in rows],
+        "direction string, country string, product_group string, year int, month int, volume_kt double",
+    )
+
+
+def test_annual_and_period_volumes(spark):
+    from tarmac.operators.flows import annual_volumes
+
+    scoped = _scoped(spark, [(2025, 2, 10.0), (2025, 8, 30.0), (2026, 2, 15.0), (2026, 5, 99.0)])
+    got = {r["year"]: (r["volume_year"], r["volume_period"], r["yoy_chg"]) for r in annual_volumes(scoped, 2026, 3).collect()}
+    assert got == {2025: (40.0, 10.0, None), 2026: (15.0, 15.0, 0.5)}
+
+
+def test_year_on_year_needs_exactly_the_year_before(spark):
+    from tarmac.operators.flows import annual_volumes
+
+    scoped = _scoped(spark, [(2022, 1, 10.0), (2023, 1, 15.0), (2025, 1, 20.0), (2026, 1, None)])
+    got = {r["year"]: r["yoy_chg"] for r in annual_volumes(scoped, 2026, 12).collect()}
+    assert got == {2022: None, 2023: 0.5, 2025: None, 2026: -1.0}
+
+
+def test_delivered_cost_builds_on_the_anchor(spark):
+    from tarmac.operators.rail import delivered_cost
+
+    week = dt.date(2026, 3, 6)
+    prices = spark.createDataFrame(
+        [("Anchor", week, 80.0, 200.0), ("B plant", week, 80.0, 180.0), ("C plant", week, 80.0, 170.0)],
+        "plant string, week_friday date, usd double, price_usd double",
+    )
+    routes = spark.createDataFrame([("anchor", "KZ", 2000.0), ("b plant", "KZ", 4000.0)], "plant string, code string, rate_rub double")
+    got = {r["plant"]: r["cost_usd"] for r in delivered_cost(prices, routes, anchor="Anchor", destinations=[("KZ", 100.0)]).collect()}
+    assert got == {"Anchor": 300.0, "B plant": 305.0}
+    no_anchor_tariff = routes.where("plant <> 'anchor'")
+    got = {r["plant"] for r in delivered_cost(prices, no_anchor_tariff, anchor="Anchor", destinations=[("KZ", 100.0)]).collect()}
+    assert got == {"Anchor"}
