@@ -178,3 +178,19 @@ def test_delivered_cost_builds_on_the_anchor(spark):
     no_anchor_tariff = routes.where("plant <> 'anchor'")
     got = {r["plant"] for r in delivered_cost(prices, no_anchor_tariff, anchor="Anchor", destinations=[("KZ", 100.0)]).collect()}
     assert got == {"Anchor"}
+
+
+def test_number_dialects(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.functions import decimal_comma, grouped_amount
+    from tarmac.sources.payloads import exchange_number, spaced_decimal
+
+    row = spark.range(1).select(
+        grouped_amount(F.lit("1,234")).alias("thousands"),
+        decimal_comma(F.lit("1,234")).alias("decimal"),
+        exchange_number(F.lit("2 015 тонна")).alias("unit_suffix"),
+        spaced_decimal(F.lit("161 450,5")).alias("spaced"),
+        grouped_amount(F.lit("n/a")).alias("bad"),
+    ).first()
+    assert (row["thousands"], row["decimal"], row["unit_suffix"], row["spaced"], row["bad"]) == (1234.0, 1.234, 2015.0, 161450.5, None)
