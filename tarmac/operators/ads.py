@@ -14,8 +14,14 @@ from tarmac.functions import first_param, host_of, squish_lower, strip_all_space
 from tarmac.operators.asof import asof_backward
 
 
+def _latest_day(stats: DataFrame):
+    """The latest statistics date as a literal, so date filters built on it
+    reach the Parquet scan (a scalar subquery would be applied after it)."""
+    return F.lit(stats.agg(F.max("stat_date")).first()[0]).cast("date")
+
+
 def _window(stats: DataFrame, days: int) -> DataFrame:
-    last = stats.select(F.max("stat_date")).scalar()
+    last = _latest_day(stats)
     return stats.where(F.col("stat_date") >= F.date_sub(last, days - 1))
 
 
@@ -95,7 +101,7 @@ def score_alerts(stats: DataFrame, low: int = 4) -> DataFrame:
 def budget_pacing(stats: DataFrame) -> DataFrame:
     """Month-to-date spend per campaign against its pro-rata budget on the
     latest statistics date."""
-    as_of = stats.select(F.max("stat_date")).scalar()
+    as_of = _latest_day(stats)
     rows = stats.where((F.col("stat_date") >= F.trunc(as_of, "month")) & (F.col("stat_date") <= as_of))
     agg = rows.groupBy("account_id", "campaign").agg(F.sum("cost").alias("mtd_spend"), F.max("daily_budget").alias("_db"))
     to_date = F.col("_db") * F.dayofmonth(as_of)

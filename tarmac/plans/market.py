@@ -254,6 +254,8 @@ def roster_shipments(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ship = t.rail_shipments
     latest = ship.agg(F.max(F.trunc("ship_date", "month"))).first()[0]
-    month = ship.where(F.trunc("ship_date", "month") == F.lit(latest))
+    # A date range on the column itself, so the month filter reaches the scan.
+    start = F.lit(latest).cast("date")
+    month = ship.where((F.col("ship_date") >= start) & (F.col("ship_date") < F.add_months(start, 1)))
     roster = t.producers.select("producer", "plant", "company")
     return R.roster_match(roster, month, "shipment_id", keep=("ship_date", "volume_t"))
