@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import first_param, host_of, squish_lower, strip_all_space, week_monday
+from tarmac.functions import host_of, squish_lower, strip_all_space, week_monday
 from tarmac.operators.asof import asof_backward
 
 

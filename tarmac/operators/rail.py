@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import squish_lower
 
 # Destination aliases: code, substrings of the upper-cased name, exact codes.
 COUNTRY_ALIASES = [
