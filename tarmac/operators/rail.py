@@ -232,19 +232,41 @@ def cheapest_routes(delivered: DataFrame, k: int = 4) -> DataFrame:
     )
 
 
+# Rosters up to this many entries are broadcast to the rows; larger ones are
+# matched through an equality join on short substrings instead.
+ROSTER_BROADCAST_ROWS = 10_000
+_PREFIX = 3
+
+
+def _substrings(text, longest: int = _PREFIX):
+    """Distinct substrings of 1 to ``longest`` characters of ``text``."""
+    n = F.length(text)
+    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
+    def of_length(k):
+        return lambda i: F.substring(text, i, k)
+
+    parts = [F.transform(starts, of_length(k)) for k in range(1, longest + 1)]
+    return F.array_distinct(F.filter(F.flatten(F.array(*parts)), lambda s: F.length(s) > 0))
+
+
 def roster_match(roster: DataFrame, rows: DataFrame, seq: str, roster_key: str = "plant",
                  roster_company: str = "company", row_plant: str = "plant", row_company: str = "company",
-                 prefix: int = 10, is_total: str | None = None, keep=()) -> DataFrame:
+                 prefix: int = 10, is_total: str | None = None, keep=(),
+                 broadcast_rows: int = ROSTER_BROADCAST_ROWS) -> DataFrame:
     """For each roster entry, the first row (by ``seq``) whose plant text
     contains the entry's key and whose company text contains the first
     ``prefix`` characters of the entry's company, both ignoring case and
     padding.  Total rows are skipped.  Unmatched entries stay, with
     ``matched`` false.
 
-    The roster is a short fixed list (one entry per monitored plant), so the
-    condition join broadcasts it and streams the rows past it; the first
-    match per entry is a grouped ``min`` over a struct, which combines
-    partially before the shuffle.
+    A roster is usually a short list (one entry per monitored plant): up to
+    ``broadcast_rows`` entries it is broadcast and the rows stream past it.
+    A longer roster is joined on equality instead: a text that contains the
+    key also contains the key's first three characters, so each row is
+    exploded to its short substrings and meets only the entries whose key
+    starts that way; the full containment is checked after.  Either way
+    the first match per entry is a grouped ``min`` over a struct, which
+    combines partially before the shuffle.
     """
     entries = roster.select(
         "*",
@@ -258,7 +280,13 @@ def roster_match(roster: DataFrame, rows: DataFrame, seq: str, roster_key: str =
         *[F.col(c).alias(f"_k_{c}") for c in keep],
     )
     hit = F.contains(F.lower(F.col("_plant")), F.col("_rk")) & F.contains(F.lower(F.col("_company")), F.col("_rc"))
-    pairs = cand.join(F.broadcast(entries.select("_entry", "_rk", "_rc")), hit, "inner")
+    keys = entries.select("_entry", "_rk", "_rc")
+    if roster.count() <= broadcast_rows:
+        pairs = cand.join(F.broadcast(keys), hit, "inner")
+    else:
+        probes = cand.select("*", F.explode(_substrings(F.lower(F.col("_plant")))).alias("_probe"))
+        starts = keys.select("*", F.substring("_rk", 1, _PREFIX).alias("_probe"))
+        pairs = probes.join(starts, "_probe").where(hit).drop("_probe")
     first = pairs.groupBy("_entry").agg(
         F.min(F.struct("_seq", "_plant", "_company", *[f"_k_{c}" for c in keep])).alias("_m")
     )
