@@ -399,3 +399,50 @@ def cumulative_volume(trades: DataFrame) -> DataFrame:
         prev.alias("prev_ytd_volume"),
         F.when(_nonzero(prev), F.col("ytd_volume") / prev - 1).alias("ytd_chg"),
     )
+
+
+# Board layout shared by every price feed: week, feed name, geography,
+# company, shipping point (producer), basis, price type (transport), grade,
+# price and currency.
+BOARD_LAYOUT = [
+    "week_friday", "source", "country", "cluster", "region", "company", "shipping_point", "basis", "price_type",
+    "grade", "price", "currency",
+]
+# Grade names in deal product text: plain bitumen grades (BND, BNK, BNS with a
+# penetration range) and polymer-modified binder (PMB with a number).
+DEAL_GRADE = r"(BN[DKS] [0-9]+/[0-9]+|PMB [0-9]+)"
+
+
+def deal_quotes(deals: DataFrame, currency: str) -> DataFrame:
+    """Deal rows as quotes: day, producer and grade read from the product
+    text ("Road bitumen BND 70/100, Angara Bitum"), tonnes (kilograms
+    converted) and price per tonne.  Rows need a deal time, a positive
+    quantity in a known unit and a grade."""
+    unit = F.lower(F.trim("unit"))
+    tonnes = F.when(unit.isin("t", "tonne"), F.col("qty")).when(unit == "kg", F.col("qty") / 1000)
+    grade = F.nullif(F.regexp_extract("product", DEAL_GRADE, 1), F.lit(""))
+    producer = F.nullif(F.trim(F.regexp_extract("product", r",([^,]*)$", 1)), F.lit(""))
+    rows = deals.select(
+        F.to_date("deal_ts").alias("trade_date"), producer.alias("producer"), F.lit(None).cast("string").alias("transport"),
+        grade.alias("grade"), F.lit(currency).alias("currency"), tonnes.alias("volume"),
+        F.try_divide(F.col("amount"), tonnes).alias("price_avg"),
+    )
+    return rows.where(F.col("trade_date").isNotNull() & (F.col("volume") > 0) & F.col("grade").isNotNull())
+
+
+def price_board_feeds(trades: DataFrame, deals: DataFrame, producers: DataFrame, deal_currency: str = "UZS") -> DataFrame:
+    """The weekly board over the exchange summaries and the deal list,
+    stacked in one layout with the feed named in ``source``; duplicates
+    across feeds are kept.  Each feed is aggregated to weeks before the
+    union, and geography is joined once to the stacked weekly rows."""
+    summaries = weekly_vwap(trades).withColumn("source", F.lit("exchange summary")).withColumn("basis", F.lit("exchange"))
+    quotes = weekly_vwap(deal_quotes(deals, deal_currency)).withColumn("source", F.lit("exchange deals")).withColumn(
+        "basis", F.lit("exchange")
+    )
+    weekly = summaries.unionByName(quotes)
+    geo = producer_geography(producers).select("producer", "company", "cluster", "region", "country")
+    return weekly.join(geo, "producer", "left").select(
+        "week_friday", "source", "country", "cluster", "region", "company",
+        F.col("producer").alias("shipping_point"), "basis", F.col("transport").alias("price_type"),
+        "grade", "price", "currency",
+    )

@@ -259,3 +259,10 @@ def roster_shipments(spark: SparkSession, root: str) -> DataFrame:
     month = ship.where((F.col("ship_date") >= start) & (F.col("ship_date") < F.add_months(start, 1)))
     roster = t.producers.select("producer", "plant", "company")
     return R.roster_match(roster, month, "shipment_id", keep=("ship_date", "volume_t"))
+
+
+def price_board_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly board over the exchange summaries and the current deal
+    list, in one layout with each feed named."""
+    t = Tables(spark, root)
+    return T.price_board_feeds(_trades(t), _deals(t), t.producers)

@@ -628,3 +628,36 @@ SELECT *, CASE WHEN volume_kt IS NULL THEN 'missing volume_kt' ELSE 'month outsi
 FROM trade_flows
 WHERE volume_kt IS NULL OR NOT (month_key % 100 BETWEEN 1 AND 12)
 """
+
+PRICE_BOARD_FEEDS = "WITH " + _DEALS + ", trades AS (" + TRADE_INGEST + r"""),
+deal_quotes AS (
+  SELECT *, CASE WHEN lower(trim(unit)) IN ('t', 'tonne') THEN qty WHEN lower(trim(unit)) = 'kg' THEN qty / 1000 END AS tonnes,
+         nullif(regexp_extract(product, '(BN[DKS] [0-9]+/[0-9]+|PMB [0-9]+)', 1), '') AS g
+  FROM deals
+),
+q AS (
+  SELECT CAST(date_trunc('week', trade_date) + INTERVAL 4 DAY AS DATE) AS week_friday, 'exchange summary' AS source,
+         lower(producer) AS producer, transport, grade, currency, price_avg, volume
+  FROM trades
+  UNION ALL
+  SELECT CAST(date_trunc('week', CAST(deal_ts AS DATE)) + INTERVAL 4 DAY AS DATE), 'exchange deals',
+         lower(nullif(trim(regexp_extract(product, ',([^,]*)$', 1)), '')), CAST(NULL AS VARCHAR), g, 'UZS',
+         amount / tonnes, tonnes
+  FROM deal_quotes WHERE deal_ts IS NOT NULL AND tonnes > 0 AND g IS NOT NULL
+),
+w AS (
+  SELECT week_friday, source, producer, transport, grade, currency,
+         CASE WHEN sum(volume) IS NOT NULL AND sum(volume) <> 0
+              THEN sum(CASE WHEN price_avg IS NOT NULL AND volume IS NOT NULL THEN price_avg * volume END) / sum(volume)
+              ELSE avg(price_avg) END AS price
+  FROM q GROUP BY ALL
+),
+geo AS (
+  SELECT lower(trim(producer)) AS producer, arg_min(company, producer_id) AS company, arg_min(cluster, producer_id) AS cluster,
+         arg_min(region, producer_id) AS region, arg_min(country, producer_id) AS country
+  FROM producers GROUP BY 1
+)
+SELECT w.week_friday, w.source, g.country, g.cluster, g.region, g.company, w.producer AS shipping_point,
+       'exchange' AS basis, w.transport AS price_type, w.grade, w.price, w.currency
+FROM w LEFT JOIN geo g ON g.producer = w.producer
+"""
