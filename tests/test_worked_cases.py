@@ -220,3 +220,41 @@ def test_roster_match_both_join_paths(spark, broadcast_rows):
         ("Ab", "X Co"): (2, True),
         ("Lapwing plant", "JSC Zarafshan"): (None, False),
     }
+
+
+NEWS_SCHEMA = (
+    "doc_id long, doc_kind string, series string, as_of date, query_tier int, title string, url string, "
+    "body string, pub_date_text string, country string"
+)
+
+
+def test_news_tiers_top_up_with_whole_tiers(spark):
+    from tarmac.operators.news import select_news
+
+    as_of = dt.date(2026, 3, 6)
+    rows, i = [], 0
+    # Made-up news items: 2, 4 and 5 distinct bitumen items in tiers 1, 2 and 3, all two days old.
+    for tier, n in ((1, 2), (2, 4), (3, 5)):
+        for _ in range(n):
+            i += 1
+            rows.append((i, "news", "weekly", as_of, tier, f"Bitumen item {i}", f"https://news.example.org/{i}",
+                         "text", "2026-03-04", "KZ"))
+    picked = select_news(spark.createDataFrame(rows, NEWS_SCHEMA)).collect()
+    assert len(picked) == 6
+    assert sorted({r["query_tier"] for r in picked}) == [1, 2]
+
+
+def test_news_seen_in_the_previous_report(spark):
+    from tarmac.operators.news import select_news
+
+    def item(doc_id, as_of, url, tier=1):
+        return (doc_id, "news", "weekly", as_of, tier, f"Bitumen story {doc_id}", url, "text",
+                (as_of - dt.timedelta(days=1)).isoformat(), "KZ")
+
+    mon, thu, next_week = dt.date(2026, 3, 2), dt.date(2026, 3, 5), dt.date(2026, 3, 9)
+    rows = [item(1, mon, "https://a.example.org/x"), item(2, thu, "https://a.example.org/x"),
+            item(3, thu, "https://a.example.org/y"), item(4, next_week, "https://a.example.org/y")]
+    picked = {r["doc_id"] for r in select_news(spark.createDataFrame(rows, NEWS_SCHEMA)).collect()}
+    # Thursday's report comes 3 days after Monday's, so the repeated URL is dropped;
+    # the next report comes 4 days after Thursday's, so its repeat is kept.
+    assert picked == {1, 3, 4}
