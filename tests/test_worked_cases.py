@@ -258,3 +258,25 @@ def test_news_seen_in_the_previous_report(spark):
     # Thursday's report comes 3 days after Monday's, so the repeated URL is dropped;
     # the next report comes 4 days after Thursday's, so its repeat is kept.
     assert picked == {1, 3, 4}
+
+
+def test_deal_status_changes_only_while_recent(spark):
+    from tarmac.operators.deals import DEAL_COLUMNS, merge_deals
+
+    now = dt.datetime(2026, 3, 10, 12)
+    old, recent = now - dt.timedelta(days=10), now - dt.timedelta(days=3)
+    current = spark.createDataFrame(
+        [(1, recent, 100.0, 7, "Bitumen", 10.0, "t", "spot", "registered", recent, recent, 0),
+         (2, old, 100.0, 8, "Bitumen", 10.0, "t", "spot", "registered", old, old, 0)],
+        "deal_no long, deal_ts timestamp, amount double, contract_no long, product string, qty double, unit string, "
+        "contract_type string, status string, first_fetched_at timestamp, last_changed_at timestamp, changes int",
+    ).select(*DEAL_COLUMNS)
+    fetches = spark.createDataFrame(
+        [(1, now, recent, "100", 7, "Bitumen", 10.0, "t", "spot", "Concluded "),
+         (2, now, old, "100", 8, "Bitumen", 10.0, "t", "spot", "concluded"),
+         (3, now, old, "100", 9, "Bitumen", 10.0, "t", "spot", "registered")],
+        "deal_no long, fetched_at timestamp, deal_ts timestamp, amount_text string, contract_no long, product string, "
+        "qty double, unit string, contract_type string, status string",
+    )
+    got = {r["deal_no"]: (r["status"], r["changes"]) for r in merge_deals(fetches, current).collect()}
+    assert got == {1: ("concluded", 1), 2: ("registered", 0), 3: ("registered", 0)}
