@@ -280,3 +280,12 @@ def test_deal_status_changes_only_while_recent(spark):
     )
     got = {r["deal_no"]: (r["status"], r["changes"]) for r in merge_deals(fetches, current).collect()}
     assert got == {1: ("concluded", 1), 2: ("registered", 0), 3: ("registered", 0)}
+
+
+def test_cross_network_merges_into_paid_search(spark):
+    stats = spark.createDataFrame(
+        [("acc", "Paid Search", 10, 1.0), ("acc", "Cross-network", 5, 0.5), ("acc", "Direct", 12, 2.0)],
+        "account_id string, channel string, clicks long, conversions double",
+    )
+    got = sorted((r["rank"], r["channel"], r["sessions"]) for r in U.channel_rollup(stats).collect())
+    assert got == [(1, "Paid Search", 15), (2, "Direct", 12)]
