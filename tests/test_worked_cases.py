@@ -289,3 +289,13 @@ def test_cross_network_merges_into_paid_search(spark):
     )
     got = sorted((r["rank"], r["channel"], r["sessions"]) for r in U.channel_rollup(stats).collect())
     assert got == [(1, "Paid Search", 15), (2, "Direct", 12)]
+
+
+def test_missing_tariff_counts_as_zero(spark):
+    from tarmac.operators.rail import weighted_tariff
+
+    report = spark.createDataFrame([("KZ", "Kestrel works", 10.0), ("KZ", "Falcon plant", 30.0)],
+                                   "country string, plant string, vol_month double")
+    routes = spark.createDataFrame([("kestrel works", "KZ", 1000.0)], "plant string, code string, rate_rub double")
+    row = weighted_tariff(report, routes).first()
+    assert (row["weighted_tariff"], row["coverage"], row["volume"]) == (250.0, 0.25, 40.0)
