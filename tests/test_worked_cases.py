@@ -299,3 +299,22 @@ def test_missing_tariff_counts_as_zero(spark):
     routes = spark.createDataFrame([("kestrel works", "KZ", 1000.0)], "plant string, code string, rate_rub double")
     row = weighted_tariff(report, routes).first()
     assert (row["weighted_tariff"], row["coverage"], row["volume"]) == (250.0, 0.25, 40.0)
+
+
+def test_publication_date_field_url_then_text(spark):
+    from tarmac.operators.news import publication_date
+
+    as_of = dt.date(2026, 5, 22)
+    items = spark.createDataFrame(
+        [(1, as_of, "2026-05-20", "https://a.example.org/x", "no date"),
+         (2, as_of, None, "https://a.example.org/2026/05/18/x", "no date"),
+         (3, as_of, "soon", "https://a.example.org/x", "Published 17.05.2026 in the morning"),
+         (4, as_of, "7 may", "https://a.example.org/x", ""),
+         (5, as_of, None, "https://a.example.org/x", "")],
+        "doc_id long, as_of date, pub_date_text string, url string, body string",
+    )
+    got = {r["doc_id"]: (r["pub_date"], r["source"]) for r in publication_date(items).collect()}
+    assert got == {
+        1: (dt.date(2026, 5, 20), "field"), 2: (dt.date(2026, 5, 18), "url"), 3: (dt.date(2026, 5, 17), "text"),
+        4: (dt.date(2026, 5, 7), "field"), 5: (None, None),
+    }
