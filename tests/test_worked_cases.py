@@ -318,3 +318,21 @@ def test_publication_date_field_url_then_text(spark):
         1: (dt.date(2026, 5, 20), "field"), 2: (dt.date(2026, 5, 18), "url"), 3: (dt.date(2026, 5, 17), "text"),
         4: (dt.date(2026, 5, 7), "field"), 5: (None, None),
     }
+
+
+def test_tracked_leads_against_crm(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.operators.tracking import reconcile_conversions
+
+    t = dt.datetime(2026, 3, 3, 10)
+    events = spark.range(700).select(
+        F.lit(t).alias("ts"), F.lit("generate_lead").alias("event_name"), F.lit("https://a.example.com/demo").alias("page_location")
+    ).unionByName(spark.range(350).select(
+        F.lit(t).alias("ts"), F.lit("generate_lead").alias("event_name"), F.lit("https://b.example.com/demo").alias("page_location")
+    ))
+    leads = spark.range(500).select(F.lit("a.example.com").alias("site"), F.lit(t).alias("created_at")).unionByName(
+        spark.range(500).select(F.lit("b.example.com").alias("site"), F.lit(t).alias("created_at"))
+    )
+    got = {r["site"]: (r["duplicates"], r["missing"], r["review"]) for r in reconcile_conversions(events, leads).collect()}
+    assert got == {"a.example.com": (200, 0, True), "b.example.com": (0, 150, True)}
