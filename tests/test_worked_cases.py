@@ -336,3 +336,18 @@ def test_tracked_leads_against_crm(spark):
     )
     got = {r["site"]: (r["duplicates"], r["missing"], r["review"]) for r in reconcile_conversions(events, leads).collect()}
     assert got == {"a.example.com": (200, 0, True), "b.example.com": (0, 150, True)}
+
+
+def test_published_roas_and_mean_deal(spark):
+    # The published totals: 111 signed deals worth 2,547,100 on a spend of 24,881.
+    value_each = 2547100 / 111
+    attributed = spark.range(8930).selectExpr(
+        "id AS lead_id", "timestamp'2025-01-01' AS created_at", "'Paid Search' AS channel", "'p' AS product",
+        "'r' AS region", "'DE' AS country", "CAST(NULL AS string) AS brand", "id < 3282 AS is_mql", "id < 751 AS is_sal",
+        "id < 111 AS is_signed", f"CAST(CASE WHEN id < 111 THEN {value_each} END AS decimal(28,2)) AS signed_value",
+    )
+    stats = spark.createDataFrame([(24881.0, "Paid Search", "p", "r")], "cost double, channel string, product string, region string")
+    econ = U.unit_economics(attributed, stats).where("dim = 'all'").first()
+    assert round(econ["roas"], 1) == 102.4
+    funnel = U.funnel_conversion(attributed).where("dim = 'all'").first()
+    assert round(funnel["mean_value"]) == 22947
