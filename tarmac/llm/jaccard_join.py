@@ -197,20 +197,21 @@ def near_duplicates(docs: DataFrame, percent: int = 90, size: int = 3, doc_id: s
 
     sets = rows.where("set_id is not null").groupBy(F.col("set_id").alias("node"))
     signed = sets.agg(F.first("signatures").alias("signatures")).select("node", F.explode("signatures").alias("signature"))
-    met = signed.select("node", F.min("node").over(Window.partitionBy("signature")).alias("first")).where("node != first")
-    families = components(met, "node", "first")
+    # All sets that share a signature with it meet under the smallest of them.
+    met = signed.select("node", F.min("node").over(Window.partitionBy("signature")).alias("first")).where("node != first").distinct()
+    met = written(met.unionByName(met.select(F.col("first").alias("node"), "first").distinct()), "met")
 
-    # Families are compared in blocks.  A large one is cut by a hash, and each pair of its parts is a block.
-    members = families.join(sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "node")
+    # Each meeting is compared in blocks.  A large one is cut by a hash, and each pair of its parts is a block.
+    members = met.join(sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "node")
     weight = F.col("n") / _BLOCK_SHINGLES + F.lit(1 / _BLOCK_SETS)
-    parts = members.groupBy("root").agg(F.ceil(F.sum(weight)).cast("int").alias("parts"))
-    members = members.join(parts, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    parts = members.groupBy("first").agg(F.ceil(F.sum(weight)).cast("int").alias("parts"))
+    members = members.join(parts, "first").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     blocks = members.select(
-        "node", "root", F.col("doc_id").alias("member"),
+        "node", "first", F.col("doc_id").alias("member"),
         F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.struct(F.least(x, "own").alias("low"), F.greatest(x, "own").alias("high")))).alias("block"),
     )
-    compared = source.join(blocks, F.col("doc_id").eqNullSafe(F.col("member"))).select("node", "root", "block", "__text")
-    links = compared.groupBy("root", "block").applyInArrow(_linked(size, percent), "a bigint, b bigint")
+    compared = source.join(blocks, F.col("doc_id").eqNullSafe(F.col("member"))).select("node", "first", "block", "__text")
+    links = compared.groupBy("first", "block").applyInArrow(_linked(size, percent), "a bigint, b bigint")
 
     least = sets.agg(F.min("doc_id").alias("least"))
     groups = least.join(components(links), "node", "left").withColumn("group_id", F.coalesce("root", "node"))
