@@ -18,26 +18,40 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.chunks import encode_texts
+from tarmac.llm.chunks import encode_texts, special_strings
 from tarmac.llm.tables import slices, written
 
 _PIECES = "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint"
 _PIECES_ARROW = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()), ("ids_crc32", pa.int64())])
 
 
+def _plain(texts: pa.Array, special: tuple[str, ...]) -> pa.Array:
+    """Lower case and spaces only, as the vocabulary reads texts anyway, so that fewer words differ.
+
+    A text stays as it is if that would give it a special string.
+    """
+    low = pc.replace_substring_regex(pc.ascii_lower(texts), r"[\t-\r]", " ")
+    for s in special:
+        low = pc.if_else(pc.match_substring(low, s), texts, low)
+    return low
+
+
 def cut_pieces(docs: DataFrame, path: str, capacity: int, doc_id: str = "doc_id", text: str = "text", end: int = 0) -> DataFrame:
     """The documents' ids, each followed by ``end``, as pieces of at most ``capacity`` tokens.
 
-    ``path`` is a vocabulary that drops white space.  Only a document longer
+    ``path`` is a vocabulary that ignores case and drops white space.  Only a document longer
     than ``capacity`` is cut.  A null text is an empty one, which is the
     closing id alone.
     """
+    special = special_strings(path)
+
     def run(batches):
         for batch in slices(batches, "text"):
-            ids, starts = encode_texts(batch.column("text"), path, spaces=False)
+            ids, starts = encode_texts(_plain(batch.column("text"), special), path, spaces=False)
             rows = []
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), starts.tolist(), starts[1:].tolist()):
                 own = np.append(ids[a:b], np.uint32(end)).astype("<u4")

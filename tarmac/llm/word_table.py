@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from tarmac.llm.chunks import ChunkIds, load, special_strings, split, take
 from tarmac.llm.tables import slices, written
 
+#: Text of a block.  The larger it is, the fewer words are listed by more than one block.
+_BLOCK_BYTES = 16 << 20
 _BLOCKS = "block bigint, bucket int, payload binary, buckets binary"
 _ARROW = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("payload", pa.binary()), ("buckets", pa.binary())])
 
@@ -32,7 +34,7 @@ _ARROW = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("payload", p
 def _pack(**columns) -> bytes:
     batch = pa.record_batch(columns)
     out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as writer:
         writer.write_batch(batch)
     return out.getvalue().to_pybytes()
 
@@ -47,7 +49,7 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def _split_blocks(buckets: int, special: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _BLOCK_BYTES):
             codes, starts, chunks = split(batch.column("text"), True, special)
             order = np.argsort(-np.bincount(codes, minlength=len(chunks)), kind="stable")  # frequent words get small numbers
             rank = np.empty(len(order), np.int64)
@@ -73,6 +75,7 @@ def _encode_words(path: str):
             coded = []
             for payload in batch.column("payload").to_pylist():
                 ids, lengths = table(_unpack(payload).column("word").to_pylist())
+                ids = ids if len(ids) and ids.max() > 0xFFFF else ids.astype(np.uint16)
                 coded.append(_pack(ids=_lists(ids, np.concatenate([[0], np.cumsum(lengths)]))))
             yield batch.set_column(2, "payload", pa.array(coded, pa.binary()))
 
@@ -114,7 +117,7 @@ def encode(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(4 * parts, 60_000)
+    buckets = min(2 * parts, 60_000)
     source = docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     blocks = written(source.mapInArrow(_split_blocks(buckets, special_strings(path)), _BLOCKS), "words")
     coded = blocks.where("bucket >= 0").repartition(parts, "bucket").mapInArrow(_encode_words(path), _BLOCKS)
