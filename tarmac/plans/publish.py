@@ -5,13 +5,13 @@ calls to persist them, with the write rules each table needs:
 
 * the trade table and its rejects are replaced whole, so a rerun over the
   same input leaves the same table;
-* the weekly price board and the news selection are partitioned by their
-  date and written with dynamic partition overwrite, so a rerun replaces
-  only the weeks or report dates it covers;
+* the weekly price board and the news selection are partitioned by week and
+  by report, so a rerun replaces the weeks or reports it covers, also those
+  that no longer have rows, and no others;
 * the current flow table is partitioned by year;
 * the deal table is versioned: each run writes a new version next to the
-  one it read, never over it, and records the last fetch time it applied,
-  so applying the same fetches again adds and changes nothing;
+  one it read, never over it, and keeps the fetch rows it applied, so
+  applying the same fetches again adds and changes nothing;
 * the news selection also keeps each report's URL list, which the next
   run reads to drop what the previous report already carried.
 
@@ -31,7 +31,7 @@ from tarmac.operators import fx as X
 from tarmac.operators import news as N
 from tarmac.operators import trades as TR
 from tarmac.sources import Tables
-from tarmac.sources.sinks import latest_version, read_version, write_partitions, write_version
+from tarmac.sources.sinks import latest_version, read_partitions, read_version, replace_partitions, write_version
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -61,18 +61,23 @@ def publish_price_board(spark: SparkSession, root: str, out: str) -> DataFrame:
     t = Tables(spark, root)
     trades, _ = TR.ingest_trades(t.exchange_trades)
     board = TR.price_board(trades, t.producers)
+    friday = F.next_day(F.date_sub("trade_date", 1), "Fri")
+    ends = t.exchange_trades.agg(F.min(friday).alias("a"), F.max(friday).alias("b")).where("a is not null")
+    weeks = ends.select(F.explode(F.sequence("a", "b", F.expr("interval 7 days"))).alias("week_friday"))
     path = f"{out}/price_board"
-    write_partitions(board, path, "week_friday")
-    return _read_back(spark, board, path)
+    replace_partitions(board, path, ["week_friday"], weeks)
+    return read_partitions(spark, path, board.schema)
 
 
 def publish_flows(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the current flow table partitioned by year, and its rejects."""
     flows, rejects = W.conform_flows(Tables(spark, root).trade_flows)
     path = f"{out}/flows"
-    write_partitions(flows.withColumn("year", (F.col("month_key") / 100).cast("int")), path, "year")
-    schema = T.StructType([*flows.schema.fields, T.StructField("year", T.IntegerType())])
-    table = spark.read.schema(schema).parquet(path).select(*flows.columns)
+    year = (F.col("month_key") / 100).cast("int")
+    by_year = flows.withColumn("year", year)
+    ends = Tables(spark, root).trade_flows.agg(F.min(year).alias("a"), F.max(year).alias("b")).where("a is not null")
+    replace_partitions(by_year, path, ["year"], ends.select(F.explode(F.sequence("a", "b")).alias("year")))
+    table = read_partitions(spark, path, by_year.schema).select(*flows.columns)
     return table, _overwrite(rejects, f"{out}/flow_rejects")
 
 
@@ -98,41 +103,49 @@ def publish_news_selection(spark: SparkSession, root: str, out: str) -> DataFram
     """
     news = Tables(spark, root).text_docs.where(F.col("doc_kind") == "news")
     urls_path = f"{out}/report_urls"
-    seen = spark.read.parquet(urls_path) if _exists(spark, urls_path) else None
-    selection = N.select_news(news, seen=seen)
     urls = news.select(*N.REPORT, "url").where(F.col("url").isNotNull()).distinct()
+    seen = read_partitions(spark, urls_path, urls.schema) if _exists(spark, urls_path) else None
+    selection = N.select_news(news, seen=seen)
+    reports = news.select(*N.REPORT).distinct()
     # Materialise the selection before the URL lists it read are replaced.
     sel_path = f"{out}/selection"
-    write_partitions(selection, sel_path, "as_of")
-    write_partitions(urls, urls_path, "as_of")
-    return _read_back(spark, selection, sel_path)
+    replace_partitions(selection, sel_path, N.REPORT, reports)
+    replace_partitions(urls, urls_path, N.REPORT, reports)
+    return read_partitions(spark, sel_path, selection.schema)
 
 
-APPLIED = "applied"
+FETCHED = "fetched"
 
 
 def upsert_deal_table(spark: SparkSession, fetches: DataFrame, table: str,
                       status_days: int = D.STATUS_DAYS) -> tuple[DataFrame, DataFrame]:
     """Merge deal fetches into the versioned deal table at ``table``.
 
-    Reads the newest version and the last fetch time it applied, merges only
-    fetches after that time, and writes the result as the next version.
-    Returns the new version and one row of counts: deals added, deals whose
-    status changed, and fetch rows applied.
+    Every fetch row ever applied is kept beside the table.  Rows that were
+    applied before are dropped, whenever they were fetched; the deals that
+    the others name are merged anew from all of their fetches.  So pages of
+    one fetch may come one after the other, and a late fetch gives the same
+    table as if it had come in time.  Returns the new version and one row of
+    counts: deals added, deals whose status changed, and fetch rows applied.
     """
     current_no = latest_version(spark, table)
-    current = read_version(spark, table, current_no) if current_no is not None else None
-    cutoff = None
-    if current_no is not None and _exists(spark, f"{table}/{APPLIED}/v={current_no}"):
-        cutoff = spark.read.parquet(f"{table}/{APPLIED}/v={current_no}").first()["applied_until"]
-    new = fetches if cutoff is None else fetches.where(F.col("fetched_at") > F.lit(cutoff))
-    merged = D.merge_deals(new, current, status_days)
-    version = write_version(merged, table, None if current_no is None else current_no + 1)
-    written = read_version(spark, table, version)
-    until = new.agg(F.max("fetched_at").alias("applied_until")).first()["applied_until"] or cutoff
-    spark.createDataFrame([(until,)], "applied_until timestamp").write.mode("overwrite").parquet(
-        f"{table}/{APPLIED}/v={version}"
-    )
+    version = 0 if current_no is None else current_no + 1
+    seen = None
+    if current_no is not None:
+        # Rows of a run that broke off before its version was complete don't count as applied.
+        kept = spark.read.schema(T.StructType([*fetches.schema.fields, T.StructField("v", T.IntegerType())])).parquet(f"{table}/{FETCHED}")
+        seen = kept.where(F.col("v") <= current_no).select(*fetches.columns)
+    path = f"{table}/{FETCHED}/v={version}"
+    (fetches.distinct() if seen is None else fetches.subtract(seen)).write.mode("overwrite").parquet(path)
+    new = spark.read.schema(fetches.schema).parquet(path)
+    current = None if current_no is None else read_version(spark, table, current_no)
+    if current is None:
+        merged = D.merge_deals(new, None, status_days)
+    else:
+        touched = new.select("deal_no").distinct()
+        merged = D.merge_deals(new.unionByName(seen.join(touched, "deal_no", "left_semi")), None, status_days)
+        merged = merged.unionByName(current.join(touched, "deal_no", "left_anti"))
+    written = read_version(spark, table, write_version(merged, table, version))
     before = current.select("deal_no", F.col("status").alias("_old")) if current is not None else None
     if before is None:
         counts = written.agg(F.count(F.lit(1)).alias("added"), F.lit(0).cast("long").alias("updated"))

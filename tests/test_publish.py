@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tarmac.plans import publish
-from tarmac.sources.sinks import latest_version, write_partitions
+from tarmac.sources.sinks import latest_version, read_partitions, replace_partitions, write_partitions
 
 
 def _rows(df):
@@ -76,3 +76,29 @@ def test_news_selection_reads_its_url_state(spark, root):
     # The second run reads the URL lists the first one kept and selects the same items.
     assert _rows(publish.publish_news_selection(spark, root, out)) == first
     assert spark.read.parquet(f"{out}/report_urls").count() > 0
+
+
+def test_deal_upsert_takes_second_pages_and_late_fetches(spark):
+    first, second = [_fetch(1, 5, "registered")], [_fetch(2, 5, "registered")]  # two pages of one fetch
+    late = [_fetch(1, 2, "concluded"), _fetch(3, 1, "registered")]
+    table = tempfile.mkdtemp(prefix="deals-")
+    for rows in (first, second, late, late):
+        got, counts = publish.upsert_deal_table(spark, spark.createDataFrame(rows, SCHEMA), table)
+    assert tuple(counts.select("added", "updated", "fetch_rows").first()) == (0, 0, 0)
+    whole, _ = publish.upsert_deal_table(spark, spark.createDataFrame(first + second + late, SCHEMA), tempfile.mkdtemp(prefix="deals-"))
+    assert _rows(got) == _rows(whole)
+    assert {r["deal_no"] for r in got.collect()} == {1, 2, 3}
+
+
+def test_reports_of_one_date_are_replaced_apart_and_emptied(spark):
+    path, keys, schema = tempfile.mkdtemp(prefix="reports-") + "/t", ["series", "as_of"], "series string, as_of date, url string"
+    day = dt.date(2025, 3, 14)
+
+    def run(series, urls):
+        df = spark.createDataFrame([(series, day, u) for u in urls], schema)
+        replace_partitions(df, path, keys, spark.createDataFrame([(series, day)], "series string, as_of date"))
+        return {(r.series, r.url) for r in read_partitions(spark, path, df.schema).collect()}
+
+    assert run("kz", ["a", "b"]) == {("kz", "a"), ("kz", "b")}
+    assert run("uz", ["c"]) == {("kz", "a"), ("kz", "b"), ("uz", "c")}
+    assert run("kz", []) == {("uz", "c")}
