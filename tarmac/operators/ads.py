@@ -208,10 +208,10 @@ HEADLINE_CHARS = 30
 DESCRIPTION_CHARS = 90
 
 
-def asset_review(stats: DataFrame, days: int = 30, min_impressions: int = 100, low_ctr_ratio: float = 0.5,
+def asset_review(stats: DataFrame, days: int | None = None, min_impressions: int = 100, low_ctr_ratio: float = 0.5,
                  best_ctr_ratio: float = 1.5, low_score: int = 4) -> DataFrame:
-    """Keyword assets rated against their ad group over the last ``days``,
-    with replacement copy for the low-rated ones.
+    """Keyword assets rated against their ad group, with replacement copy
+    for the low-rated ones.  With ``days``, only the last days count.
 
     An asset with fewer than ``min_impressions`` impressions is still
     ``learning``.  It is ``low`` when its click-through rate is under
@@ -223,7 +223,7 @@ def asset_review(stats: DataFrame, days: int = 30, min_impressions: int = 100, l
     flagged rather than cut, so a writer shortens it.
     """
     group = ["account_id", "campaign", "ad_group"]
-    rows = _window(stats, days).select(
+    rows = (stats if days is None else _window(stats, days)).select(
         *group, squish_lower("keyword").alias("asset"), squish_lower("search_term").alias("term"),
         "product", "region", "stat_date", "stat_id", "quality_score", "impressions", "clicks", "conversions",
     )

@@ -232,9 +232,7 @@ def cheapest_routes(delivered: DataFrame, k: int = 4) -> DataFrame:
     )
 
 
-# Rosters up to this many entries are broadcast to the rows; larger ones are
-# matched through an equality join on short substrings instead.
-ROSTER_BROADCAST_ROWS = 10_000
+# Leading characters of a roster key that a row's text is looked up by.
 _PREFIX = 3
 
 
@@ -251,22 +249,18 @@ def _substrings(text, longest: int = _PREFIX):
 
 def roster_match(roster: DataFrame, rows: DataFrame, seq: str, roster_key: str = "plant",
                  roster_company: str = "company", row_plant: str = "plant", row_company: str = "company",
-                 prefix: int = 10, is_total: str | None = None, keep=(),
-                 broadcast_rows: int = ROSTER_BROADCAST_ROWS) -> DataFrame:
+                 prefix: int = 10, is_total: str | None = None, keep=()) -> DataFrame:
     """For each roster entry, the first row (by ``seq``) whose plant text
     contains the entry's key and whose company text contains the first
     ``prefix`` characters of the entry's company, both ignoring case and
     padding.  Total rows are skipped.  Unmatched entries stay, with
     ``matched`` false.
 
-    A roster is usually a short list (one entry per monitored plant): up to
-    ``broadcast_rows`` entries it is broadcast and the rows stream past it.
-    A longer roster is joined on equality instead: a text that contains the
-    key also contains the key's first three characters, so each row is
-    exploded to its short substrings and meets only the entries whose key
-    starts that way; the full containment is checked after.  Either way
-    the first match per entry is a grouped ``min`` over a struct, which
-    combines partially before the shuffle.
+    Rows are first reduced to one per plant and company text, their earliest.
+    A text that contains a key also contains the key's first three
+    characters, so each of these meets only the entries whose key starts
+    with one of its short substrings; the full containment is checked after.
+    A blank key is contained in every text.
     """
     entries = roster.select(
         "*",
@@ -278,15 +272,12 @@ def roster_match(roster: DataFrame, rows: DataFrame, seq: str, roster_key: str =
     cand = cand.select(
         F.col(seq).alias("_seq"), F.col(row_plant).alias("_plant"), F.col(row_company).alias("_company"),
         *[F.col(c).alias(f"_k_{c}") for c in keep],
-    )
+    ).groupBy("_plant", "_company").agg(F.min(F.struct("_seq", *[f"_k_{c}" for c in keep])).alias("_r")).select("_plant", "_company", "_r.*")
     hit = F.contains(F.lower(F.col("_plant")), F.col("_rk")) & F.contains(F.lower(F.col("_company")), F.col("_rc"))
     keys = entries.select("_entry", "_rk", "_rc")
-    if roster.count() <= broadcast_rows:
-        pairs = cand.join(F.broadcast(keys), hit, "inner")
-    else:
-        probes = cand.select("*", F.explode(_substrings(F.lower(F.col("_plant")))).alias("_probe"))
-        starts = keys.select("*", F.substring("_rk", 1, _PREFIX).alias("_probe"))
-        pairs = probes.join(starts, "_probe").where(hit).drop("_probe")
+    probes = cand.select("*", F.explode(F.array_append(_substrings(F.lower(F.col("_plant"))), F.lit(""))).alias("_probe"))
+    starts = keys.select("*", F.substring("_rk", 1, _PREFIX).alias("_probe"))
+    pairs = probes.join(starts, "_probe").where(hit).drop("_probe")
     first = pairs.groupBy("_entry").agg(
         F.min(F.struct("_seq", "_plant", "_company", *[f"_k_{c}" for c in keep])).alias("_m")
     )

@@ -48,10 +48,11 @@ def _sessions(events: DataFrame) -> DataFrame:
     read as one distinct page-view id (its min equals its max).
     """
     name = F.col("event_name")
-    pv_id = F.when(name == "page_view", F.col("event_id"))
+    # Exact repeats are one event; different events may share an id.
+    pv_id = F.when(name == "page_view", F.col("event"))
     return events.select(
         host_of("page_location").alias("site"), week_monday("ts").alias("week"), "session_id", "user_id",
-        "event_name", "event_id",
+        "event_name", F.xxhash64(*events.columns).alias("event"),
     ).groupBy("site", "week", "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.max(name == "form_start").alias("_start"),
@@ -209,10 +210,10 @@ def tag_coverage(pages: DataFrame) -> DataFrame:
     body = F.lower(F.col("body"))
     containers = F.size(F.array_distinct(F.regexp_extract_all(body, F.lit(r"gtm-[a-z0-9]+"), 0)))
     hardcoded = F.instr(body, "gtag/js?id=g-") > 0
-    scripts = F.regexp_extract_all(body, F.lit(r"(?s)<script\b[^>]*>(.*?)</script>"), 1)
+    scripts = F.regexp_extract_all(body, F.lit(r"(?s)<script\b[^>]*>.*?</script>"), 0)
     consent = F.exists(scripts, lambda s: (F.instr(s, "consent") > 0) & (F.instr(s, "default") > 0))
     metas = F.regexp_extract_all(body, F.lit(r"<meta\b[^>]*>"), 0)
-    noindex = F.exists(metas, lambda m: m.rlike(r"name\s*=\s*[\"']?robots\b") & m.rlike(r"content\s*=\s*[\"'][^\"']*noindex"))
+    noindex = F.exists(metas, lambda m: m.rlike(r"name\s*=\s*[\"']?robots\b") & m.rlike(r"content\s*=\s*(\"[^\"]*noindex|'[^']*noindex|[^\s\"'>]*noindex)"))
     out = pages.select("doc_id", "url", containers.cast("int").alias("containers"), hardcoded.alias("hardcoded"),
                        consent.alias("consent_default"), noindex.alias("noindex"))
     c, h = F.col("containers"), F.col("hardcoded")
@@ -234,13 +235,17 @@ def weekly_visitors_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+# Advertising channels whose clicks come from searches.
+SEARCH_CHANNELS = ["Paid Search", "Cross-network"]
+
+
 def diagnose_drop(events: DataFrame, ad_stats: DataFrame, drop: float = 0.15, hold: float = 0.05) -> DataFrame:
     """Weekly tracked sessions against paid-search clicks: sessions down while
     clicks hold points at lost tracking, both down at lost traffic."""
     sessions = events.select(week_monday("ts").alias("week"), "session_id").groupBy("week").agg(
         F.countDistinct("session_id").alias("sessions")
     )
-    clicks = ad_stats.groupBy(week_monday("stat_date").alias("week")).agg(F.sum("clicks").alias("search_clicks"))
+    clicks = ad_stats.where(F.col("channel").isin(SEARCH_CHANNELS)).groupBy(week_monday("stat_date").alias("week")).agg(F.sum("clicks").alias("search_clicks"))
     j = sessions.join(clicks, "week", "full_outer").select(
         "week", F.coalesce("sessions", F.lit(0)).alias("sessions"), F.coalesce("search_clicks", F.lit(0)).alias("search_clicks")
     )

@@ -16,9 +16,9 @@ def _p2(z: str) -> str:
 _ASSIGNED = r"""
 fa AS (
   SELECT experiment_id, user_id, arg_min(variant, (ts, variant)) AS variant, min(ts) AS assigned_at,
-         count(DISTINCT variant) > 1 AS saw_both, count(DISTINCT event_id) AS events,
+         count(DISTINCT variant) > 1 AS saw_both, count(DISTINCT e) AS events,
          arg_min(device, (ts, device)) AS device
-  FROM web_events WHERE experiment_id IS NOT NULL AND variant IS NOT NULL GROUP BY 1, 2
+  FROM web_events e WHERE experiment_id IS NOT NULL AND variant IS NOT NULL GROUP BY 1, 2
 ),
 cw AS (
   SELECT fa.*,

@@ -19,7 +19,7 @@ FROM r
 
 ENGAGEMENT_METRICS = r"""
 WITH e AS (
-  SELECT DISTINCT """ + _HOST + " AS site, " + _WEEK + r""" AS week, session_id, user_id, event_name, event_id FROM web_events
+  SELECT DISTINCT """ + _HOST + " AS site, " + _WEEK + r""" AS week, session_id, event_name, e AS event, user_id FROM web_events e
 ),
 s AS (
   SELECT site, week, session_id, bool_or(event_name = 'form_start') AS st, bool_or(event_name = 'form_submit') AS sb,
@@ -253,7 +253,7 @@ ASSET_REVIEW = r"""
 WITH w AS (
   SELECT account_id, campaign, ad_group, """ + _NORM_KW + " AS asset, " + _NORM_TERM + r""" AS term,
          product, region, stat_date, stat_id, quality_score, impressions, clicks, conversions
-  FROM ad_stats WHERE stat_date >= (SELECT max(stat_date) FROM ad_stats) - 29
+  FROM ad_stats
 ),
 a AS (
   SELECT account_id, campaign, ad_group, asset, sum(impressions) AS impressions, sum(clicks) AS clicks,

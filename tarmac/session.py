@@ -14,6 +14,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key's join even where that costs a shuffle for the grouping after it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -47,11 +49,14 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and table versions.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset,
-    as in a local test run, a fresh folder is made and registered.
+    as in a local test run, a fresh folder is made and registered.  On a
+    cluster that would be a folder of one machine, so it is an error there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not current:
         current = tempfile.mkdtemp(prefix="tarmac-")
         spark.sparkContext.setCheckpointDir(current)

@@ -106,14 +106,15 @@ def test_search_results_cut_tier_and_blank_titles(spark):
         {"title": "  Bitumen prices rise ", "url": "u1", "content": long_text, "published_date": "2026-04-10"},
         {"title": "   ", "url": "u2", "content": "x"},
         {"title": "Битум дорожает", "url": "u3", "content": "short"},
+        {"title": "Roads reopen", "url": "u5", "content": "short"},
     ]}
     offer = {"query": "q", "results": [{"title": "Offer", "url": "u4", "content": long_text}]}
     rows = [(1, "KZ", "news", 1, json.dumps(news, ensure_ascii=False)), (1, "KZ", "offer", 1, json.dumps(offer))]
     payloads = spark.createDataFrame(rows, "report_id long, country string, kind string, query_tier int, payload string")
     items = {r["url"]: r for r in P.parse_search_results(payloads).collect()}
-    assert set(items) == {"u1", "u3", "u4"}
+    assert set(items) == {"u1", "u3", "u4", "u5"}
     assert items["u1"]["title"] == "Bitumen prices rise"
-    assert items["u1"]["tier"] == 2 and items["u3"]["tier"] == 1
+    assert (items["u1"]["tier"], items["u3"]["tier"], items["u5"]["tier"]) == (1, 1, 2)
     assert items["u1"]["position"] == 0 and items["u3"]["position"] == 2
     assert items["u1"]["snippet"] == long_text[:350].strip()
     assert items["u4"]["snippet"] == long_text[:400].strip()

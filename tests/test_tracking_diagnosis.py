@@ -23,7 +23,7 @@ def test_diagnosis_per_week(spark):
     sessions = [100, 80, 80, 50]  # -20% in week 2, flat in week 3, -37.5% in week 4
     clicks = [200, 198, 198, 100]  # clicks hold in week 2, fall in week 4
     rows = [(w, f"{i}.{k}", "page_view", "https://a.example.com/") for i, (w, n) in enumerate(zip(weeks, sessions)) for k in range(n)]
-    ads = spark.createDataFrame([(w, c) for w, c in zip(weeks, clicks)], "stat_date date, clicks long")
+    ads = spark.createDataFrame([(w, "Paid Search", c) for w, c in zip(weeks, clicks)] + [(weeks[1], "Display", 900)], "stat_date date, channel string, clicks long")
     got = {r["week"]: r["diagnosis"] for r in diagnose_drop(_events(spark, rows), ads).collect()}
     assert [got[w] for w in weeks] == ["no_baseline", "tracking_loss", "normal", "traffic_loss"]
 

@@ -196,13 +196,12 @@ def test_number_dialects(spark):
     assert (row["thousands"], row["decimal"], row["unit_suffix"], row["spaced"], row["bad"]) == (1234.0, 1.234, 2015.0, 161450.5, None)
 
 
-@pytest.mark.parametrize("broadcast_rows", [10_000, 0])
-def test_roster_match_both_join_paths(spark, broadcast_rows):
+def test_roster_match_by_contained_text(spark):
     from tarmac.operators.rail import roster_match
 
     roster = spark.createDataFrame(
         [("Heron refinery", 'JSC "Caspian Binder Works"'), ("Heron refinery", 'TOO "Tengiz Road Materials"'),
-         ("Kestrel works", 'LLP "Northgate Bitum"'), ("Ab", "X Co"), ("Lapwing plant", "JSC Zarafshan")],
+         ("Kestrel works", 'LLP "Northgate Bitum"'), ("Ab", "X Co"), ("Lapwing plant", "JSC Zarafshan"), (" ", "x co")],
         "plant string, company string",
     )
     rows = spark.createDataFrame(
@@ -212,13 +211,14 @@ def test_roster_match_both_join_paths(spark, broadcast_rows):
         "id long, plant string, company string",
     )
     got = {(r["plant"], r["company"]): (r["matched_id"], r["matched"])
-           for r in roster_match(roster, rows, "id", broadcast_rows=broadcast_rows).collect()}
+           for r in roster_match(roster, rows, "id").collect()}
     assert got == {
         ("Heron refinery", 'JSC "Caspian Binder Works"'): (3, True),
         ("Heron refinery", 'TOO "Tengiz Road Materials"'): (1, True),
         ("Kestrel works", 'LLP "Northgate Bitum"'): (7, True),
         ("Ab", "X Co"): (2, True),
         ("Lapwing plant", "JSC Zarafshan"): (None, False),
+        (" ", "x co"): (2, True),
     }
 
 
