@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 _CUT = re.compile(r"(?= \S)")
 
 #: Chunks remembered by one worker process; the memory is emptied beyond it and filled again.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
