@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 # Before a space that a non-space follows, a byte-level tokenizer always starts a new word.
 _CUT = re.compile(r"(?= \S)")
 
-#: Chunks remembered by one worker process; the memory is emptied beyond it and filled again.
+#: Chunks remembered by one worker process, about; those not met for longest are forgotten.
 REMEMBERED = 300_000
 
 
@@ -96,17 +96,41 @@ class ChunkIds:
     def __init__(self, path: str):
         self.tokenizer = load(path)
         self.known: dict[str, bytes] = {}
-
-    def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """``(flat ids, ids per chunk)`` of the chunks in order."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({c for c in chunks if c not in self.known})
+        self.older: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.closing = np.zeros(self.tokenizer.get_vocab_size() if suffix else 0, bool)
+        self.closing[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
+
+    def _add(self, new: list[str]) -> None:
+        # A word of plain letters has one closing token, its last.  Many such words are encoded
+        # as one text, which costs less than a text each.
+        joined = [c for c in new if c.isascii() and c.isalpha()] if len(self.closing) else []
+        if joined:
+            texts = [" ".join(joined[i:i + 500]) for i in range(0, len(joined), 500)]
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+            ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
+            flat = ids.tobytes()
+            self.known.update((c, flat[a:b]) for c, a, b in zip(joined, [0, *ends], ends))
+            new = [c for c in new if c not in self.known]
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]
             coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(part, coded))
-        found = [self.known[c] for c in chunks]
+
+    def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``(flat ids, ids per chunk)`` of the chunks in order."""
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known  # what is still in use moves over
+        known, older = self.known, self.older
+        new = []
+        for c in set(chunks).difference(known):
+            if c in older:
+                known[c] = older[c]
+            else:
+                new.append(c)
+        self._add(new)
+        found = [known[c] for c in chunks]
         return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
 

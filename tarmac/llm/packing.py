@@ -30,14 +30,16 @@ _PIECES_ARROW = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("star
 
 
 def _plain(texts: pa.Array, special: tuple[str, ...]) -> pa.Array:
-    """Lower case and spaces only, as the vocabulary reads texts anyway, so that fewer words differ.
+    """Lower case, spaces only, and a space after each run of letters, so that fewer words differ.
 
-    A text stays as it is if that would give it a special string.
+    The vocabulary reads texts the same way with and without these changes.  A
+    text stays as it is if it has a special string or would get one.
     """
     low = pc.replace_substring_regex(pc.ascii_lower(texts), r"[\t-\r]", " ")
+    apart = pc.replace_substring_regex(low, r"([a-z])([!-/:-@\[-`{-~])", r"\1 \2")
     for s in special:
-        low = pc.if_else(pc.match_substring(low, s), texts, low)
-    return low
+        apart = pc.if_else(pc.match_substring(low, s), texts, apart)
+    return apart
 
 
 def cut_pieces(docs: DataFrame, path: str, capacity: int, doc_id: str = "doc_id", text: str = "text", end: int = 0) -> DataFrame:
