@@ -198,10 +198,11 @@ def delivered_cost(plant_prices: DataFrame, routes: DataFrame, anchor: str = ANC
     tariffs = routes.select(F.col("plant").alias("_pkey"), F.col("code").alias("destination"), F.col("rate_rub").alias("tariff"))
     rows = rows.join(tariffs, ["_pkey", "destination"], "left")
     is_anchor = F.col("_pkey") == F.lit(anchor.strip().lower())
-    anchors = rows.where(is_anchor).select(
-        "week_friday", "destination", F.col("price_usd").alias("_a_price"), F.col("tariff").alias("_a_tariff")
+    # The anchor's figures reach the week's other plants by a window, so the rows are computed once.
+    anchor_row = F.max(F.when(is_anchor, F.struct("price_usd", "tariff"))).over(Window.partitionBy("week_friday", "destination"))
+    joined = rows.withColumn("_anchor", anchor_row).withColumns(
+        {"_a_price": F.col("_anchor.price_usd"), "_a_tariff": F.col("_anchor.tariff")}
     )
-    joined = rows.join(anchors, ["week_friday", "destination"], "left")
     other_cost = F.col("price_usd") + F.col("base") + (F.col("tariff") - F.col("_a_tariff")) / F.col("usd")
     other_ok = F.col("_a_price").isNotNull() & F.col("_a_tariff").isNotNull() & F.col("tariff").isNotNull()
     cost = F.when(is_anchor, F.col("price_usd") + F.col("base")).when(other_ok, other_cost)
@@ -212,10 +213,10 @@ def delivered_cost(plant_prices: DataFrame, routes: DataFrame, anchor: str = ANC
 
 def import_parity(delivered: DataFrame) -> DataFrame:
     """Each plant's delivered cost against the anchor's for the same week and destination."""
-    anchors = delivered.where("is_anchor").select("week_friday", "destination", F.col("cost_usd").alias("anchor_cost_usd"))
-    others = delivered.where(~F.col("is_anchor"))
+    anchor_cost = F.max(F.when(F.col("is_anchor"), F.col("cost_usd"))).over(Window.partitionBy("week_friday", "destination"))
+    others = delivered.withColumn("anchor_cost_usd", anchor_cost).where(~F.col("is_anchor") & F.col("anchor_cost_usd").isNotNull())
     gap = F.col("cost_usd") - F.col("anchor_cost_usd")
-    return others.join(anchors, ["week_friday", "destination"]).select(
+    return others.select(
         "week_friday", "destination", "plant", "cost_usd", "anchor_cost_usd", gap.alias("gap_usd"),
         F.when(gap < 0, "import").when(gap > 0, "local").otherwise("equal").alias("cheaper"),
     )

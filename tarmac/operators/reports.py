@@ -263,9 +263,12 @@ def event_log(sections: DataFrame) -> DataFrame:
     return rows.withColumn("quarter", F.trunc("event_date", "quarter"))
 
 
-def quarter_events(log: DataFrame, quarter_start) -> DataFrame:
-    """The events of one quarter, for the quarterly review."""
-    return log.where(F.col("quarter") == F.trunc(F.lit(quarter_start).cast("date"), "quarter"))
+def quarter_events(log: DataFrame, day=None) -> DataFrame:
+    """The events of the quarter that ``day`` falls in, for the quarterly
+    review; by default the latest quarter that has events."""
+    if day is None:
+        return log.where(F.col("quarter") == log.select(F.max("quarter")).scalar())
+    return log.where(F.col("quarter") == F.trunc(F.lit(day).cast("date"), "quarter"))
 
 
 # Checker verdict lines mark an error with ERROR_MARK and high severity with

@@ -52,6 +52,8 @@ def test_event_log_reads_iso_and_dotted_dates_and_quarters(spark):
         (dt.date(2025, 4, 1), "UZ/prices", "New plant", dt.date(2025, 4, 1)),
     ]
     assert P.quarter_events(log, dt.date(2025, 5, 15)).count() == 1
+    latest = {r["quarter"] for r in P.quarter_events(log).collect()}
+    assert latest == {max(r["quarter"] for r in log.collect())}
 
 
 def test_verdict_rollup_needs_error_mark_at_line_start_and_high_mark(spark):
