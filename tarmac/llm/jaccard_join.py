@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.chunks import split
 from tarmac.llm.components import components
-from tarmac.llm.tables import map_texts, written
+from tarmac.llm.tables import map_texts, slices, written
 
 #: Shingles and documents compared with each other in one task, about.
 _BLOCK_SHINGLES, _BLOCK_SETS = 1_000_000, 1_000
@@ -174,6 +174,29 @@ def _linked(size: int, percent: int):
     return run
 
 
+def _signed(size: int, percent: int):
+    """Signatures of each text under its set's id."""
+    def run(batches):
+        last = None
+        for batch in slices(batches, "__text"):
+            # Repeated rows come one after the other, and one of them is enough.
+            nodes = batch.column("node").to_numpy()
+            new = np.concatenate([[nodes[0] != last], nodes[1:] != nodes[:-1]])
+            last = nodes[-1]
+            if not new.any():
+                continue
+            owners, found = signatures(*shingle_sets(batch.column("__text").filter(pa.array(new)), size), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[new][owners]), pa.array(found.view(np.int64))], names=["node", "signature"])
+
+    return run
+
+
+def _texts_of(source: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` with the texts of its members, which are named by document id and content."""
+    same = F.col("doc_id").eqNullSafe(F.col("member.doc_id")) & (F.col("content") == F.col("member.content"))
+    return chosen.join(source, same).drop("member", "doc_id", "content")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 90, size: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``set_id``, ``group_id`` and ``component_id``.
 
@@ -186,35 +209,33 @@ def near_duplicates(docs: DataFrame, percent: int = 90, size: int = 3, doc_id: s
     """
     def profile(texts: pa.Array):
         keys, starts = shingle_sets(texts, size)
-        ids = set_ids(keys, starts)
-        owners, found = signatures(keys, starts, percent)
-        order = np.argsort(owners, kind="stable")
-        ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(texts)))])
-        return np.diff(starts), ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[order].view(np.int64)))
+        return np.diff(starts), set_ids(keys, starts)
 
-    source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("__text"))
-    rows = written(map_texts(source, profile, [("n_shingles", "bigint"), ("set_id", "bigint"), ("signatures", "array<bigint>")], "__text", ["doc_id"]), "shingles")
+    source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("__text")).withColumn("content", F.xxhash64("__text"))
+    rows = written(map_texts(source, profile, [("n_shingles", "bigint"), ("set_id", "bigint")], "__text", ["doc_id", "content"]), "shingles")
 
-    sets = rows.where("set_id is not null").groupBy(F.col("set_id").alias("node"))
-    signed = sets.agg(F.first("signatures").alias("signatures")).select("node", F.explode("signatures").alias("signature"))
-    # All sets that share a signature with it meet under the smallest of them.
-    met = signed.select("node", F.min("node").over(Window.partitionBy("signature")).alias("first")).where("node != first").distinct()
-    met = written(met.unionByName(met.select(F.col("first").alias("node"), "first").distinct()), "met")
+    # One document stands for all that have its set.
+    sets = rows.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(
+        F.min(F.struct("doc_id", "content")).alias("member"), F.min("doc_id").alias("least"), F.first("n_shingles").alias("n")
+    )
+    signed = _texts_of(source, sets.select("node", "member")).mapInArrow(_signed(size, percent), "node bigint, signature bigint")
+    # All sets that share a signature meet under the smallest of them.
+    together = Window.partitionBy("signature")
+    met = signed.select("node", F.min("node").over(together).alias("first"), F.max("node").over(together).alias("last"))
+    met = written(met.where("first != last").select("node", "first").distinct(), "met")
 
     # Each meeting is compared in blocks.  A large one is cut by a hash, and each pair of its parts is a block.
-    members = met.join(sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "node")
+    members = met.join(sets.select("node", "member", "n"), "node")
     weight = F.col("n") / _BLOCK_SHINGLES + F.lit(1 / _BLOCK_SETS)
     parts = members.groupBy("first").agg(F.ceil(F.sum(weight)).cast("int").alias("parts"))
     members = members.join(parts, "first").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     blocks = members.select(
-        "node", "first", F.col("doc_id").alias("member"),
+        "node", "first", "member",
         F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.struct(F.least(x, "own").alias("low"), F.greatest(x, "own").alias("high")))).alias("block"),
     )
-    compared = source.join(blocks, F.col("doc_id").eqNullSafe(F.col("member"))).select("node", "first", "block", "__text")
-    links = compared.groupBy("first", "block").applyInArrow(_linked(size, percent), "a bigint, b bigint")
+    links = _texts_of(source, blocks).groupBy("first", "block").applyInArrow(_linked(size, percent), "a bigint, b bigint")
 
-    least = sets.agg(F.min("doc_id").alias("least"))
-    groups = least.join(components(links), "node", "left").withColumn("group_id", F.coalesce("root", "node"))
+    groups = sets.select("node", "least").join(components(links), "node", "left").withColumn("group_id", F.coalesce("root", "node"))
     named = groups.groupBy("group_id").agg(F.min("least").alias("component_id"))
     named = groups.join(named, "group_id").select(F.col("node").alias("set_id"), "group_id", "component_id")
     return rows.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(

@@ -204,6 +204,13 @@ def test_near_duplicates_equal_brute_force(spark, empty, monkeypatch, percent, s
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    long, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(None, long), (None, long), (None, long + " end"), (5, long + " last"), (7, other), (7, other), (7, other + " end"), (3, None), (3, None)]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_shingles", "component_id")
+    assert _rows(got) == sorted([(None, 58, 5), (None, 58, 5), (None, 59, 5), (5, 59, 5), (7, 58, 7), (7, 58, 7), (7, 59, 7), (3, 0, 3), (3, 0, 3)], key=repr)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(400, 6)).round(2)
