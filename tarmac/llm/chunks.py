@@ -134,10 +134,10 @@ class ChunkIds:
         return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
 
-@lru_cache(maxsize=2)
-def chunk_ids(path: str) -> ChunkIds:
-    """One memory of chunks for each worker process and vocabulary."""
-    return ChunkIds(path)
+@lru_cache(maxsize=1)
+def memory(kind: type, path: str):
+    """A worker process's memory of words; turning to another vocabulary forgets those of the last."""
+    return kind(path)
 
 
 def special_strings(path: str) -> tuple[str, ...]:
@@ -147,6 +147,6 @@ def special_strings(path: str) -> tuple[str, ...]:
 def encode_texts(texts: pa.Array, path: str, spaces: bool) -> tuple[np.ndarray, np.ndarray]:
     """``(ids, starts)``: the ids of text ``i`` are ``ids[starts[i]:starts[i + 1]]``."""
     codes, starts, chunks = split(texts, spaces, special_strings(path) if spaces else ())
-    flat, lengths = chunk_ids(path)(chunks)
+    flat, lengths = memory(ChunkIds, path)(chunks)
     ends = np.concatenate([[0], np.cumsum(lengths[codes])])
     return take(flat, lengths, codes), ends[starts]

@@ -8,8 +8,6 @@ has its own band for these measures, found from all of its documents.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.chunks import REMEMBERED, split, take
+from tarmac.llm.chunks import REMEMBERED, memory, split, take
 from tarmac.llm.tables import map_texts, written
 
 _WINDOW = 8
@@ -41,11 +39,6 @@ class WordPieces:
         return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
 
-@lru_cache(maxsize=2)
-def _pieces(path: str) -> WordPieces:
-    return WordPieces(path)
-
-
 def _per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     sums = np.concatenate([[0], np.cumsum(values)])
     return sums[starts[1:]] - sums[starts[:-1]]
@@ -96,7 +89,7 @@ def measure(docs: DataFrame, model: str, text: str = "text", keep=None) -> DataF
         owner = np.repeat(np.arange(len(texts)), np.diff(starts))
         n_words, chars = np.diff(starts), _per_text(np.fromiter(map(len, words), np.int64, len(words))[codes], starts)
 
-        pieces = _pieces(model)
+        pieces = memory(WordPieces, model)
         flat, lengths = pieces(words)
         ids, of = take(flat, lengths, codes), np.repeat(owner, lengths[codes])
         n_tokens = np.bincount(of, minlength=len(texts))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tarmac.session import new_subdir
 
 #: Text handled at once inside a task.  A longer single text is still taken whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -40,6 +40,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
         cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(df: DataFrame, fn: Callable[[pa.Array], Sequence], fields: Sequence[tuple[str, str]],
