@@ -263,26 +263,32 @@ def diagnose_drop(events: DataFrame, ad_stats: DataFrame, drop: float = 0.15, ho
                     diagnosis.alias("diagnosis"))
 
 
+def _page(url) -> F.Column:
+    """A page's address without query, fragment and closing slash."""
+    return F.regexp_replace(url, r"/*([?#].*)?$", "")
+
+
 def reconstruct_sessions(events: DataFrame, coverage: DataFrame) -> DataFrame:
     """Daily sessions per site corrected for untagged pages.
 
     ``coverage`` is ``tag_coverage`` output with the crawl date (``as_of``).
-    A page section is untagged when a crawled page in it has no container;
-    loss is that section's share of the site's page views, and dates from the
-    first crawl that found it are marked affected.
+    Loss is the share of a site's page views that belongs to untagged pages,
+    those where a crawl found no container.  Views of a page that was never
+    crawled count by the share of untagged pages in its section.  Dates from
+    the first crawl that found an untagged page are marked affected.
     """
-    crawled = coverage.select(
-        host_of("url").alias("site"), url_section(F.col("url")).alias("section"), "as_of",
-        (F.col("issue") == "no_container").alias("_untagged"),
-    ).groupBy("site", "section").agg(
-        F.max("_untagged").alias("_untagged"), F.min(F.when(F.col("_untagged"), F.col("as_of"))).alias("_since")
+    untagged = F.col("issue").eqNullSafe("no_container")
+    pages = coverage.groupBy(host_of("url").alias("site"), url_section(F.col("url")).alias("section"), _page(F.col("url")).alias("page")).agg(
+        F.max(untagged.cast("double")).alias("_untagged"), F.min(F.when(untagged, F.col("as_of"))).alias("_since")
     )
+    sections = pages.groupBy("site", "section").agg(F.avg("_untagged").alias("_share"), F.min("_since").alias("_section_since"))
     pv = events.where(F.col("event_name") == "page_view").groupBy(
-        host_of("page_location").alias("site"), url_section(F.col("page_location")).alias("section")
+        host_of("page_location").alias("site"), url_section(F.col("page_location")).alias("section"), _page(F.col("page_location")).alias("page")
     ).agg(F.count(F.lit(1)).alias("_views"))
-    weighted = pv.join(crawled, ["site", "section"], "left").groupBy("site").agg(
-        (F.sum(F.when(F.col("_untagged"), F.col("_views")).otherwise(0)) / F.sum("_views")).alias("loss"),
-        F.min("_since").alias("_since"),
+    rated = pv.join(pages, ["site", "section", "page"], "left").join(sections, ["site", "section"], "left")
+    weighted = rated.groupBy("site").agg(
+        (F.sum(F.col("_views") * F.coalesce("_untagged", "_share", F.lit(0.0))) / F.sum("_views")).alias("loss"),
+        F.min(F.when(F.col("_untagged").isNull(), F.col("_section_since")).otherwise(F.col("_since"))).alias("_since"),
     )
     daily = events.groupBy(host_of("page_location").alias("site"), F.to_date("ts").alias("day")).agg(
         F.countDistinct("session_id").alias("recorded")

@@ -44,3 +44,16 @@ def test_reconstruction_weights_untagged_sections(spark):
     assert got[d1]["affected"] is False and got[d1]["estimated"] == 2.0
     assert got[d2]["affected"] is True and got[d2]["loss"] == pytest.approx(0.75)
     assert got[d2]["estimated"] == pytest.approx(1 / 0.25)
+
+
+def test_reconstruction_weights_pages_within_a_section(spark):
+    site = "https://a.example.com"
+    views = ["docs/a?x=1", "docs/b", "docs/b/", "docs/b#top", "docs/new", "docs/new", "pricing", "pricing"]
+    rows = [(W1, f"s{i}", "page_view", f"{site}/{v}") for i, v in enumerate(views)]
+    coverage = spark.createDataFrame(
+        [(f"{site}/docs/a", "no_container", W1), (f"{site}/docs/b", "ok", W1), (f"{site}/pricing", "ok", W1)],
+        "url string, issue string, as_of date",
+    )
+    (got,) = reconstruct_sessions(_events(spark, rows), coverage).collect()
+    # One view of the untagged page, and half of the two views of a page that no crawl has seen.
+    assert got["loss"] == pytest.approx(2 / 8) and got["estimated"] == pytest.approx(8 / 0.75)
