@@ -2,8 +2,9 @@
 
 Running text has many characters for each tag, and few of them in links.
 Every node of a page gets its density, and every node the sum of its
-children's densities.  The subtree with the largest sum, among those at least
-as dense as the path from it to the body, is the article.
+children's densities.  The subtree with the largest sum and its path to the body
+set a threshold.  The article is what lies in the strongest subtrees of all
+branches at least that dense, in page order.
 """
 
 from __future__ import annotations
@@ -36,13 +37,13 @@ _SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "noise", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "items", "noise", "chars", "tags", "link_chars", "link_tags", "density", "own", "total")
 
     def __init__(self, tag: str, parent: Node | None, noise: bool = False):
         self.tag, self.parent, self.noise = tag, parent, noise
         self.items: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density = self.total = 0.0
+        self.density = self.own = self.total = 0.0
 
 
 def _is_noise(tag: str, attributes: str) -> bool:
@@ -108,11 +109,22 @@ def _walk(root: Node) -> list[Node]:
     return nodes
 
 
+def _density(c: int, t: int, lc: int, lt: int, body: float) -> float:
+    """Composite density of c characters under t tags, lc and lt of them in links; ``body`` is the page's share of link text."""
+    if not c:
+        return 0.0
+    base = log(c / max(c - lc, 1) * lc + body * c + e)
+    t, lt = max(t, 1), max(lt, 1)
+    return c / t * log(max(c / max(lc, 1) * t / lt, 1)) / log(base) if base > e else c / t * log(max(c / max(lc, 1) * t / lt, 1) + 1)
+
+
 def measure(root: Node) -> list[Node]:
-    """Set the nodes' composite densities and density sums."""
+    """Set the nodes' composite densities, those of the text directly in them, and the density sums."""
     nodes = _walk(root)
+    direct = {}
     for node in reversed(nodes):
-        node.chars += sum(len(x.strip()) for x in node.items if isinstance(x, str))
+        direct[node] = sum(len(x.strip()) for x in node.items if isinstance(x, str))
+        node.chars += direct[node]
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if node.parent:
@@ -123,56 +135,74 @@ def measure(root: Node) -> list[Node]:
             up.link_tags += node.link_tags
     body = root.link_chars / max(root.chars, 1)
     for node in reversed(nodes):
-        c, lc, t, lt = node.chars, node.link_chars, max(node.tags, 1), max(node.link_tags, 1)
-        if c:
-            base = log(c / max(c - lc, 1) * lc + body * c + e)
-            node.density = c / t * log(max(c / max(lc, 1) * t / lt, 1)) / log(base) if base > e else c / t * log(max(c / max(lc, 1) * t / lt, 1) + 1)
+        node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, body)
+        node.own = _density(direct[node], 0, 0, 0, body)
         if node.parent:
             node.parent.total += node.density
     return nodes
 
 
-def article(root: Node) -> Node:
-    """The subtree with the largest density sum that is no thinner than its path to the body."""
+def article(root: Node) -> set[Node]:
+    """The subtrees that hold the article.
+
+    The least density between the strongest subtree and the body is the
+    threshold.  From the body down, every branch at least that dense gives the
+    subtree in it with the largest density sum.
+    """
     nodes = measure(root)
-    best = max(nodes, key=lambda n: n.total)
-    path = [best]
+    strongest, whole = {n: n for n in nodes}, {n: True for n in nodes}  # whole: without blocks inside
+    for node in reversed(nodes):
+        if up := node.parent:
+            whole[up] &= whole[node] and node.tag not in _BLOCK
+            if strongest[node].total > max(strongest[up].total, up.total):
+                strongest[up] = strongest[node]
+    path = [strongest[root]]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    dense = [n for n in nodes if n.density >= threshold]
-    best = max(dense, key=lambda n: n.total)
-    up = best
-    while up:  # an element that the page itself marks as the article is taken whole
-        if up.tag in ("article", "main"):
-            best = up
-        up = up.parent
-    return best
-
-
-def blocks(node: Node) -> list[str]:
-    """The texts of the blocks under the node in page order, without noise, white space evened out."""
+    found, branches = set(), [root]
+    for node in branches:
+        if node.density < threshold:
+            continue
+        # Text is not torn out of its paragraph, nor is a paragraph left behind that lies directly in the branch.
+        best = node if whole[node] or node.own >= threshold else strongest[node]
+        found.add(best)
+        if best is not node:
+            branches += [x for x in node.items if isinstance(x, Node) and not x.noise]
+    for node in list(found):  # an element that the page itself marks as the article is taken whole
+        up = node
+        while up := up.parent:
+            if up.tag in ("article", "main"):
+                found.add(up)
+    return found
+
+
+def blocks(root: Node, taken: set[Node]) -> list[str]:
+    """The texts of the blocks under the taken nodes in page order, without noise, white space evened out."""
     found: list[list[str]] = [[]]
-    stack: list[Node | str | None] = [node]
+    stack: list[tuple[Node | str | None, bool]] = [(root, False)]
     while stack:
-        x = stack.pop()
+        x, inside = stack.pop()
         if x is None:
             found.append([])
         elif isinstance(x, str):
-            found[-1].append(x)
+            if inside:
+                found[-1].append(x)
         elif x.tag == "br":
             found[-1].append(" ")
-        elif not x.noise or x is node:
+        elif not x.noise:
+            inside = inside or x in taken
             if x.tag in _BLOCK:
                 found.append([])
-                stack.append(None)
-            stack += reversed(x.items)
+                stack.append((None, inside))
+            stack += [(item, inside) for item in reversed(x.items)]
     texts = (" ".join(unescape("".join(parts)).split()) for parts in found if parts)
     return [t for t in texts if t]
 
 
 def main_text(html: str) -> str:
-    return "\n".join(blocks(article(parse(html))))
+    root = parse(html)
+    return "\n".join(blocks(root, article(root)))
 
 
 def extract(pages: DataFrame, html: str = "html", keep=None) -> DataFrame:

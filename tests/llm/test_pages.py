@@ -19,6 +19,13 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_text_in_sibling_containers_is_joined():
+    parts = [[f"{STORY} Part {i}.{k}." for k in range(4)] for i in range(3)]
+    menu = "<div>" + "".join(f"<a href=/{i}>Another page {i}</a>" for i in range(9)) + "</div>"
+    page = menu.join("<div>" + "".join(f"<p>{p}</p>" for p in part) + "</div>" for part in parts)
+    assert html_text.main_text(page) == "\n".join(p for part in parts for p in part)
+
+
 def test_extract_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", "<p>a"), (1, "u", "<p>a")], "page_id long, url string, html string")
     assert sorted((r.text, r.n_chars) for r in html_text.extract(pages, keep=["page_id", "url"]).collect()) == [("", 0), ("a", 1), ("a", 1)]
