@@ -27,29 +27,29 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _BLOCK = set(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements that are never the article's own text, and the words that name such elements in a class, id or role.
+# Elements that are seldom the article's own text, and the words that name such elements in a class, id or role.
 _NOISE = set("nav header footer aside form head template svg button select dialog menu script style textarea title noscript iframe xmp".split())
 _NOISE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu modal nav navbar navigation newsletter notice popup promo promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements by which a page itself marks its article.
+_MARKED = ("article", "main")
 # An element of these kinds ends when one of the same group begins.
 _SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "noise", "chars", "tags", "link_chars", "link_tags", "density", "own", "total")
+    __slots__ = ("tag", "parent", "items", "named", "noise", "chars", "tags", "link_chars", "link_tags", "density", "own", "total")
 
-    def __init__(self, tag: str, parent: Node | None, noise: bool = False):
-        self.tag, self.parent, self.noise = tag, parent, noise
+    def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
+        self.tag, self.parent = tag, parent
+        self.named = any(_NOISE_WORDS & set(_WORD.findall(m[2].lower())) for m in _ATTRIBUTE.finditer(attributes))
+        self.noise = tag in _NOISE or self.named and tag not in _MARKED
         self.items: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.own = self.total = 0.0
 
 
-def _is_noise(tag: str, attributes: str) -> bool:
-    return tag in _NOISE or tag not in ("article", "main") and any(_NOISE_WORDS & set(_WORD.findall(m[2].lower())) for m in _ATTRIBUTE.finditer(attributes))
-
-
 def parse(html: str) -> Node:
     """The page's tree.  Elements left open end with their parent, as browsers do it; a cut-off tag is dropped."""
     root = node = Node("body", None)
@@ -80,15 +80,46 @@ def parse(html: str) -> Node:
         for group in _SIBLINGS:
             if name in group:
                 node = _closed(node, group, stop={"ul", "ol", "dl", "table", "select"})
-        child = Node(name, node, _is_noise(name, attributes))
+        child = Node(name, node, attributes)
         node.items.append(child)
         if name not in _VOID and not attributes.endswith("/"):
             node = child
     if at < len(html):
         node.items.append(html[at:])
+    _open_wrappers(root)
     return root
 
 
+def _open_wrappers(root: Node) -> None:
+    """Elements that wrap the article are not noise, whatever they are called; their children are judged instead.
+
+    Such an element holds a marked article, or most of the page's text outside
+    links.  Where an article is marked elsewhere, long comments or a long
+    footer are no wrappers, also if each comment is marked as an article.
+    """
+    nodes, hidden = [root], {root: False}
+    for node in nodes:
+        inner = [x for x in node.items if isinstance(x, Node)]
+        nodes += inner
+        hidden.update((x, hidden[node] or x.noise) for x in inner)
+    if not any(hidden.values()):
+        return
+    marked = {n for n in nodes if n.tag in _MARKED}
+    free = {n for n in marked if not hidden[n] and not n.named}
+    free_above = {root: 0}
+    for node in nodes[1:]:
+        free_above[node] = free_above[node.parent] + (node.parent in free)
+    text, holds = dict.fromkeys(nodes, 0), dict.fromkeys(nodes, False)
+    for node in reversed(nodes):
+        text[node] = 0 if node.tag == "a" else text[node] + sum(len(x.strip()) for x in node.items if isinstance(x, str))
+        if up := node.parent:
+            text[up] += text[node]
+            holds[up] |= holds[node] or node in marked and not (free and node.named)
+    for node in nodes:
+        if node.noise and (holds[node] or 2 * text[node] > text[root] and free_above[node] == len(free)):
+            node.noise = False
+
+
 def _closed(node: Node, tags: set[str], stop: set[str]) -> Node:
     """The parent of the nearest open element of these kinds, or the node itself."""
     up = node
@@ -169,11 +200,13 @@ def article(root: Node) -> set[Node]:
         found.add(best)
         if best is not node:
             branches += [x for x in node.items if isinstance(x, Node) and not x.noise]
+    seen = set()
     for node in list(found):  # an element that the page itself marks as the article is taken whole
-        up = node
-        while up := up.parent:
-            if up.tag in ("article", "main"):
-                found.add(up)
+        while node and node not in seen:
+            seen.add(node)
+            if node.tag in _MARKED:
+                found.add(node)
+            node = node.parent
     return found
 
 
@@ -208,8 +241,8 @@ def main_text(html: str) -> str:
 def extract(pages: DataFrame, html: str = "html", keep=None) -> DataFrame:
     """Pages with ``text``, their main text, and ``n_chars``, its code points.
 
-    Each page is read whole.  A null or empty page, or one without any text
-    outside menus and the like, has an empty text.  Repeated rows are handled
+    Each page is read whole.  A null or empty page, or one with nothing but
+    menus of links, has an empty text.  Repeated rows are handled
     each for itself.
     """
     def run(texts: pa.Array):

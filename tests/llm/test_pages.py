@@ -26,6 +26,18 @@ def test_text_in_sibling_containers_is_joined():
     assert html_text.main_text(page) == "\n".join(p for part in parts for p in part)
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'", "div id=page-header-fixed"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_of_the_text_are_no_noise(wrapper, inner):
+    page = f"<{wrapper}><div class=sidebar>See also</div><{inner}><p>{STORY}</p><p>{STORY}</p></{inner}></{wrapper.split()[0]}><footer>(c)</footer>"
+    assert html_text.main_text(page) == f"{STORY}\n{STORY}"
+
+
+def test_long_comments_beside_an_article_are_noise():
+    comments = f"<div id=comments><article class=comment-body><p>{STORY}</p><p>{STORY}</p></article></div>"
+    assert html_text.main_text(f"<article><p>Short.</p></article>{comments}<footer>{STORY}</footer>") == "Short."
+
+
 def test_extract_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", "<p>a"), (1, "u", "<p>a")], "page_id long, url string, html string")
     assert sorted((r.text, r.n_chars) for r in html_text.extract(pages, keep=["page_id", "url"]).collect()) == [("", 0), ("a", 1), ("a", 1)]
