@@ -8,11 +8,14 @@ has its own band for these measures, found from all of its documents.
 
 from __future__ import annotations
 
+from functools import lru_cache
+from unicodedata import name
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.chunks import REMEMBERED, memory, split, take
@@ -20,6 +23,8 @@ from tarmac.llm.tables import map_texts, written
 
 _WINDOW = 8
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+#: Documents that a limit rests on, where there are so many.
+_ENOUGH = 50
 
 
 class WordPieces:
@@ -44,6 +49,20 @@ def _per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return sums[starts[1:]] - sums[starts[:-1]]
 
 
+@lru_cache(1 << 16)
+def _script(letter: str) -> str:
+    return name(letter, "").partition(" ")[0]
+
+
+def _scripts(words: list[str], codes: np.ndarray, owner: np.ndarray, texts: int) -> list[str]:
+    """For each text, the script that most of its words begin in."""
+    number = {"": 0}
+    of_word = np.fromiter((number.setdefault(_script(c) if (c := next(filter(str.isalpha, w), "")) else "", len(number)) for w in words), np.int64, len(words))
+    times = np.bincount(owner * len(number) + of_word[codes], minlength=texts * len(number)).reshape(texts, -1)
+    names = list(number)
+    return [names[i] for i in times.argmax(1)]
+
+
 def _repeated_words(codes: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """For each text, its words inside runs of eight words that it has twice or more."""
     n = len(codes) - _WINDOW + 1
@@ -80,6 +99,7 @@ def measure(docs: DataFrame, model: str, text: str = "text", keep=None) -> DataF
     ``model`` is a sentencepiece model with byte fallback, readable on every
     executor.  Words are what white space separates.  Texts are read whole.  A
     text without words, null or not, has zero counts and null measures.
+    ``__script`` is the script that most words begin in.
     """
     def run(texts: pa.Array):
         codes, starts, words = split(pc.replace_substring_regex(texts, r"[\t-\r]", " "), spaces=False)
@@ -102,11 +122,40 @@ def measure(docs: DataFrame, model: str, text: str = "text", keep=None) -> DataF
             measures = [chars / tokens, np.bincount(of, pieces.is_byte[ids], minlength=len(texts)) / tokens, np.where(n_tokens > 0, entropy, np.nan)]
         return [
             n_words, chars, pc.count_substring_regex(texts, r"[#*$%&|<>]").cast(pa.int64()), _repeated_lines(texts), _repeated_words(codes, starts, owner),
-            *(pa.array(m, from_pandas=True) for m in measures),
+            *(pa.array(m, from_pandas=True) for m in measures), _scripts(words, codes, owner, len(texts)),
         ]
 
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return map_texts(docs, run, [*((c, "bigint") for c in counts), *((m, "double") for m in MEASURES)], text, keep)
+    return map_texts(docs, run, [*((c, "bigint") for c in counts), *((m, "double") for m in MEASURES), ("__script", "string")], text, keep)
+
+
+def _bands(good: DataFrame) -> DataFrame:
+    """The quartiles of each measure for every language and length.
+
+    Where a language has fewer than ``_ENOUGH`` documents of a length, those of
+    the nearest lengths join them, and after these the documents of all
+    languages in the same script, again the nearest lengths first.
+    """
+    kind = ["__language", "__length"]
+    values = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.round(m, 3).alias("value")) for m in MEASURES)))
+    counts = written(good.select(*kind, "__script", values.alias("v")).groupBy(*kind, "__script", "v.measure", "v.value").agg(F.count("*").alias("n")), "counts")
+
+    one = counts.where(F.col("measure") == MEASURES[0])
+    scripts = one.groupBy("__language", "__script").agg(F.sum("n").alias("n")).groupBy("__language").agg(F.max_by("__script", F.struct("n", "__script")).alias("__of"))
+    own = counts.groupBy(*kind, "measure", "value").agg(F.sum("n").alias("n")).join(scripts, "__language")
+    shared = own.groupBy("__of", "__length", "measure", "value").agg(F.sum("n").alias("n"))
+    # A pool is the documents of one length, of a language or of all languages in a script.
+    pools = own.select(F.lit(0).alias("wide"), F.col("__language").alias("name"), F.col("__length").alias("length"), "measure", "value", "n").unionByName(
+        shared.select(F.lit(1).alias("wide"), F.col("__of").alias("name"), F.col("__length").alias("length"), "measure", "value", "n"))
+    sizes = pools.where(F.col("measure") == MEASURES[0]).groupBy("wide", "name", "length").agg(F.sum("n").alias("size"))
+    kinds = one.select(*kind).distinct().join(scripts, "__language")
+    wanted = kinds.select(*kind, F.explode(F.array(
+        F.struct(F.lit(0).alias("wide"), F.col("__language").alias("name")), F.struct(F.lit(1).alias("wide"), F.col("__of").alias("name")))).alias("p")).select(*kind, "p.*")
+    far = wanted.join(sizes, ["wide", "name"]).withColumn("far", F.abs(F.col("length") - F.col("__length")) + 100 * F.col("wide"))
+    nearer = F.sum("size").over(Window.partitionBy(*kind).orderBy("far").rangeBetween(Window.unboundedPreceding, -1))
+    chosen = far.withColumn("nearer", F.coalesce(nearer, F.lit(0))).where(F.col("nearer") < _ENOUGH)
+    return chosen.join(pools, ["wide", "name", "length"]).groupBy(*kind).agg(*(
+        F.percentile(F.when(F.col("measure") == m, F.col("value")), [0.25, 0.5, 0.75], F.col("n")).alias(f"__{m}") for m in MEASURES))
 
 
 def judge(measured: DataFrame, language: str = "lang", width: float = 5.0) -> DataFrame:
@@ -116,9 +165,10 @@ def judge(measured: DataFrame, language: str = "lang", width: float = 5.0) -> Da
     of them lie in repeated runs.  Of the others, those are rejected that
     have too few characters per token, too many byte tokens or too little
     entropy for their language and length (by powers of two of the tokens).
-    A limit lies ``width`` times as far from the median as the quartile does,
-    over all documents of that kind which pass the base rules.  A null
-    language is one of its own.
+    A limit lies ``width`` times as far from the median as the quartile on
+    the good side does, so bad documents don't widen it.  Rare languages and
+    lengths share the limits of those next to them.  A null language is one of
+    its own.
 
     ``measured`` is read twice, so pass a written table.
     """
@@ -127,21 +177,20 @@ def judge(measured: DataFrame, language: str = "lang", width: float = 5.0) -> Da
         "base_failed": failed, "__language": F.coalesce(F.col(language).cast("string"), F.lit("")),
         "__length": F.floor(F.log2(F.col("word_chars") / F.col("chars_per_token"))).cast("int"),
     })
-    kind = ["__language", "__length"]
-    quartiles = rows.where(~failed).groupBy(*kind).agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"__{m}") for m in MEASURES))
 
-    def limit(m: str, quartile: int, least: float):
-        """``least``: a quartile never counts as nearer to the median than this."""
+    def limit(m: str, side: int, least: float):
+        """``side``: of the median, where bad documents are; ``least``: a quartile never counts as nearer to the median than this."""
         middle = F.col(f"__{m}")[1]
-        return middle + (quartile - 1) * width * F.greatest(F.abs(F.col(f"__{m}")[quartile] - middle), F.lit(least))
+        return middle + side * width * F.greatest(F.abs(F.col(f"__{m}")[1 - side] - middle), F.lit(least))
 
     inside = (
-        (F.col("chars_per_token") >= limit("chars_per_token", 0, 0.02))
-        & (F.col("byte_share") <= limit("byte_share", 2, 0.02))
-        & (F.col("token_entropy") >= limit("token_entropy", 0, 0.05))
+        (F.col("chars_per_token") >= limit("chars_per_token", -1, 0.02))
+        & (F.col("byte_share") <= limit("byte_share", 1, 0.02))
+        & (F.col("token_entropy") >= limit("token_entropy", -1, 0.05))
     )
-    joined = rows.join(quartiles, kind, "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).select(*measured.columns, "base_failed", "kept")
+    joined = rows.join(F.broadcast(_bands(rows.where(~failed))), ["__language", "__length"], "left")
+    kept = [c for c in measured.columns if c != "__script"]
+    return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).select(*kept, "base_failed", "kept")
 
 
 def apply_rules(docs: DataFrame, model: str, language: str = "lang", text: str = "text", keep=None) -> DataFrame:

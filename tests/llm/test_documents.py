@@ -145,6 +145,18 @@ def test_quality_measures(docs, empty, spark):
     assert fertility.apply_rules(empty.withColumn("lang", F.lit("en")), model).count() == 0
 
 
+def test_limits_reach_rare_lengths_languages_and_hot_junk(spark):
+    # Made-up measures: (id, language, tokens, characters per token); good documents have about 4, bad ones 2.
+    rows = [(i, "en", 300, 4 + i % 10 / 100) for i in range(100)] + [(100 + i, "en", 300, 2.0) for i in range(40)]
+    rows += [(200, "en", 40_000, 2.0), (201, "en", 40_000, 4.0), (202, "xx", 300, 2.0), (203, "xx", 300, 4.0), (204, None, 9_000, 2.0)]
+    frame = spark.createDataFrame(
+        [(i, lang, 100, 0, float(n * c), c, 0.0, 6.0, "LATIN") for i, lang, n, c in rows],
+        "doc_id long, lang string, n_words long, n_repeat_words long, word_chars double, chars_per_token double, byte_share double, token_entropy double, __script string",
+    )
+    kept = {r.doc_id for r in fertility.judge(frame).collect() if r.kept}
+    assert kept == {i for i, _, _, c in rows if c >= 4}
+
+
 def test_toxicity_learns_disguised_words(spark, empty):
     # Invented words: "grobnak" marks the toxic documents.
     clean = [(i, f"calm text number {i} about gardens and rivers and quiet trees", 0) for i in range(200)]
