@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping
 
@@ -130,10 +131,11 @@ def field_spans(text: str, known: list[Span], potentials: Mapping[str, tuple[flo
             unary[i, 1:] = np.minimum(potentials.get(shape(text[a:b]), _UNSEEN), -1.0)
     # A whole phone number speaks through its last token, where its last digits are.
     keys = [_keys(text[a:b], names) for a, b in tokens]
+    starts = [a for a, _ in tokens]
     for a, b, _ in spans:
-        own = [i for i in np.flatnonzero(fixed).tolist() if a <= tokens[i][0] < b] if len(spans) < 50 else []
-        if own and keys[own[-1]] is None:
-            keys[own[-1]] = _keys(text[a:b], names)
+        last = bisect_left(starts, b) - 1
+        if last >= 0 and starts[last] >= a and keys[last] is None:
+            keys[last] = _keys(text[a:b], names)
     number: dict[str | None, int] = {}
     alike = np.array([number.setdefault(k if k is not None else f"\0{i}", len(number)) for i, k in enumerate(keys)], np.int64)
     near = np.array([tokens[i + 1][0] - tokens[i][1] <= 2 for i in range(len(tokens) - 1)], bool)[:, None]

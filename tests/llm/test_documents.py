@@ -183,6 +183,14 @@ def test_personal_data_patterns_and_repeats(spark, empty):
     assert pii.find(empty).count() == 0
 
 
+def test_repeats_are_found_in_long_contact_lists():
+    # Made-up numbers.
+    numbers = [f"+44 20 7946 {i:04d}" for i in range(60)]
+    text = "\n".join(numbers) + "\nagain: " + " or ".join("0" + n[4:].replace(" ", "") for n in numbers)
+    found = pii.field_spans(text, pii.pattern_spans(text), {})
+    assert {text[a:b] for _, a, b in found} == {"0" + n[4:].replace(" ", "") for n in numbers}
+
+
 def _groups(rows, percent, size):
     words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for _, t in rows]
     sets = [{tuple(w[k:k + size]) for k in range(len(w) - size + 1)} or ({tuple(w)} if w else set()) for w in words]
