@@ -97,6 +97,38 @@ def _keys(token: str, names: set[str]) -> str | None:
     return digits[-7:] if len(digits) >= 7 else None
 
 
+def _groups(text: str, tokens: list[tuple[int, int]], fixed: np.ndarray, known: list[Span]) -> list[tuple[int, int, str]]:
+    """Known numbers repeated in groups of digits: first and last token, and all digits.
+
+    The last seven digits must be a known number's; groups before them belong
+    to it as far as they agree with it, but for leading zeros.
+    """
+    numbers: dict[str, set[str]] = {}
+    for kind, a, b in known:
+        if kind in ("phone", "card"):
+            whole = "".join(c for c in text[a:b] if c in "0123456789")
+            numbers.setdefault(whole[-7:], set()).add(whole)
+    if not numbers:
+        return []
+    digits = ["" if f or text[a:b].strip("0123456789()+-./") else re.sub("[^0-9]", "", text[a:b]) for (a, b), f in zip(tokens, fixed.tolist())]
+
+    def before(i: int) -> str:
+        """The digits just before token ``i``, if only signs are between."""
+        return digits[i - 1] if i and tokens[i][0] - tokens[i - 1][1] <= 4 and not text[tokens[i - 1][1]:tokens[i][0]].strip(" \n\t().+-/") else ""
+
+    found = []
+    for last, joined in enumerate(digits):
+        first = last
+        while joined and len(joined) < 7 and (more := before(first)):
+            first, joined = first - 1, more + joined
+        if wholes := numbers.get(joined[-7:]):
+            while (more := before(first)) and any(len(more + joined) <= len(w) + 2 and w.endswith((more + joined).lstrip("0")) for w in wholes):
+                first, joined = first - 1, more + joined
+            if first < last:
+                found.append((first, last, joined))
+    return found
+
+
 def _message(belief: np.ndarray, pull: float) -> np.ndarray:
     """What a link tells its other end: log sum over labels, where equal labels gain ``pull``."""
     belief = belief - belief.max(-1, keepdims=True)
@@ -136,14 +168,22 @@ def field_spans(text: str, known: list[Span], potentials: Mapping[str, tuple[flo
         last = bisect_left(starts, b) - 1
         if last >= 0 and starts[last] >= a and keys[last] is None:
             keys[last] = _keys(text[a:b], names)
+    # All groups of a repeated number share its link, and start from the odds of the number in one word.
+    for first, last, joined in _groups(text, tokens, fixed, known):
+        keys[first:last + 1] = [joined[-7:]] * (last + 1 - first)
+        unary[first:last + 1, 1:] = np.minimum(potentials.get(shape(joined), _UNSEEN), -1.0)
     number: dict[str | None, int] = {}
     alike = np.array([number.setdefault(k if k is not None else f"\0{i}", len(number)) for i, k in enumerate(keys)], np.int64)
     near = np.array([tokens[i + 1][0] - tokens[i][1] <= 2 for i in range(len(tokens) - 1)], bool)[:, None]
 
     # Tokens that are alike meet in one hub each, so messages grow with the tokens and not with their pairs.
+    # Where some of them are known, only these speak: many repeats must not outvote what is certain.
+    certain = np.zeros(len(number), bool)
+    certain[alike[fixed]] = True
+    speaks = (fixed | ~certain[alike])[:, None]
     from_hub, from_left, from_right = np.zeros_like(unary), np.zeros_like(unary), np.zeros_like(unary)
     for _ in range(_SWEEPS):
-        to_hub = _message(unary + from_left + from_right, _ALIKE)
+        to_hub = _message(unary + from_left + from_right, _ALIKE) * speaks
         hubs = np.zeros((len(number), unary.shape[1]))
         np.add.at(hubs, alike, to_hub)
         from_hub = _message(hubs[alike] - to_hub, _ALIKE)

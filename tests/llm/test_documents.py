@@ -191,6 +191,14 @@ def test_repeats_are_found_in_long_contact_lists():
     assert {text[a:b] for _, a, b in found} == {"0" + n[4:].replace(" ", "") for n in numbers}
 
 
+def test_numbers_repeated_in_groups():
+    # Made-up numbers; the year and the room are no part of them.
+    repeats = ["020 7946 0958", "(020) 7946-0958", "20 7946 0958", "7946 0958"]
+    text = "Call +44 20 7946 0958. " + " ".join(f"In 2024 call {r} now, room 12." for r in repeats * 5)
+    found = pii.field_spans(text, pii.pattern_spans(text), {})
+    assert [text[a:b].strip("()") for _, a, b in found] == [r.strip("()") if r[0] != "(" else r[1:] for r in repeats * 5]
+
+
 def _groups(rows, percent, size):
     words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for _, t in rows]
     sets = [{tuple(w[k:k + size]) for k in range(len(w) - size + 1)} or ({tuple(w)} if w else set()) for w in words]
