@@ -38,10 +38,12 @@ _EDGE = " .,;:!?\"'()[]{}<>"
 #: Strength of the pull between neighbours, and between tokens that share digits or a name.
 _NEAR, _ALIKE = 2.0, 4.0
 _SWEEPS = 8
-#: Log odds of each kind for a token shape that no potential was learnt for.
+#: Log odds of each kind for a token of which not even the coarse shape was seen.
 _UNSEEN = (-2.0,) * len(KINDS)
-#: Token shapes with learnt potentials, at most.
+#: Token shapes with potentials of their own; the others have those of their coarse shape.
 SHAPES = 5_000
+#: Coarse shapes at most: seven length classes, each with any of seven kinds of signs.
+_COARSE = 7 * 2**7
 
 
 def _luhn(digits: str) -> bool:
@@ -87,6 +89,18 @@ def shape(token: str) -> str:
     return re.sub(r"[0-9]+", lambda m: "9" + "+" * (len(m[0]).bit_length() - 1), re.sub(r"[^\W\d_]+", "a", token))[:40]
 
 
+def coarse_shape(token: str) -> str:
+    """The token's length class and the kinds of signs in it; see ``_COARSE``."""
+    signs = {"9" if c in "0123456789" else "a" if c.isalpha() else c if c in "@.-+" else "*" for c in token}
+    return f"~{min(len(token).bit_length(), 7)}{''.join(sorted(signs))}"
+
+
+def _odds(token: str, potentials: Mapping[str, tuple[float, ...]]) -> np.ndarray:
+    """Log odds of each kind for the token, never likelier of a kind than not."""
+    found = potentials.get(shape(token)) or potentials.get(coarse_shape(token), _UNSEEN)
+    return np.minimum(found, -1.0)
+
+
 def _keys(token: str, names: set[str]) -> str | None:
     """What makes distant tokens alike: the last seven digits, or the name part of a known address."""
     if "@" in token:
@@ -160,7 +174,7 @@ def field_spans(text: str, known: list[Span], potentials: Mapping[str, tuple[flo
             unary[i, spans[at][2]] = 10
             fixed[i] = True
         else:
-            unary[i, 1:] = np.minimum(potentials.get(shape(text[a:b]), _UNSEEN), -1.0)
+            unary[i, 1:] = _odds(text[a:b], potentials)
     # A whole phone number speaks through its last token, where its last digits are.
     keys = [_keys(text[a:b], names) for a, b in tokens]
     starts = [a for a, _ in tokens]
@@ -171,7 +185,7 @@ def field_spans(text: str, known: list[Span], potentials: Mapping[str, tuple[flo
     # All groups of a repeated number share its link, and start from the odds of the number in one word.
     for first, last, joined in _groups(text, tokens, fixed, known):
         keys[first:last + 1] = [joined[-7:]] * (last + 1 - first)
-        unary[first:last + 1, 1:] = np.minimum(potentials.get(shape(joined), _UNSEEN), -1.0)
+        unary[first:last + 1, 1:] = _odds(joined, potentials)
     number: dict[str | None, int] = {}
     alike = np.array([number.setdefault(k if k is not None else f"\0{i}", len(number)) for i, k in enumerate(keys)], np.int64)
     near = np.array([tokens[i + 1][0] - tokens[i][1] <= 2 for i in range(len(tokens) - 1)], bool)[:, None]
@@ -203,7 +217,7 @@ def field_spans(text: str, known: list[Span], potentials: Mapping[str, tuple[flo
 
 
 def learn_potentials(docs: DataFrame, text: str = "text") -> dict[str, tuple[float, ...]]:
-    """Log odds of each kind against "none" for the commonest token shapes, over all documents that have personal data."""
+    """Log odds of each kind against "none" for the commonest token shapes and all coarse ones, over all documents that have personal data."""
     def run(batches):
         for batch in slices(batches, "text"):
             seen = Counter()
@@ -214,12 +228,15 @@ def learn_potentials(docs: DataFrame, text: str = "text") -> dict[str, tuple[flo
                         while at < len(spans) - 1 and spans[at][1] <= a:
                             at += 1
                         if any(c in "0123456789@" for c in t[a:b]):
-                            seen[shape(t[a:b]), spans[at][2] if spans[at][0] < b and a < spans[at][1] else "none"] += 1
+                            kind = spans[at][2] if spans[at][0] < b and a < spans[at][1] else "none"
+                            seen[shape(t[a:b]), kind] += 1
+                            seen[coarse_shape(t[a:b]), kind] += 1
             yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in seen], pa.string()) for i in (0, 1)] + [pa.array(seen.values(), pa.int64())], names=["shape", "kind", "n"])
 
     counts = docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(run, "shape string, kind string, n bigint")
     kinds = counts.groupBy("shape").agg(F.sum("n").alias("n"), *(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in ("none", *KINDS)))
-    rows = kinds.orderBy(F.desc("n"), "shape").limit(SHAPES).collect()
+    coarse = F.col("shape").rlike("^~[1-7][*+.@9a-]+$")
+    rows = kinds.orderBy(coarse.desc(), F.desc("n"), "shape").limit(_COARSE + SHAPES).collect()
     return {r["shape"]: tuple(float(np.log((r[k] + 0.1) / (r["none"] + 1))) for k in KINDS) for r in rows}
 
 
@@ -250,7 +267,7 @@ def find(docs: DataFrame, text: str = "text", keep=None, redact: bool = False) -
     whole, a null text as an empty one.  With ``redact`` the spans are also
     replaced in the text itself, and a null text stays null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(learn_potentials(docs, text))  # SHAPES entries
+    shared = docs.sparkSession.sparkContext.broadcast(learn_potentials(docs, text))  # _COARSE + SHAPES entries
 
     def run(texts: pa.Array):
         base = [pattern_spans(t) for t in texts.to_pylist()]

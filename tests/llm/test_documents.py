@@ -199,6 +199,14 @@ def test_numbers_repeated_in_groups():
     assert [text[a:b].strip("()") for _, a, b in found] == [r.strip("()") if r[0] != "(" else r[1:] for r in repeats * 5]
 
 
+def test_rare_shapes_have_the_odds_of_their_coarse_shape(spark):
+    # Made-up addresses, numbers and orders; the last order has a shape of its own.
+    texts = [f"ask a.b@mail.example.com about a{i:07d}/{'b/' * (i % 3)}b" for i in range(90)]
+    potentials = pii.learn_potentials(spark.createDataFrame([(t,) for t in texts], "text string"))
+    text = "Call +44 20 7946 0958 about the order ab79460958/x"
+    assert pii.field_spans(text, pii.pattern_spans(text), potentials) == []
+
+
 def _groups(rows, percent, size):
     words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for _, t in rows]
     sets = [{tuple(w[k:k + size]) for k in range(len(w) - size + 1)} or ({tuple(w)} if w else set()) for w in words]
