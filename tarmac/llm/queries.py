@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import fertility, html_text, jaccard_join, packing, pii, sharding, token_counts, toxicity, vector_search, word_table
+from tarmac.llm import fertility, html_text, jaccard_join, packing, pii, repeats, sharding, token_counts, toxicity, url_filter, vector_codes, vector_search, word_table
 from tarmac.llm.chunks import tokenizer_file
 from tarmac.sources.tables import read_table
 
@@ -17,6 +17,9 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+#: Sites that are blocked or allowed as a whole: host, beginning of the path, verdict.
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of personal data in each document."""
@@ -78,3 +81,26 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces placed in sequences of at most 2,048 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file(WORD_VOCABULARY), 2048)
+
+
+def repeat_summary(docs: DataFrame) -> DataFrame:
+    """Number of repeating stretches of each document, the longest one, and digests of all and of the collapsed text."""
+    found = repeats.find(docs, keep=["doc_id"])
+    longest = F.array_max(F.transform("repeats", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("repeats", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("repeats").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """A four-byte code for each vector, with its error and a digest of the codebooks."""
+    codes, codebooks = vector_codes.encode(read_table(spark, root, "embeddings"))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed, by site rules and a vocabulary."""
+    return url_filter.judge(read_table(spark, root, "pages"), SITE_RULES, keep=["page_id"]).drop("terms")

@@ -70,5 +70,6 @@ def map_texts(df: DataFrame, fn: Callable[[pa.Array], Sequence], fields: Sequenc
 
 _ARROW = {
     "string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
-    "boolean": pa.bool_(), "array<bigint>": pa.list_(pa.int64()),
+    "boolean": pa.bool_(), "array<bigint>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string()),
+    "array<struct<start:bigint,length:bigint,period:bigint>>": pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "length", "period")])),
 }
