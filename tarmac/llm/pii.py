@@ -38,12 +38,8 @@ _EDGE = " .,;:!?\"'()[]{}<>"
 #: Strength of the pull between neighbours, and between tokens that share digits or a name.
 _NEAR, _ALIKE = 2.0, 4.0
 _SWEEPS = 8
-#: Log odds of each kind for a token of which not even the coarse shape was seen.
+#: Log odds of each kind for a token of which the shape was not seen.
 _UNSEEN = (-2.0,) * len(KINDS)
-#: Token shapes with potentials of their own; the others have those of their coarse shape.
-SHAPES = 5_000
-#: Coarse shapes at most: seven length classes, each with any of seven kinds of signs.
-_COARSE = 7 * 2**7
 
 
 def _luhn(digits: str) -> bool:
@@ -85,20 +81,14 @@ def _tokens(text: str) -> list[tuple[int, int]]:
 
 
 def shape(token: str) -> str:
-    """The token with each run of letters as ``a`` and each run of digits as ``9`` and its length class."""
-    return re.sub(r"[0-9]+", lambda m: "9" + "+" * (len(m[0]).bit_length() - 1), re.sub(r"[^\W\d_]+", "a", token))[:40]
-
-
-def coarse_shape(token: str) -> str:
-    """The token's length class and the kinds of signs in it; see ``_COARSE``."""
+    """The token's length class and the kinds of signs in it: seven classes with any of seven kinds."""
     signs = {"9" if c in "0123456789" else "a" if c.isalpha() else c if c in "@.-+" else "*" for c in token}
-    return f"~{min(len(token).bit_length(), 7)}{''.join(sorted(signs))}"
+    return f"{min(len(token).bit_length(), 7)}{''.join(sorted(signs))}"
 
 
 def _odds(token: str, potentials: Mapping[str, tuple[float, ...]]) -> np.ndarray:
     """Log odds of each kind for the token, never likelier of a kind than not."""
-    found = potentials.get(shape(token)) or potentials.get(coarse_shape(token), _UNSEEN)
-    return np.minimum(found, -1.0)
+    return np.minimum(potentials.get(shape(token), _UNSEEN), -1.0)
 
 
 def _keys(token: str, names: set[str]) -> str | None:
@@ -157,12 +147,14 @@ def field_spans(text: str, known: list[Span], potentials: Mapping[str, tuple[flo
     The labels are "none" and the kinds.  A token inside a known span has its
     kind.  Others start from how often tokens of their shape belong to each
     kind, but never likelier of a kind than not, so that a new span always
-    needs a linked token to speak for it.
+    needs a linked token to speak for it.  The name part of an address links
+    to its repeats unless it is a plain word or number, as in support@...: that
+    stands in texts for many other reasons.
     """
     if not known:
         return []
     names = {text[a:text.index("@", a)].lower() for kind, a, _ in known if kind == "email"}
-    names = {n for n in names if len(n) >= 5}
+    names = {n for n in names if not n.isalpha() and any(map(str.isalpha, n))}
     tokens = [(a, b) for a, b in _tokens(text) if any(c in "0123456789@" for c in text[a:b]) or text[a:b].lower() in names]
     unary = np.zeros((len(tokens), len(KINDS) + 1))
     fixed = np.zeros(len(tokens), bool)
@@ -217,7 +209,7 @@ def field_spans(text: str, known: list[Span], potentials: Mapping[str, tuple[flo
 
 
 def learn_potentials(docs: DataFrame, text: str = "text") -> dict[str, tuple[float, ...]]:
-    """Log odds of each kind against "none" for the commonest token shapes and all coarse ones, over all documents that have personal data."""
+    """Log odds of each kind against "none" for all token shapes, over all documents that have personal data."""
     def run(batches):
         for batch in slices(batches, "text"):
             seen = Counter()
@@ -230,14 +222,11 @@ def learn_potentials(docs: DataFrame, text: str = "text") -> dict[str, tuple[flo
                         if any(c in "0123456789@" for c in t[a:b]):
                             kind = spans[at][2] if spans[at][0] < b and a < spans[at][1] else "none"
                             seen[shape(t[a:b]), kind] += 1
-                            seen[coarse_shape(t[a:b]), kind] += 1
             yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in seen], pa.string()) for i in (0, 1)] + [pa.array(seen.values(), pa.int64())], names=["shape", "kind", "n"])
 
     counts = docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(run, "shape string, kind string, n bigint")
-    kinds = counts.groupBy("shape").agg(F.sum("n").alias("n"), *(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in ("none", *KINDS)))
-    coarse = F.col("shape").rlike("^~[1-7][*+.@9a-]+$")
-    rows = kinds.orderBy(coarse.desc(), F.desc("n"), "shape").limit(_COARSE + SHAPES).collect()
-    return {r["shape"]: tuple(float(np.log((r[k] + 0.1) / (r["none"] + 1))) for k in KINDS) for r in rows}
+    kinds = counts.groupBy("shape").agg(*(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in ("none", *KINDS)))
+    return {r["shape"]: tuple(float(np.log((r[k] + 0.1) / (r["none"] + 1))) for k in KINDS) for r in kinds.collect()}  # under 1,000 shapes
 
 
 def _order(span: Span) -> tuple[int, int, int]:
@@ -265,9 +254,10 @@ def find(docs: DataFrame, text: str = "text", keep=None, redact: bool = False) -
     matches and ``base_sha256`` digests them; ``spans`` has these and what the
     random field adds, as kind:start:end in code points.  Texts are read
     whole, a null text as an empty one.  With ``redact`` the spans are also
-    replaced in the text itself, and a null text stays null.
+    replaced in the text itself, and a null text stays null.  Repeated rows
+    are handled each for itself, and an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(learn_potentials(docs, text))  # _COARSE + SHAPES entries
+    shared = docs.sparkSession.sparkContext.broadcast(learn_potentials(docs, text))  # under 1,000 shapes
 
     def run(texts: pa.Array):
         base = [pattern_spans(t) for t in texts.to_pylist()]

@@ -37,8 +37,6 @@ _SHORTEST, _LONGEST = 4, 12
 
 #: Labelled documents that a lexicon is learnt from, at most (about).
 SAMPLE = 10_000
-#: Entries of a lexicon, at most.
-ENTRIES = 2_000
 
 
 def fold(text: str) -> str:
@@ -97,7 +95,8 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     About ``sample`` labelled documents are used, chosen by a hash of the id;
     their number is the only bound.  Null labels are left out, and a repeated
     label counts as toxic if one of its rows does.  Without documents of both
-    kinds the lexicon is empty and all scores are the same low value.
+    kinds, or if no word tells them apart, the lexicon is empty and all scores
+    are the same low value.
     """
     labels = labels.where(F.col("toxic").isNotNull() & F.col(doc_id).isNotNull()).groupBy(doc_id).agg(F.max("toxic").cast("int").alias("toxic"))
     total = labels.count()
@@ -114,17 +113,24 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     gain = F.col("toxic") * F.log(F.col("toxic") / (both * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0)
     counted = chosen.mapInArrow(_beginnings, "entry string, toxic bigint, clean bigint").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     marked = counted.where((F.col("toxic") >= 3) & (F.col("toxic") * clean > 5 * F.col("clean") * toxic)).withColumn("gain", gain)
-    rows = marked.where("gain > 11").orderBy(F.desc("gain"), F.desc(F.length("entry")), "entry").limit(20 * ENTRIES).collect()
+    rows = marked.where("gain > 11").orderBy(F.desc("gain"), F.desc(F.length("entry")), "entry").collect()  # word beginnings of the sample
     entries: dict[str, float] = {}
+    longer: set[str] = set()  # what an entry begins with
     for r in rows:
         e = r["entry"]
-        if len(entries) < ENTRIES and not any(e[:n] in entries for n in range(_SHORTEST, len(e))) and not any(x.startswith(e) for x in entries):
+        beginnings = {e[:n] for n in range(_SHORTEST, len(e))}
+        if e not in longer and beginnings.isdisjoint(entries):
             entries[e] = math.log((r["toxic"] + 0.5) / (toxic + 1) * (clean + 1) / (r["clean"] + 0.5))
-    return _calibrate(chosen, Lexicon(tuple(sorted(entries.items()))))
+            longer |= beginnings
+    return _calibrate(chosen, Lexicon(tuple(sorted(entries.items())))) if entries else Lexicon(())
 
 
 def _calibrate(chosen: DataFrame, lexicon: Lexicon) -> Lexicon:
-    """Find the exception phrases, and fit the score to the sample by logistic regression."""
+    """Find the exception phrases, and fit the score to the sample by logistic regression.
+
+    Matches always speak for a toxic text, and a text without any never
+    scores one half.
+    """
     def run(texts: pa.Array):
         found = [(len(t.split()), list(matches(fold(t), lexicon))) for t in texts.to_pylist()]
         return [n for n, _ in found], [repr([(e, w, after) for e, w, after in m]) for _, m in found]
@@ -142,16 +148,17 @@ def _calibrate(chosen: DataFrame, lexicon: Lexicon) -> Lexicon:
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
         gradient = design.T @ (weight * (y - p)) - 1e-4 * beta
         beta += np.linalg.solve((design * (weight * p * (1 - p))[:, None]).T @ design + 1e-4 * np.eye(2), gradient)
-    return Lexicon(lexicon.entries, exceptions, float(beta[0]), float(beta[1]))
+    return Lexicon(lexicon.entries, exceptions, max(float(beta[0]), 0.0), min(float(beta[1]), -0.1))
 
 
 def score(docs: DataFrame, lexicon: Lexicon, text: str = "text", keep=None) -> DataFrame:
     """Documents with ``score`` from 0 to 1 and ``predicted``, 1 for a score of 0.5 or more.
 
-    Every text is read whole.  Null and empty texts have no matches and get
-    the lowest score.
+    Every text is read whole.  Texts without a match, null and empty ones
+    among them, get the lowest score, which is under 0.5.  Repeated rows are
+    scored each for itself, and an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most ENTRIES entries, and phrases of the sample
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # words and phrases of the sample
 
     def run(texts: pa.Array):
         lex = shared.value

@@ -169,6 +169,46 @@ def test_toxicity_learns_disguised_words(spark, empty):
     assert nothing.entries == () and {r.predicted for r in toxicity.score(asked, nothing).collect()} == {0}
 
 
+def test_labels_without_a_common_word_call_nothing_toxic(spark):
+    # Invented words: no two documents share one, so neither kind has a mark.
+    frame = spark.createDataFrame([(i, f"qa{i:03d}x zu{i:03d}y", i % 2) for i in range(60)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    assert lexicon.entries == ()
+    assert {r.predicted for r in toxicity.score(frame, lexicon).collect()} == {0}
+
+
+def _plain_personal_data(text):
+    """The patterns as they are stated, without regard to cost."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(m):
+        return re.sub("[^0-9]", "", m)
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, good) in rules.items() for m in re.finditer(pattern, text) if good(m[0])]
+
+
+def test_patterns_equal_their_plain_form():
+    rng = np.random.default_rng(11)
+    parts = ["@", ".", "-", " ", "+", "a", "b.c", "7", "10", "255", "256", "4111 1111 1111 1111", "x@y.z", "+44 (20) 7946-0958", "1.2.3.4", "\n", "é"]
+    for _ in range(4000):
+        text = "".join(rng.choice(parts, rng.integers(0, 14)))
+        assert sorted(pii.pattern_spans(text)) == sorted(_plain_personal_data(text)), text
+
+
+def test_plain_words_in_addresses_stay(spark):
+    # Made-up addresses.
+    text = "Write to support@example.com or smith.jones@example.com. Our support team will help; support is free, says smith.jones."
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert pii.find(frame, redact=True).first().text == "Write to <email> or <email>. Our support team will help; support is free, says <email>."
+
+
 def test_personal_data_patterns_and_repeats(spark, empty):
     # Made-up addresses and numbers.
     text = "Call +1 (988) 555-2485 or mail bosbt.42@mail8.example.com. Host 10.0.0.1, not 10.0.0.999.\nCard 4111 1111 1111 1111. Later: 555-2485, ask bosbt.42"
@@ -199,8 +239,8 @@ def test_numbers_repeated_in_groups():
     assert [text[a:b].strip("()") for _, a, b in found] == [r.strip("()") if r[0] != "(" else r[1:] for r in repeats * 5]
 
 
-def test_rare_shapes_have_the_odds_of_their_coarse_shape(spark):
-    # Made-up addresses, numbers and orders; the last order has a shape of its own.
+def test_long_order_numbers_are_no_phone_numbers(spark):
+    # Made-up addresses, numbers and orders.
     texts = [f"ask a.b@mail.example.com about a{i:07d}/{'b/' * (i % 3)}b" for i in range(90)]
     potentials = pii.learn_potentials(spark.createDataFrame([(t,) for t in texts], "text string"))
     text = "Call +44 20 7946 0958 about the order ab79460958/x"
