@@ -9,6 +9,7 @@ a stage never computes an earlier one anew.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.llm import fertility, jaccard_join, packing, pii, toxicity
 from tarmac.llm.chunks import tokenizer_file
@@ -17,15 +18,27 @@ from tarmac.llm.tables import written
 from tarmac.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with numbered columns, and the number of each: so a stage's own columns never replace the user's."""
+    numbers = {c: f"c{i}__" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*numbers.values()), numbers
+
+
+def _named(docs: DataFrame, numbers: dict[str, str]) -> DataFrame:
+    return docs.select(*(F.col(n).alias(c) for c, n in numbers.items()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon scores under one half."""
     lexicon = toxicity.learn(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
-    return toxicity.score(docs, lexicon).where("predicted = 0").select(*docs.columns)
+    rows, numbers = _numbered(docs)
+    return _named(toxicity.score(rows, lexicon, numbers["text"]).where("predicted = 0"), numbers)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the rules on repetition and tokenizer fit."""
-    return fertility.apply_rules(docs, tokenizer_file(PIECE_MODEL)).where("kept").select(*docs.columns)
+    rows, numbers = _numbered(docs)
+    return _named(fertility.apply_rules(rows, tokenizer_file(PIECE_MODEL), numbers["lang"], numbers["text"]).where("kept"), numbers)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return pii.find(docs, redact=True).select(*docs.columns)
+    rows, numbers = _numbered(docs)
+    return _named(pii.find(rows, numbers["text"], redact=True), numbers)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
