@@ -430,16 +430,24 @@ def deal_quotes(deals: DataFrame, currency: str) -> DataFrame:
     return rows.where(F.col("trade_date").isNotNull() & (F.col("volume") > 0) & F.col("grade").isNotNull())
 
 
-def price_board_feeds(trades: DataFrame, deals: DataFrame, producers: DataFrame, deal_currency: str = "UZS") -> DataFrame:
-    """The weekly board over the exchange summaries and the deal list,
-    stacked in one layout with the feed named in ``source``; duplicates
-    across feeds are kept.  Each feed is aggregated to weeks before the
-    union, and geography is joined once to the stacked weekly rows."""
+def price_board_feeds(trades: DataFrame, deals: DataFrame, monitored: DataFrame, producers: DataFrame,
+                      deal_currency: str = "UZS", monitored_currency: str = "KZT") -> DataFrame:
+    """The weekly board over the exchange summaries, the deal list and the
+    monitored producer prices, stacked in one layout with the feed named in
+    ``source``; duplicates across feeds are kept.  The exchange feeds are
+    aggregated to weeks before the union; monitored prices are quoted once a
+    week, so each stands as it is.  Geography is joined once to the stacked
+    weekly rows."""
     summaries = weekly_vwap(trades).withColumn("source", F.lit("exchange summary")).withColumn("basis", F.lit("exchange"))
     quotes = weekly_vwap(deal_quotes(deals, deal_currency)).withColumn("source", F.lit("exchange deals")).withColumn(
         "basis", F.lit("exchange")
     )
-    weekly = summaries.unionByName(quotes)
+    plants = monitored.select(
+        week_friday("trade_date").alias("week_friday"), F.lower(squish("producer")).alias("producer"), "transport", "grade", "price",
+        F.lit(monitored_currency).alias("currency"), F.lit("monitoring").alias("source"), "basis",
+    )
+    layout = plants.columns
+    weekly = summaries.select(*layout).unionByName(quotes.select(*layout)).unionByName(plants)
     geo = producer_geography(producers).select("producer", "company", "cluster", "region", "country")
     return weekly.join(geo, "producer", "left").select(
         "week_friday", "source", "country", "cluster", "region", "company",

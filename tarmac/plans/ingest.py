@@ -1,73 +1,56 @@
 """Ingest queries: fetched payloads into typed rows.
 
-Each takes a DataFrame of payloads already fetched (one page or document
-per row) and returns the parsed rows; the rejects of each parser are a
-second query beside it.
+Each reads the payloads of one feed and returns what its parser accepts.
+``tarmac.plans.feeds`` keeps the same rows in tables, with the rejects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.sources import Tables
 from tarmac.sources import payloads as P
 
-DEAL_COLUMNS = [
-    "fetched_at", "deal_no", "deal_ts", "amount_text", "amount", "contract_no", "product", "qty", "unit",
-    "contract_type", "status",
-]
-LOT_COLUMNS = [
-    "feed", "trade_date", "lot_name", "producer", "delivery_term", "price_min", "price_max", "price_avg",
-    "volume", "deal_count",
-]
-RATE_COLUMNS = ["rate_date", "char_code", "nominal", "rub_per_unit"]
-ITEM_COLUMNS = [
-    "report_id", "series", "as_of", "country", "kind", "query_tier", "tier", "position", "title", "url",
-    "snippet", "pub_date_text",
-]
+KEEP = ("payload_id", "fetched_at")
 
 
-def deal_pages(pages: DataFrame) -> DataFrame:
-    """Deals read from fetched HTML pages of the deal table."""
-    return P.parse_deal_pages(pages)[0].select(*DEAL_COLUMNS)
+def _payloads(spark: SparkSession, root: str, *feeds: str) -> DataFrame:
+    return Tables(spark, root).feed_payloads.where(F.col("feed").isin(*feeds))
 
 
-def deal_page_rejects(pages: DataFrame) -> DataFrame:
-    return P.parse_deal_pages(pages)[1]
+def ingest_deal_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Deals from fetched HTML pages of the deal table."""
+    return P.parse_deal_pages(_payloads(spark, root, "deal_page"), "body", keep=KEEP)[0]
 
 
-TABLE_TRADE_COLUMNS = [
-    "trade_date", "producer", "transport", "grade", "price_min", "price_max", "price_avg", "volume", "deal_count",
-]
+def ingest_trade_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Bitumen trade rows from the exchange's results pages."""
+    return P.parse_trade_tables(_payloads(spark, root, "trade_page"), "body", keep=KEEP)[0]
 
 
-def trade_tables(pages: DataFrame) -> DataFrame:
-    """Bitumen trade rows read from the exchange's daily results pages."""
-    return P.parse_trade_tables(pages)[0].select(*TABLE_TRADE_COLUMNS)
+def ingest_trade_json(spark: SparkSession, root: str) -> DataFrame:
+    """Bitumen lots from the exchange's JSON results."""
+    return P.parse_trade_json(_payloads(spark, root, "lot_json"), "body", keep=KEEP)[0]
 
 
-def trade_json(payloads: DataFrame) -> DataFrame:
-    """Bitumen lots read from the exchange's JSON results."""
-    return P.parse_trade_json(payloads)[0].select(*LOT_COLUMNS)
+def ingest_fx_xml(spark: SparkSession, root: str) -> DataFrame:
+    """Roubles per unit for each date with all required currencies, from official rate documents."""
+    return P.parse_fx_xml(_payloads(spark, root, "rate_xml"), "body", keep=KEEP)[0]
 
 
-def trade_json_rejects(payloads: DataFrame) -> DataFrame:
-    return P.parse_trade_json(payloads)[1]
-
-
-def fx_xml(payloads: DataFrame) -> DataFrame:
-    """Rouble rates per unit from accepted central-bank rate documents."""
-    return P.parse_fx_xml(payloads)[0].select(*RATE_COLUMNS)
-
-
-def fx_xml_rejects(payloads: DataFrame) -> DataFrame:
-    return P.parse_fx_xml(payloads)[1]
-
-
-def search_results(payloads: DataFrame) -> DataFrame:
+def ingest_search_results(spark: SparkSession, root: str) -> DataFrame:
     """News and offer items from search-service responses."""
-    return P.parse_search_results(payloads).select(*ITEM_COLUMNS)
+    answers = _payloads(spark, root, "search_news", "search_offer").withColumns({"kind": F.replace("feed", F.lit("search_"), F.lit("")), "as_of": F.col("request_date")})
+    return P.parse_search_results(answers, "body", keep=("payload_id", "series", "as_of", "country", "kind", "query_tier"))
+
 
+def ingest_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, lowest and highest temperature of each city and week, from the weather archive's pages.
 
-def weather(pages: DataFrame) -> DataFrame:
-    """Mean, minimum and maximum temperature per city from forecast pages."""
-    return P.parse_weather_pages(pages)[0]
+    Of repeated fetches of the same page, the latest readable one counts.
+    """
+    week = ["country", "city", "date_from", "date_to"]
+    found, _ = P.parse_weather_pages(_payloads(spark, root, "weather_page"), "body", keep=(*week, *KEEP))
+    reading = F.struct("t_mean", "t_min", "t_max")
+    return found.groupBy(*week).agg(F.max_by(reading, F.struct(*reversed(KEEP))).alias("r")).select(*week, "r.*")

@@ -262,7 +262,17 @@ def roster_shipments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_board_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly board over the exchange summaries and the current deal
-    list, in one layout with each feed named."""
+    """The weekly board over the exchange summaries, the current deal list
+    and the monitored prices, in one layout with each feed named."""
     t = Tables(spark, root)
-    return T.price_board_feeds(_trades(t), _deals(t), t.producers)
+    return T.price_board_feeds(_trades(t), _deals(t), price_workbooks(spark, root), t.producers)
+
+
+def price_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Monitored producer prices of all workbooks, written with their rejects and read back."""
+    return publish.publish_workbook_prices(Tables(spark, root).workbooks, new_subdir(spark, "workbook-prices"))[0]
+
+
+def trade_append(spark: SparkSession, root: str) -> DataFrame:
+    """The trade table that all loads of exchange trades give, each adding only what the table lacks."""
+    return publish.append_trade_loads(Tables(spark, root).exchange_trades, new_subdir(spark, "trade-loads"))[0]

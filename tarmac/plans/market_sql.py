@@ -629,7 +629,21 @@ FROM trade_flows
 WHERE volume_kt IS NULL OR NOT (month_key % 100 BETWEEN 1 AND 12)
 """
 
-PRICE_BOARD_FEEDS = "WITH " + _DEALS + ", trades AS (" + TRADE_INGEST + r"""),
+TRADE_APPEND = r"""
+SELECT trade_id, CAST(loaded_at AS DATE) AS load_day, feed, trade_date,
+       trim(regexp_replace(producer, '\s+', ' ', 'g')) AS producer,
+       lower(trim(regexp_replace(transport, '\s+', ' ', 'g'))) AS transport,
+       upper(trim(regexp_replace(grade, '\s+', ' ', 'g'))) AS grade,
+       price_min, price_max, price_avg, volume, deal_count, currency
+FROM exchange_trades
+WHERE trade_date IS NOT NULL AND trim(regexp_replace(grade, '\s+', ' ', 'g')) NOT IN ('', '-')
+QUALIFY row_number() OVER (
+  PARTITION BY trade_date, lower(trim(regexp_replace(producer, '\s+', ' ', 'g'))), upper(trim(regexp_replace(grade, '\s+', ' ', 'g')))
+  ORDER BY CAST(loaded_at AS DATE), trade_id) = 1
+"""
+
+# The board of the two exchange feeds; workbooks can't be read here.
+EXCHANGE_BOARDS = "WITH " + _DEALS + ", trades AS (" + TRADE_INGEST + r"""),
 deal_quotes AS (
   SELECT *, CASE WHEN lower(trim(unit)) IN ('t', 'tonne') THEN qty WHEN lower(trim(unit)) = 'kg' THEN qty / 1000 END AS tonnes,
          nullif(regexp_extract(product, '(BN[DKS] [0-9]+/[0-9]+|PMB [0-9]+)', 1), '') AS g

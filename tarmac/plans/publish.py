@@ -9,6 +9,8 @@ calls to persist them, with the write rules each table needs:
   by report, so a rerun replaces the weeks or reports it covers, also those
   that no longer have rows, and no others;
 * the current flow table is partitioned by year;
+* each load of exchange trades adds its new trades to a table that only grows,
+  partitioned by month, and replaces its own rejects;
 * the deal table is versioned: each run writes a new version next to the
   one it read, never over it, and keeps the fetch rows it applied, so
   applying the same fetches again adds and changes nothing;
@@ -31,7 +33,8 @@ from tarmac.operators import fx as X
 from tarmac.operators import news as N
 from tarmac.operators import trades as TR
 from tarmac.sources import Tables
-from tarmac.sources.sinks import latest_version, read_partitions, read_version, replace_partitions, write_version
+from tarmac.sources import workbooks as B
+from tarmac.sources.sinks import latest_version, read_appended, read_partitions, read_version, replace_partitions, write_partitions, write_version
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -157,3 +160,78 @@ def upsert_deal_table(spark: SparkSession, fetches: DataFrame, table: str,
         )
     counts = counts.withColumn("fetch_rows", F.lit(new.count()).cast("long")).withColumn("version", F.lit(version))
     return written, counts
+
+
+APPENDED = T.StructType([
+    T.StructField("trade_id", T.LongType()), T.StructField("load_day", T.DateType()), T.StructField("feed", T.StringType()), T.StructField("trade_date", T.DateType()),
+    *(T.StructField(c, T.StringType()) for c in ("producer", "transport", "grade")),
+    *(T.StructField(c, T.DoubleType()) for c in ("price_min", "price_max", "price_avg", "volume", "deal_count")), T.StructField("currency", T.StringType()),
+])
+_MONTH = T.StructField("month", T.DateType())
+LOADS = T.StructType([T.StructField("load_day", T.DateType()), T.StructField("appended", T.LongType()), T.StructField("rejected", T.LongType())])
+
+
+def append_trade_loads(raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Append loads of exchange trades to the trade table under ``out``; returns the table and a row for each load applied.
+
+    A load is what was loaded on one day (UTC).  Loads count in order of
+    their days, so a trade that two of them hold stays as the first one had
+    it.  Of the table only the months that the new trades name are read, and
+    nothing in it is written again.  A run is complete once its list of loads
+    is; what a broken-off run left behind doesn't count.
+    """
+    spark = raw.sparkSession
+    last = latest_version(spark, f"{out}/loads")
+    run = 0 if last is None else last + 1
+    load_day = F.to_date("loaded_at").alias("load_day")
+    valid, rejects = TR.split_valid_trades(raw)
+    write_partitions(rejects.select("*", load_day), f"{out}/trade_rejects", "load_day")
+
+    firsts = TR.first_per_key(valid.select("*", load_day), ("load_day", "trade_id"), APPENDED.names).withColumn("month", F.trunc("trade_date", "month"))
+    table = T.StructType([*APPENDED.fields, T.StructField("month", T.DateType())])
+    if last is not None:
+        months = [r["month"] for r in firsts.select("month").distinct().collect()]
+        held = read_appended(spark, f"{out}/trades", table, last).where(F.col("month").isin(months)).select(*(F.col(c).alias(f"_{c}") for c in ("month", "trade_date", "producer", "grade")))
+        same = [F.col(c) == F.col(f"_{c}") for c in ("month", "trade_date", "grade")]
+        firsts = firsts.join(held, [*same, F.lower("producer").eqNullSafe(F.lower("_producer"))], "left_anti")
+    write_version(firsts, f"{out}/trades", run, ["month"])
+
+    added = spark.read.schema(table).parquet(f"{out}/trades/v={run}")
+    counts = [
+        frame.select(day, F.lit(appended).alias("appended"), F.lit(rejected).alias("rejected"))
+        for frame, day, appended, rejected in ((raw, load_day, 0, 0), (rejects, load_day, 0, 1), (added, F.col("load_day"), 1, 0))
+    ]
+    loads = counts[0].unionByName(counts[1]).unionByName(counts[2]).groupBy("load_day").agg(F.sum("appended").cast("bigint").alias("appended"), F.sum("rejected").cast("bigint").alias("rejected"))
+    write_version(loads, f"{out}/loads", run)
+    return read_appended(spark, f"{out}/trades", APPENDED, run), read_version(spark, f"{out}/loads", run)
+
+
+PRICE_SHEET = {
+    "trade_date": "Date", "producer": "Producer", "basis": "Basis", "transport": "Transport", "grade": "Grade", "price": "Price per tonne",
+}
+TARIFFS = T.StructType([T.StructField("plant", T.StringType()), T.StructField("destinations", T.StringType()), T.StructField("rate_rub", T.DoubleType())])
+
+
+def publish_workbook_prices(workbooks: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the monitored prices of all workbooks, the rejects, and the rail tariffs of their summary sheets.
+
+    A price needs a date and a price that are numbers in the workbook; other
+    rows that hold anything are rejects.  So is a workbook that can't be read or
+    lacks the price sheet, as one row without ``row_no``.
+    """
+    cells = _overwrite(B.cells_of(workbooks, "workbook_id"), f"{out}/cells")
+    workbook = F.col("file").cast("bigint").alias("workbook_id")
+    rows = B.sheet_rows(cells, "Producer prices", PRICE_SHEET)
+    day = F.date_add(F.lit(B.SERIAL_EPOCH).cast("date"), F.floor("trade_date.number").cast("int"))
+    texts = [F.col(c)["text"].alias(c) for c in ("basis", "transport", "grade")]
+    typed = _overwrite(rows.select(workbook, F.col("row").alias("row_no"), day.alias("trade_date"), F.trim("producer.text").alias("producer"), *texts, F.col("price.number").alias("price")), f"{out}/price_rows")
+    good = F.col("trade_date").isNotNull() & F.col("price").isNotNull()
+
+    sheets = cells.groupBy("file").agg(F.max("error").alias("error"), F.count_if(F.col("sheet") == "Producer prices").alias("found"))
+    unread = sheets.where("found = 0").select(workbook, F.lit(None).cast("int").alias("row_no"), F.coalesce("error", F.lit("no sheet with producer prices")).alias("reject_reason"))
+    rejects = typed.where(~good).select("workbook_id", "row_no", F.lit("no date or price").alias("reject_reason")).unionByName(unread)
+    tariffs = B.sheet_table(B.headed_block(cells, "Summary", "Rail tariffs"), "Summary", TARIFFS, headers={"destinations": "To", "rate_rub": "Roubles per tonne"})
+    return (
+        _overwrite(typed.where(good), f"{out}/monitored_prices"), _overwrite(rejects, f"{out}/price_rejects"),
+        _overwrite(tariffs.select(workbook, "row", "plant", "destinations", "rate_rub"), f"{out}/workbook_tariffs"),
+    )

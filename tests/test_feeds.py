@@ -9,7 +9,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from tarmac.plans import feeds
+from tarmac.plans import feeds, ingest
 
 DAY = dt.date(2024, 5, 6)
 CELLS = "".join(f"<td>{c}</td>" for c in ["06/05/2024 10:00:00", "17", "1,000.5", "3", "BND", "2", "t", "spot", "ok"])
@@ -106,8 +106,19 @@ def test_fetched_payloads(spark, folder):
 
 
 def test_weather_pages_with_a_table_of_figures_give_temperatures(spark, root):
-    rows = feeds.ingest_weather(spark, root).collect()
+    rows = ingest.ingest_weather(spark, root).collect()
     assert len(rows) > 50 and all(r.t_min <= r.t_mean <= r.t_max for r in rows)
     pages = spark.read.parquet(f"{root}/feed_payloads.parquet").where("feed = 'weather_page'").collect()
     figures = {(r.country, r.city, r.date_from) for r in pages if r.body and any(len(row) >= 4 and all(re.match(r"[+-]?\d", c) for c in row[1:4]) for row in _cells(r.body))}
     assert {(r.country, r.city, r.date_from) for r in rows} == figures
+
+
+def test_each_feed_has_the_rows_of_its_table(spark, root):
+    out = tempfile.mkdtemp(prefix="feeds-")
+    feeds.refresh_feeds(spark.read.parquet(f"{root}/feed_payloads.parquet"), out)
+    for feed, query in (("deal_page", ingest.ingest_deal_pages), ("trade_page", ingest.ingest_trade_tables), ("lot_json", ingest.ingest_trade_json)):
+        assert query(spark, root).count() == feeds.feed_table(spark, out, feed).count() > 10
+    rates = {(r.rate_date, r.char_code, r.rub_per_unit) for r in feeds.feed_table(spark, out, "rate_xml").collect()}
+    assert {(r.rate_date, r.char_code, r.rub_per_unit) for r in ingest.ingest_fx_xml(spark, root).collect()} <= rates
+    items = ingest.ingest_search_results(spark, root).collect()
+    assert {r.kind for r in items} == {"news", "offer"} and all(r.title for r in items)

@@ -102,3 +102,16 @@ def test_reports_of_one_date_are_replaced_apart_and_emptied(spark):
     assert run("kz", ["a", "b"]) == {("kz", "a"), ("kz", "b")}
     assert run("uz", ["c"]) == {("kz", "a"), ("kz", "b"), ("uz", "c")}
     assert run("kz", []) == {("uz", "c")}
+
+
+def test_trade_loads_in_one_run_or_many(spark, root):
+    raw = spark.read.parquet(f"{root}/exchange_trades.parquet")
+    whole, _ = publish.append_trade_loads(raw, tempfile.mkdtemp(prefix="loads-"))
+    out = tempfile.mkdtemp(prefix="loads-")
+    first = raw.where("loaded_at < '2023-06-01'")
+    for part in (first, raw.where("loaded_at >= '2023-06-01'"), first, raw):
+        table, loads = publish.append_trade_loads(part, out)
+    rows = sorted(map(tuple, whole.collect()), key=repr)
+    assert sorted(map(tuple, table.collect()), key=repr) == rows
+    assert {r.appended for r in loads.collect()} == {0}  # all of it was there before
+    assert sum(r.rejected for r in loads.collect()) == spark.read.parquet(f"{out}/trade_rejects").count() > 0
