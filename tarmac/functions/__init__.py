@@ -10,11 +10,12 @@ from tarmac.functions.calendar import (
     week_monday,
 )
 from tarmac.functions.numbers import decimal_comma, grouped_amount, unsigned_decimal
-from tarmac.functions.stats import chi2_df1_pvalue, normal_cdf, two_sided_p
+from tarmac.functions.stats import chi2_df1_pvalue, chi2_pvalue, normal_cdf, two_sided_p
 from tarmac.functions.text import first_param, host_of, mentions_any, squish, squish_lower, strip_all_space
 
 __all__ = [
     "chi2_df1_pvalue",
+    "chi2_pvalue",
     "decimal_comma",
     "first_param",
     "grouped_amount",

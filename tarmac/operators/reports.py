@@ -220,12 +220,45 @@ def _strip(c):
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def split_sections(reports: DataFrame, tag_pattern: str = TAG_PATTERN) -> DataFrame:
-    """Split report texts (report_id, text) into labelled sections on tag
-    lines such as ``[SUMMARY]``.  Text before the first tag is dropped, a
-    body is stripped of surrounding white space, and a repeated label keeps
-    its last body.  Lines are numbered per report, so each report's lines
-    meet in one task however the reports are spread."""
+# Words in the headings of a report's blocks, in the order they are tried, and
+# the sections they stand for: market overview, Russian refineries, countries.
+SECTION_WORDS = {
+    "обзор": "ОБЗОР_РЫНКА", "россия": "РФ_НПЗ", "нпз": "РФ_НПЗ", "казахстан": "КАЗАХСТАН", "узбекистан": "УЗБЕКИСТАН",
+    "кыргызстан": "КЫРГЫЗСТАН", "таджикистан": "ТАДЖИКИСТАН",
+}
+
+
+def split_sections(reports: DataFrame, tag_pattern: str = TAG_PATTERN, words: dict[str, str] = SECTION_WORDS) -> DataFrame:
+    """Split report texts (report_id, text) into labelled sections: on tag
+    lines where a text has any, else on blocks under headings."""
+    has_tags = F.exists(F.split("text", "\n"), lambda line: _strip(line).rlike(tag_pattern))
+    return tagged_sections(reports.where(has_tags), tag_pattern).unionByName(headed_sections(reports.where(~has_tags), words))
+
+
+def headed_sections(reports: DataFrame, words: dict[str, str] = SECTION_WORDS) -> DataFrame:
+    """Sections of report texts made of blocks with a line ``---`` between them.
+
+    A block begins with its heading, which may be underlined; the first of
+    ``words`` in it gives the label.  What stands above a line of equals signs
+    is the title.  Blocks without a known heading or a body are dropped, and a
+    repeated label keeps its last body."""
+    text = F.regexp_replace("text", r"(?s)^.*?={5,}[^\S\n]*\n", "")
+    blocks = reports.select("report_id", F.posexplode(F.split(text, r"\n[^\S\n]*\n---[^\S\n]*\n[^\S\n]*\n")).alias("block_no", "block"))
+    block = _strip(F.col("block"))
+    heading = F.lower(F.substring_index(block, "\n", 1))
+    label = F.coalesce(*(F.when(heading.contains(word), section) for word, section in words.items()))
+    body = _strip(F.regexp_replace(F.regexp_replace(block, r"^[^\n]*(\n|$)", ""), r"^[^\S\n]*-+[^\S\n]*(\n|$)", ""))
+    found = blocks.select("report_id", "block_no", label.alias("section"), body.alias("body")).where("section is not null and body != ''")
+    return found.groupBy("report_id", "section").agg(F.max_by("body", "block_no").alias("body"))
+
+
+def tagged_sections(reports: DataFrame, tag_pattern: str = TAG_PATTERN) -> DataFrame:
+    """Sections of report texts on tag lines such as ``[SUMMARY]``.
+
+    Text before the first tag is dropped, a body is stripped of surrounding
+    white space, and a repeated label keeps its last body.  Lines are numbered
+    per report, so each report's lines meet in one task however the reports
+    are spread."""
     lines = reports.select("report_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     tag = F.regexp_extract(_strip(F.col("line")), tag_pattern, 1)
     tagged = lines.withColumn("_tag", F.when(tag != "", tag))

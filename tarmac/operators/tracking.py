@@ -301,3 +301,56 @@ def reconstruct_sessions(events: DataFrame, coverage: DataFrame) -> DataFrame:
         F.when(affected, F.when(loss < 1, F.col("recorded") / (1 - loss))).otherwise(F.col("recorded").cast("double")).alias("estimated"),
         affected.alias("affected"),
     )
+
+
+# How long a change may take, in days; one day is a sudden one.
+ONSET_DAYS = (1, 7, 14, 21, 28)
+# F statistic of the best fitting change from which it counts.  A steady series
+# reaches about 12 in one of a hundred cases when every day may be the onset.
+MIN_F = 12.0
+
+
+def daily_tracking(events: DataFrame, leads: DataFrame) -> DataFrame:
+    """``day, metric, value``: sessions, their unattributed share, tracked leads and leads in the CRM."""
+    sessions = events.groupBy(F.to_date("ts").alias("day"), "session_id").agg(
+        F.max(F.col("source") == NOT_SET).alias("_ns"), F.count_distinct(F.when(F.col("event_name") == "generate_lead", F.col("event_id"))).alias("_leads"))
+    per_day = sessions.groupBy("day").agg(F.count("*").alias("sessions"), (F.count_if("_ns") / F.count("*")).alias("unattributed_share"), F.sum("_leads").alias("tracked_leads"))
+    crm = leads.groupBy(F.to_date("created_at").alias("day")).agg(F.count("*").alias("crm_leads"))
+    names = ["sessions", "unattributed_share", "tracked_leads", "crm_leads"]
+    both = per_day.join(crm, "day", "full")
+    values = F.explode(F.array(*(F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names)))
+    return both.select("day", values.alias("v")).select("day", "v.*")
+
+
+def anomaly_onset(daily: DataFrame, cutover, weeks: int = 8) -> DataFrame:
+    """When each metric went off course around ``cutover``, and how fast.
+
+    The days of ``weeks`` before and after it are fitted with every change
+    from one level to another: from each day on, at once or evenly over a
+    number of days.  The best fit gives the onset; it is gradual only if that
+    explains clearly more than any sudden change.  Weekdays are evened out
+    first.  A metric without a convincing change has a null onset.
+    """
+    day0, span = F.date_sub(F.lit(cutover).cast("date"), 7 * weeks), 14 * weeks
+    near = daily.where(F.col("day").between(day0, F.date_add(day0, span - 1)) & F.col("value").isNotNull())
+    weekday = F.avg("value").over(Window.partitionBy("metric", F.weekday("day")))  # a few days each
+    level = F.avg("value").over(Window.partitionBy("metric"))
+    points = near.select("metric", F.date_diff("day", day0).alias("t"), (F.col("value") - weekday + level).alias("y"))
+    # Every day that leaves a week on both sides, with every length: some hundred shapes for each metric.
+    shapes = F.explode(F.flatten(F.transform(F.sequence(F.lit(7), F.lit(span - 7)), lambda s: F.transform(
+        F.array(*map(F.lit, ONSET_DAYS)), lambda n: F.struct(s.alias("start"), n.alias("days"))))))
+    shaped = points.select("*", shapes.alias("shape"))
+    x = F.least(F.greatest((F.col("t") - F.col("shape.start") + 1) / F.col("shape.days"), F.lit(0.0)), F.lit(1.0))
+    fits = shaped.withColumn("x", x).groupBy("metric", "shape").agg(
+        F.regr_r2("y", "x").alias("r2"), F.regr_intercept("y", "x").alias("before"), F.regr_slope("y", "x").alias("step"), F.count("*").alias("n"))
+    fit = F.struct("r2", -F.col("shape.start"), "shape", "before", "step", "n")
+    best = fits.where("r2 is not null").groupBy("metric").agg(F.max(F.when(F.col("shape.days") == 1, fit)).alias("sudden"), F.max(F.when(F.col("shape.days") > 1, fit)).alias("gradual"))
+    chosen = F.when(1 - F.col("gradual.r2") < 0.9 * (1 - F.col("sudden.r2")), F.col("gradual")).otherwise(F.col("sudden"))
+    found = daily.select("metric").distinct().join(best.select("metric", chosen.alias("f")), "metric", "left")
+    real = F.col("f.r2") * (F.col("f.n") - 2) >= MIN_F * (1 - F.col("f.r2"))
+    after = F.col("f.before") + F.col("f.step")
+    return found.select(
+        "metric", F.when(real, F.date_add(day0, F.col("f.shape.start"))).alias("onset"),
+        F.when(real, F.when(F.col("f.shape.days") == 1, "sudden").otherwise("gradual")).alias("pace"), F.when(real, F.col("f.shape.days")).alias("days"),
+        F.when(real, F.col("f.before")).alias("level_before"), F.when(real, after).alias("level_after"), F.when(real, F.try_divide(F.col("f.step"), F.col("f.before"))).alias("change"),
+    )

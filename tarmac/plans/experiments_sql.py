@@ -69,6 +69,30 @@ SELECT experiment_id, segment, n_a, n_b, conv_a, conv_b, rate_a, rate_b, abs_lif
 FROM z
 """
 
+MQL_LIFT = LIFT_TEST[:LIFT_TEST.index("seg AS (")] + r"""
+firsts AS (
+  SELECT experiment_id, user_id, source, web_events.device, geography FROM web_events JOIN fa USING (experiment_id, user_id)
+  WHERE web_events.variant IS NOT NULL AND ts = assigned_at
+),
+own AS (
+  SELECT experiment_id, user_id, min(source) AS source, min(device) AS device, min(geography) AS geography FROM firsts GROUP BY 1, 2
+),
+closed AS (
+  SELECT fa.experiment_id, fa.user_id, fa.variant, own.source, own.device AS own_device, own.geography,
+         EXISTS (SELECT 1 FROM leads l JOIN lead_visitors v USING (lead_id) WHERE v.user_id = fa.user_id
+                 AND l.mql_at >= fa.assigned_at AND l.mql_at <= fa.assigned_at + INTERVAL 30 DAY) AS converted,
+         EXISTS (SELECT 1 FROM web_events w WHERE w.user_id = fa.user_id AND w.ts < fa.assigned_at) AS seen
+  FROM fa JOIN own USING (experiment_id, user_id)
+  WHERE NOT saw_both AND assigned_at + INTERVAL 30 DAY <= (SELECT max(ts) FROM web_events)
+),
+seg AS (
+  SELECT experiment_id, unnest(['all', 'source:' || source, 'device:' || own_device, 'geography:' || geography,
+                                CASE WHEN seen THEN 'visitor:returning' ELSE 'visitor:new' END]) AS segment, variant, converted
+  FROM closed
+),
+s AS (SELECT experiment_id, segment, """ + _STATS + r""" FROM seg WHERE segment IS NOT NULL GROUP BY 1, 2),
+""" + LIFT_TEST[LIFT_TEST.index("r AS ("):]
+
 SRM_CHECK = "WITH " + _ASSIGNED + r""",
 s AS (SELECT experiment_id, count(*) FILTER (WHERE variant = 'A') AS n_a, count(*) FILTER (WHERE variant = 'B') AS n_b,
              count(*) FILTER (WHERE saw_both) AS both_n, count(*) AS all_n FROM fa GROUP BY 1),

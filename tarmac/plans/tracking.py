@@ -31,6 +31,11 @@ def pre_post_compare(spark: SparkSession, root: str) -> DataFrame:
     return K.pre_post_compare(Tables(spark, root).web_events, TRACKING_CUTOVER)
 
 
+def anomaly_onset(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return K.anomaly_onset(K.daily_tracking(t.web_events, t.leads), TRACKING_CUTOVER)
+
+
 def event_integrity(spark: SparkSession, root: str) -> DataFrame:
     return K.event_integrity(Tables(spark, root).web_events)
 

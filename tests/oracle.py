@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = [
     "producers", "rail_tariffs", "fx_rates", "exchange_trades", "exchange_deals", "trade_flows",
     "rail_shipments", "leads", "signed_contracts", "ad_stats", "web_events", "text_docs",
+    "page_timings", "lead_visitors",
 ]
 
 

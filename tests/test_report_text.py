@@ -36,6 +36,17 @@ def test_split_sections_keeps_last_body_and_drops_preamble(spark):
     assert sorted(map(tuple, missing.collect())) == [(1, "RAIL"), (2, "RAIL"), (2, "SUMMARY")]
 
 
+def test_both_layouts_give_the_same_sections(spark):
+    # Made-up report: market overview (twice), refineries, an unknown heading and an empty block.
+    parts = [("Обзор рынка", "ОБЗОР_РЫНКА", "old text"), ("Россия, НПЗ", "РФ_НПЗ", "line one\n\n--- not a break\nline two"), ("Обзор", "ОБЗОР_РЫНКА", "new text"), ("Казахстан", "КАЗАХСТАН", " ")]
+    headed = "Weekly\nDate\n==========\n\n" + "\n\n---\n\n".join([f"{heading}\n-------\n{body}" for heading, _, body in parts] + ["Misc\nnothing", "Таджикистан\nno underline"])
+    tagged = "Weekly\n" + "\n".join(f"[{label}]\n{body}" for _, label, body in parts[:3]) + "\n[ТАДЖИКИСТАН]\nno underline"
+    reports = spark.createDataFrame([(1, tagged), (2, headed), (3, None), (4, "")], "report_id long, text string")
+    got = {i: {(r.section, r.body) for r in P.split_sections(reports).collect() if r.report_id == i} for i in (1, 2, 3, 4)}
+    assert got[1] == got[2] == {("ОБЗОР_РЫНКА", "new text"), ("РФ_НПЗ", "line one\n\n--- not a break\nline two"), ("ТАДЖИКИСТАН", "no underline")}
+    assert not got[3] and not got[4]
+
+
 def test_event_log_reads_iso_and_dotted_dates_and_quarters(spark):
     body = "\n".join([
         "2025-03-31 | KZ | Quota raised | again",

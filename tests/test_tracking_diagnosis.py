@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
-from tarmac.operators.tracking import diagnose_drop, reconstruct_sessions
+from tarmac.operators.tracking import anomaly_onset, diagnose_drop, reconstruct_sessions
 
 W1 = dt.date(2025, 3, 3)  # a Monday
 
@@ -57,3 +58,21 @@ def test_reconstruction_weights_pages_within_a_section(spark):
     (got,) = reconstruct_sessions(_events(spark, rows), coverage).collect()
     # One view of the untagged page, and half of the two views of a page that no crawl has seen.
     assert got["loss"] == pytest.approx(2 / 8) and got["estimated"] == pytest.approx(8 / 0.75)
+
+
+def test_planted_changes_are_dated_and_told_apart(spark):
+    """A made-up year of daily figures: weekends at half, some noise, and one change each."""
+    rng, cutover = random.Random(2), dt.date(2025, 7, 1)
+    shares = {"sudden": lambda d: 0.65 if d >= 3 else 1, "gradual": lambda d: 1 - 0.4 * min(max((d + 6) / 21, 0), 1), "steady": lambda d: 1, "early": lambda d: 1 if d < -100 else 0.5}
+    rows = []
+    for name, share in shares.items():
+        for i in range(365):
+            day = dt.date(2025, 1, 1) + dt.timedelta(days=i)
+            weekend = 0.5 if day.weekday() > 4 else 1.0
+            rows.append((day, name, 1000 * weekend * share((day - cutover).days) * rng.uniform(0.95, 1.05)))
+    rows.append((cutover, "unmeasured", None))
+    got = {r.metric: r for r in anomaly_onset(spark.createDataFrame(rows, "day date, metric string, value double"), cutover).collect()}
+    assert (got["sudden"].onset, got["sudden"].pace) == (dt.date(2025, 7, 4), "sudden")
+    assert got["sudden"].change == pytest.approx(-0.35, abs=0.03)
+    assert got["gradual"].pace == "gradual" and abs((got["gradual"].onset - dt.date(2025, 6, 25)).days) <= 4 and got["gradual"].days in (14, 21, 28)
+    assert got["steady"].onset is got["early"].onset is got["unmeasured"].onset is None
