@@ -10,9 +10,9 @@ calls to persist them, with the write rules each table needs:
   that no longer have rows, and no others;
 * the current flow table is partitioned by year;
 * each load of exchange trades adds its new trades to a table that only grows,
-  partitioned by month, and replaces its own rejects;
-* the deal table is versioned: each run writes a new version next to the
-  one it read, never over it, and keeps the fetch rows it applied, so
+  partitioned by month;
+* the deal table is versioned: each run writes the buckets it touches next to
+  those it read, never over them, and keeps the fetch rows it applied, so
   applying the same fetches again adds and changes nothing;
 * the news selection also keeps each report's URL list, which the next
   run reads to drop what the previous report already carried.
@@ -34,7 +34,8 @@ from tarmac.operators import news as N
 from tarmac.operators import trades as TR
 from tarmac.sources import Tables
 from tarmac.sources import workbooks as B
-from tarmac.sources.sinks import latest_version, read_appended, read_partitions, read_version, replace_partitions, write_partitions, write_version
+from tarmac.sources.buckets import BUCKETS, bucket_of, buckets_in, read_buckets, write_buckets
+from tarmac.sources.sinks import latest_version, read_appended, read_partitions, read_version, replace_partitions, write_version
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -121,45 +122,47 @@ FETCHED = "fetched"
 
 
 def upsert_deal_table(spark: SparkSession, fetches: DataFrame, table: str,
-                      status_days: int = D.STATUS_DAYS) -> tuple[DataFrame, DataFrame]:
+                      status_days: int = D.STATUS_DAYS, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
     """Merge deal fetches into the versioned deal table at ``table``.
 
     Every fetch row ever applied is kept beside the table.  Rows that were
     applied before are dropped, whenever they were fetched; the deals that
     the others name are merged anew from all of their fetches.  So pages of
     one fetch may come one after the other, and a late fetch gives the same
-    table as if it had come in time.  Returns the new version and one row of
-    counts: deals added, deals whose status changed, and fetch rows applied.
+    table as if it had come in time.  Both lie in buckets by deal number, and a
+    run reads and writes only the buckets of the deals it is given.  Returns
+    the new version and one row of counts: deals added, deals whose status
+    changed, and fetch rows applied.
     """
     current_no = latest_version(spark, table)
     version = 0 if current_no is None else current_no + 1
-    seen = None
+    history = T.StructType([*fetches.schema.fields, T.StructField("v", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+    given, seen = fetches.distinct(), None
     if current_no is not None:
         # Rows of a run that broke off before its version was complete don't count as applied.
-        kept = spark.read.schema(T.StructType([*fetches.schema.fields, T.StructField("v", T.IntegerType())])).parquet(f"{table}/{FETCHED}")
-        seen = kept.where(F.col("v") <= current_no).select(*fetches.columns)
+        kept = spark.read.schema(history).parquet(f"{table}/{FETCHED}").where(F.col("v") <= current_no)
+        seen = kept.where(F.col("bucket").isin(buckets_in(fetches, "deal_no", buckets))).select(*fetches.columns)
+        given = fetches.subtract(seen)
     path = f"{table}/{FETCHED}/v={version}"
-    (fetches.distinct() if seen is None else fetches.subtract(seen)).write.mode("overwrite").parquet(path)
-    new = spark.read.schema(fetches.schema).parquet(path)
-    current = None if current_no is None else read_version(spark, table, current_no)
-    if current is None:
+    given.withColumn("bucket", bucket_of("deal_no", buckets)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    new = spark.read.schema(T.StructType([f for f in history if f.name != "v"])).parquet(path).drop("bucket")
+    touched = buckets_in(new, "deal_no", buckets)
+    if current_no is None:
         merged = D.merge_deals(new, None, status_days)
+        before = merged.limit(0)
     else:
-        touched = new.select("deal_no").distinct()
-        merged = D.merge_deals(new.unionByName(seen.join(touched, "deal_no", "left_semi")), None, status_days)
-        merged = merged.unionByName(current.join(touched, "deal_no", "left_anti"))
-    written = read_version(spark, table, write_version(merged, table, version))
-    before = current.select("deal_no", F.col("status").alias("_old")) if current is not None else None
-    if before is None:
-        counts = written.agg(F.count(F.lit(1)).alias("added"), F.lit(0).cast("long").alias("updated"))
-    else:
-        j = written.join(before, "deal_no", "left")
-        counts = j.agg(
-            F.count_if(F.col("_old").isNull()).alias("added"),
-            F.count_if(F.col("_old").isNotNull() & ~F.col("status").eqNullSafe(F.col("_old"))).alias("updated"),
-        )
-    counts = counts.withColumn("fetch_rows", F.lit(new.count()).cast("long")).withColumn("version", F.lit(version))
-    return written, counts
+        named = new.select("deal_no").distinct()
+        merged = D.merge_deals(new.unionByName(seen.join(named, "deal_no", "left_semi")), None, status_days)
+        before = read_buckets(spark, table, merged.schema, current_no, touched)
+        merged = merged.unionByName(before.join(named, "deal_no", "left_anti"))
+    write_buckets(merged, table, "deal_no", touched, version, current_no, buckets)
+
+    changed = read_buckets(spark, table, merged.schema, version, touched).join(before.select("deal_no", F.col("status").alias("_old"), F.lit(True).alias("_held")), "deal_no", "left")
+    counts = changed.agg(
+        F.count_if(F.col("_held").isNull()).alias("added"),
+        F.count_if(F.col("_held") & ~F.col("status").eqNullSafe(F.col("_old"))).alias("updated"),
+    ).withColumn("fetch_rows", F.lit(new.count()).cast("long")).withColumn("version", F.lit(version))
+    return read_buckets(spark, table, merged.schema, version), counts
 
 
 APPENDED = T.StructType([
@@ -185,7 +188,10 @@ def append_trade_loads(raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     run = 0 if last is None else last + 1
     load_day = F.to_date("loaded_at").alias("load_day")
     valid, rejects = TR.split_valid_trades(raw)
-    write_partitions(rejects.select("*", load_day), f"{out}/trade_rejects", "load_day")
+    rejects = rejects.select("*", load_day)
+    if last is not None:  # a load that is applied again has the same rejects
+        rejects = rejects.join(read_appended(spark, f"{out}/loads", LOADS, last).select("load_day").distinct(), "load_day", "left_anti").select(*rejects.columns)
+    write_version(rejects, f"{out}/trade_rejects", run)
 
     firsts = TR.first_per_key(valid.select("*", load_day), ("load_day", "trade_id"), APPENDED.names).withColumn("month", F.trunc("trade_date", "month"))
     table = T.StructType([*APPENDED.fields, T.StructField("month", T.DateType())])
@@ -194,12 +200,12 @@ def append_trade_loads(raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
         held = read_appended(spark, f"{out}/trades", table, last).where(F.col("month").isin(months)).select(*(F.col(c).alias(f"_{c}") for c in ("month", "trade_date", "producer", "grade")))
         same = [F.col(c) == F.col(f"_{c}") for c in ("month", "trade_date", "grade")]
         firsts = firsts.join(held, [*same, F.lower("producer").eqNullSafe(F.lower("_producer"))], "left_anti")
-    write_version(firsts, f"{out}/trades", run, ["month"])
+    write_version(firsts.repartition("month"), f"{out}/trades", run, ["month"])
 
     added = spark.read.schema(table).parquet(f"{out}/trades/v={run}")
     counts = [
         frame.select(day, F.lit(appended).alias("appended"), F.lit(rejected).alias("rejected"))
-        for frame, day, appended, rejected in ((raw, load_day, 0, 0), (rejects, load_day, 0, 1), (added, F.col("load_day"), 1, 0))
+        for frame, day, appended, rejected in ((raw, load_day, 0, 0), (rejects, F.col("load_day"), 0, 1), (added, F.col("load_day"), 1, 0))
     ]
     loads = counts[0].unionByName(counts[1]).unionByName(counts[2]).groupBy("load_day").agg(F.sum("appended").cast("bigint").alias("appended"), F.sum("rejected").cast("bigint").alias("rejected"))
     write_version(loads, f"{out}/loads", run)

@@ -114,4 +114,5 @@ def test_trade_loads_in_one_run_or_many(spark, root):
     rows = sorted(map(tuple, whole.collect()), key=repr)
     assert sorted(map(tuple, table.collect()), key=repr) == rows
     assert {r.appended for r in loads.collect()} == {0}  # all of it was there before
-    assert sum(r.rejected for r in loads.collect()) == spark.read.parquet(f"{out}/trade_rejects").count() > 0
+    assert {r.rejected for r in loads.collect()} == {0}
+    assert spark.read.parquet(f"{out}/trade_rejects").count() == raw.where("trade_date is null or trim(coalesce(grade, '')) in ('', '-')").count() > 0

@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tarmac.operators.deals import merge_deals
+from tarmac.sources.buckets import read_buckets
+from tarmac.sources.sinks import latest_version, read_version
 from tarmac.streaming import deals, events, trades
 
 D = dt.date
@@ -47,6 +49,20 @@ def test_trade_dedup_first_arrival_late_rows_and_restart(spark, tmp_path):
     assert sorted(r.trade_id for r in again.collect()) == [10, 13, 22]
 
 
+def test_a_load_may_have_any_number_of_files(spark, tmp_path):
+    rows = [_trade(i, D(2024, 3, 4 + i % 5), f"P{i % 3}", "BND", 100.0 + i, 5.0, T(2024, 3, 9, i % 24)) for i in range(60)]
+    got = []
+    for files in (1, 7):
+        feed, out = str(tmp_path / f"feed{files}"), str(tmp_path / f"out{files}")
+        spark.createDataFrame(rows[::-1], trades.RAW_TRADE_SCHEMA).repartition(files).write.parquet(f"{feed}/load=0")
+        got.append(sorted(map(tuple, trades.run_trade_dedup(spark, feed, out, out + "-cp").collect())))
+    assert got[0] == got[1] and len(got[0]) == 15
+    # A batch that is replayed after it was completed adds nothing.
+    trades.add_batch(spark.createDataFrame(rows, trades.RAW_TRADE_SCHEMA), 0, out)
+    trades.add_batch(spark.createDataFrame(rows, trades.RAW_TRADE_SCHEMA), 1, out)
+    assert spark.read.parquet(out).count() == 15
+
+
 def test_weekly_vwap_updates_a_window_as_trades_arrive(spark, tmp_path):
     feed, dedup, out = (str(tmp_path / n) for n in ("feed", "dedup", "vwap"))
     schema = trades.RAW_TRADE_SCHEMA
@@ -94,7 +110,7 @@ def test_deal_stream_equals_batch_merge_and_replay_is_harmless(spark, tmp_path):
     ]
     for i, rows in enumerate(batches):
         _land(spark, rows, schema, f"{feed}/slice={i}")
-    got = deals.run_deal_stream(spark, feed, table, table + "-cp")
+        got = deals.run_deal_stream(spark, feed, table, table + "-cp")
     byno = {r.deal_no: r for r in got.collect()}
     assert sorted(byno) == [1, 2, 4]
     assert byno[1].status == "concluded" and byno[1].changes == 1
@@ -106,9 +122,14 @@ def test_deal_stream_equals_batch_merge_and_replay_is_harmless(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     # Replaying the last batch rewrites its version from the same inputs.
     before = sorted(map(tuple, got.collect()))
-    current = deals.read_version(spark, table, 1)
-    deals.write_version(deals.merge_batch(spark.createDataFrame(batches[2], schema), current), table, 2)
-    assert sorted(map(tuple, deals.read_version(spark, table).collect())) == before
+    last = latest_version(spark, table)
+    deals.apply_batch(spark.createDataFrame(batches[2], schema), last, table, got.schema)
+    assert sorted(map(tuple, read_buckets(spark, table, got.schema).collect())) == before
+    # A batch with one deal writes one bucket, and the version before it stays readable.
+    deals.apply_batch(spark.createDataFrame([_fetch(9, T(2024, 5, 21), T(2024, 5, 20), "registered")], schema), last + 1, table, got.schema)
+    assert read_buckets(spark, table, got.schema).count() == len(before) + 1
+    assert sorted(map(tuple, read_buckets(spark, table, got.schema, last).collect())) == before
+    assert [r["run"] for r in read_version(spark, table).collect()].count(last + 1) == 1
 
 
 def _event(eid, second, received_delay=1.0, session="s1", name="form_submit", form="f1"):
