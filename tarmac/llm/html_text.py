@@ -4,7 +4,8 @@ Running text has many characters for each tag, and few of them in links.
 Every node of a page gets its density, and every node the sum of its
 children's densities.  The subtree with the largest sum and its path to the body
 set a threshold.  The article is what lies in the strongest subtrees of all
-branches at least that dense, in page order.
+branches at least that dense, with the headlines and paragraphs beside them, in
+page order.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _NOISE_WORDS = set(
 )
 # Elements by which a page itself marks its article.
 _MARKED = ("article", "main")
+# Blocks of running text.
+_TEXT = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 # An element of these kinds ends when one of the same group begins.
 _SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 
@@ -94,7 +97,8 @@ def _open_wrappers(root: Node) -> None:
     """Elements that wrap the article are not noise, whatever they are called; their children are judged instead.
 
     Such an element holds a marked article, or most of the page's text outside
-    links.  Where an article is marked elsewhere, long comments or a long
+    links unless it is itself a menu, a footer or an aside.  Where an article is
+    marked elsewhere, long comments or a long
     footer are no wrappers, also if each comment is marked as an article.
     """
     nodes, hidden = [root], {root: False}
@@ -116,7 +120,8 @@ def _open_wrappers(root: Node) -> None:
             text[up] += text[node]
             holds[up] |= holds[node] or node in marked and not (free and node.named)
     for node in nodes:
-        if node.noise and (holds[node] or 2 * text[node] > text[root] and free_above[node] == len(free)):
+        mostly = 2 * text[node] > text[root] and free_above[node] == len(free) and node.tag not in ("nav", "footer", "aside")
+        if node.noise and (holds[node] or mostly):
             node.noise = False
 
 
@@ -200,6 +205,9 @@ def article(root: Node) -> set[Node]:
         found.add(best)
         if best is not node:
             branches += [x for x in node.items if isinstance(x, Node) and not x.noise]
+    if not any(n.tag in _MARKED for n in _ancestors(found)):
+        # Headlines and short paragraphs are less dense than the text that they stand beside.
+        found |= {x for n in found if n.parent for x in n.parent.items if isinstance(x, Node) and x.tag in _TEXT and not x.noise and 2 * x.link_chars <= x.chars}
     seen = set()
     for node in list(found):  # an element that the page itself marks as the article is taken whole
         while node and node not in seen:
@@ -210,6 +218,21 @@ def article(root: Node) -> set[Node]:
     return found
 
 
+def _ancestors(nodes: set[Node]) -> set[Node]:
+    """The nodes and all that hold them."""
+    seen: set[Node] = set()
+    for node in nodes:
+        while node and node not in seen:
+            seen.add(node)
+            node = node.parent
+    return seen
+
+
+def _is_menu(node: Node) -> bool:
+    """True for a block of at least three links and hardly anything else."""
+    return node.tag in _BLOCK and node.tag not in _TEXT and node.link_tags >= 3 and 5 * node.link_chars > 4 * node.chars
+
+
 def blocks(root: Node, taken: set[Node]) -> list[str]:
     """The texts of the blocks under the taken nodes in page order, without noise, white space evened out."""
     found: list[list[str]] = [[]]
@@ -223,7 +246,7 @@ def blocks(root: Node, taken: set[Node]) -> list[str]:
                 found[-1].append(x)
         elif x.tag == "br":
             found[-1].append(" ")
-        elif not x.noise:
+        elif not x.noise and not _is_menu(x):
             inside = inside or x in taken
             if x.tag in _BLOCK:
                 found.append([])

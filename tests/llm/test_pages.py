@@ -33,6 +33,15 @@ def test_wrappers_of_the_text_are_no_noise(wrapper, inner):
     assert html_text.main_text(page) == f"{STORY}\n{STORY}"
 
 
+def test_headlines_and_short_paragraphs_without_a_marked_article():
+    """Made-up pages: the same text in an article and in a plain div."""
+    menu = "<ul>" + "".join(f"<li><a href=/{i}>Another page {i}</a>" for i in range(9)) + "</ul>"
+    inner = f"<h1>Short title</h1><p>Brief.</p><p>{STORY}</p><h2>More</h2><p>{STORY}</p>{menu}"
+    texts = {html_text.main_text(f"<nav>{menu}</nav><{tag}>{inner}</{tag}><footer>(c) {STORY}</footer>") for tag in ("article", "main", "div")}
+    assert texts == {f"Short title\nBrief.\n{STORY}\nMore\n{STORY}"}
+    assert html_text.main_text(f"<div><p>Short.</p></div><footer>(c) {STORY}</footer>") == "Short."
+
+
 def test_long_comments_beside_an_article_are_noise():
     comments = f"<div id=comments><article class=comment-body><p>{STORY}</p><p>{STORY}</p></article></div>"
     assert html_text.main_text(f"<article><p>Short.</p></article>{comments}<footer>{STORY}</footer>") == "Short."
