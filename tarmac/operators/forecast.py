@@ -69,15 +69,18 @@ def scenario_forecast(attributed: DataFrame, forecast_year: int | None = None, p
     default the latest year with leads) from the year before, beside the
     actual counts of the forecast year where there are any."""
     monthly = monthly_segments(attributed)
+    products = monthly.groupBy("year", "product").agg(*[F.sum(c).alias(c) for c in ("leads", "signed", "value")])
+    years = {r["year"]: r for r in products.groupBy("year").agg(  # a row for each year
+        F.min_by("product", F.struct(-F.col("leads"), "product")).alias("largest"), F.sum("signed").alias("signed"), F.sum("value").alias("value")
+    ).collect() if r["year"] is not None}
     if forecast_year is None:
-        forecast_year = monthly.agg(F.max("year")).first()[0]
-    base_year = forecast_year - 1
-    base = monthly.where(F.col("year") == base_year)
+        forecast_year = max(years, default=None)
+    base_year = None if forecast_year is None else forecast_year - 1
+    base = monthly.where(F.col("year") == F.lit(base_year))
+    totals = years.get(base_year)
     if promoted is None:
-        top = base.groupBy("product").agg(F.sum("leads").alias("n")).orderBy(F.desc("n"), "product").first()
-        promoted = top["product"] if top else None
-    totals = base.agg(F.sum("signed").alias("s"), F.sum("value").alias("v")).first()
-    mean_deal = (totals["v"] / totals["s"]) if totals and totals["s"] else None
+        promoted = totals["largest"] if totals else None
+    mean_deal = totals["value"] / totals["signed"] if totals and totals["signed"] else None
 
     rates = base.groupBy(*SEGMENT).agg(
         F.try_divide(F.sum("mqls"), F.sum("leads")).alias("r_mql"),

@@ -158,18 +158,17 @@ def event_integrity(events: DataFrame, required=REQUIRED_PARAMS) -> DataFrame:
     ])).alias("r")).select(
         F.lit("missing_param").alias("check"), F.col("r.subject").alias("subject"), F.col("r.count").alias("count")
     )
-    w = Window.partitionBy("session_id")
-    first_pv = F.min(F.when(name == "page_view", F.col("ts"))).over(w)
-    per_session = events.select("session_id", "event_name", "ts", first_pv.alias("_fpv")).groupBy("session_id").agg(
-        F.max(name == "session_start").alias("_start"),
-        F.max(name == "page_view").alias("_pv"),
-        F.count_if(F.col("ts") < F.col("_fpv")).alias("_before"),
+    # Sessions are grouped, not windowed: a long one is combined before the shuffle, and its join can be split.
+    per_session = events.groupBy("session_id").agg(
+        F.max(name == "session_start").alias("_start"), F.min("ts").alias("_first"),
+        F.min(F.when(name == "page_view", F.col("ts"))).alias("_fpv"),
     )
+    late = per_session.where(F.col("_first") < F.col("_fpv")).select("session_id", "_fpv")
+    before = events.select("session_id", "ts").join(late, "session_id").where(F.col("ts") < F.col("_fpv"))
     totals = per_session.agg(
         F.count_if(~F.col("_start")).alias("session_no_start"),
-        F.count_if(~F.col("_pv")).alias("session_no_page_view"),
-        F.coalesce(F.sum("_before"), F.lit(0)).alias("before_first_page_view"),
-    )
+        F.count_if(F.col("_fpv").isNull()).alias("session_no_page_view"),
+    ).join(before.agg(F.count(F.lit(1)).alias("before_first_page_view")))
     session_rows = totals.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("count"))
         for c in ("session_no_start", "session_no_page_view", "before_first_page_view")

@@ -143,8 +143,8 @@ def regional_shipments(spark: SparkSession, root: str) -> DataFrame:
     return R.regional_shipments(t.rail_shipments, t.producers)
 
 
-def _delivered(t: Tables) -> DataFrame:
-    prices = R.plant_prices_usd(_board(t), t.producers, X.daily_rates(t.fx_rates))
+def _delivered(t: Tables, board: DataFrame | None = None) -> DataFrame:
+    prices = R.plant_prices_usd(board or _board(t), t.producers, X.daily_rates(t.fx_rates))
     return R.delivered_cost(prices, R.route_tariffs(t.rail_tariffs))
 
 
@@ -235,9 +235,9 @@ def report_fact_table(spark: SparkSession, root: str) -> DataFrame:
     from tarmac.operators import reports as P
 
     t = Tables(spark, root)
-    board = _board(t)
+    board = publish.written(_board(t), new_subdir(spark, "report-board"))  # every section reads it
     return P.report_fact_table(
-        T.period_changes(board), X.daily_rates(t.fx_rates), R.monthly_country_volume(t.rail_shipments), _delivered(t)
+        T.period_changes(board), X.daily_rates(t.fx_rates), R.monthly_country_volume(t.rail_shipments), _delivered(t, board)
     )
 
 

@@ -49,7 +49,8 @@ def _read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _overwrite(df: DataFrame, path: str) -> DataFrame:
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written over the table at ``path`` and read back."""
     df.write.mode("overwrite").parquet(path)
     return _read_back(df.sparkSession, df, path)
 
@@ -57,7 +58,7 @@ def _overwrite(df: DataFrame, path: str) -> DataFrame:
 def publish_trades(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the conformed trade table and its rejects under ``out``."""
     trades, rejects = TR.ingest_trades(Tables(spark, root).exchange_trades)
-    return _overwrite(trades, f"{out}/trades"), _overwrite(rejects, f"{out}/trade_rejects")
+    return written(trades, f"{out}/trades"), written(rejects, f"{out}/trade_rejects")
 
 
 def publish_price_board(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -82,20 +83,20 @@ def publish_flows(spark: SparkSession, root: str, out: str) -> tuple[DataFrame,
     ends = Tables(spark, root).trade_flows.agg(F.min(year).alias("a"), F.max(year).alias("b")).where("a is not null")
     replace_partitions(by_year, path, ["year"], ends.select(F.explode(F.sequence("a", "b")).alias("year")))
     table = read_partitions(spark, path, by_year.schema).select(*flows.columns)
-    return table, _overwrite(rejects, f"{out}/flow_rejects")
+    return table, written(rejects, f"{out}/flow_rejects")
 
 
 def publish_fx(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the daily rate table and the rows whose rate text did not read."""
     fx = Tables(spark, root).fx_rates
     _, rejects = X.parse_rates(fx)
-    return _overwrite(X.daily_rates(fx), f"{out}/daily_rates"), _overwrite(rejects, f"{out}/fx_rejects")
+    return written(X.daily_rates(fx), f"{out}/daily_rates"), written(rejects, f"{out}/fx_rejects")
 
 
 def publish_attribution(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the attributed lead table."""
     t = Tables(spark, root)
-    return _overwrite(U.priority_attribution(t.leads, t.signed_contracts), f"{out}/attributed_leads")
+    return written(U.priority_attribution(t.leads, t.signed_contracts), f"{out}/attributed_leads")
 
 
 def publish_news_selection(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -225,12 +226,12 @@ def publish_workbook_prices(workbooks: DataFrame, out: str) -> tuple[DataFrame,
     rows that hold anything are rejects.  So is a workbook that can't be read or
     lacks the price sheet, as one row without ``row_no``.
     """
-    cells = _overwrite(B.cells_of(workbooks, "workbook_id"), f"{out}/cells")
+    cells = written(B.cells_of(workbooks, "workbook_id"), f"{out}/cells")
     workbook = F.col("file").cast("bigint").alias("workbook_id")
     rows = B.sheet_rows(cells, "Producer prices", PRICE_SHEET)
     day = F.date_add(F.lit(B.SERIAL_EPOCH).cast("date"), F.floor("trade_date.number").cast("int"))
     texts = [F.col(c)["text"].alias(c) for c in ("basis", "transport", "grade")]
-    typed = _overwrite(rows.select(workbook, F.col("row").alias("row_no"), day.alias("trade_date"), F.trim("producer.text").alias("producer"), *texts, F.col("price.number").alias("price")), f"{out}/price_rows")
+    typed = written(rows.select(workbook, F.col("row").alias("row_no"), day.alias("trade_date"), F.trim("producer.text").alias("producer"), *texts, F.col("price.number").alias("price")), f"{out}/price_rows")
     good = F.col("trade_date").isNotNull() & F.col("price").isNotNull()
 
     sheets = cells.groupBy("file").agg(F.max("error").alias("error"), F.count_if(F.col("sheet") == "Producer prices").alias("found"))
@@ -238,6 +239,6 @@ def publish_workbook_prices(workbooks: DataFrame, out: str) -> tuple[DataFrame,
     rejects = typed.where(~good).select("workbook_id", "row_no", F.lit("no date or price").alias("reject_reason")).unionByName(unread)
     tariffs = B.sheet_table(B.headed_block(cells, "Summary", "Rail tariffs"), "Summary", TARIFFS, headers={"destinations": "To", "rate_rub": "Roubles per tonne"})
     return (
-        _overwrite(typed.where(good), f"{out}/monitored_prices"), _overwrite(rejects, f"{out}/price_rejects"),
-        _overwrite(tariffs.select(workbook, "row", "plant", "destinations", "rate_rub"), f"{out}/workbook_tariffs"),
+        written(typed.where(good), f"{out}/monitored_prices"), written(rejects, f"{out}/price_rejects"),
+        written(tariffs.select(workbook, "row", "plant", "destinations", "rate_rub"), f"{out}/workbook_tariffs"),
     )
