@@ -6,7 +6,8 @@ Euclidean distance, and the triangle inequality holds.  Vectors are keyed by
 their nearest pivot and cut into rings by their distance to it.  From a
 query's distance to a pivot follows how near anything in a ring can be, so a
 query opens its rings in that order and stops where no ring can hold a better
-result.
+result.  Queries of one pivot are searched together, since they open much the
+same rings, and a ring's vectors are sent only to blocks of queries that open it.
 
 The rings are opened in two steps: the nearest ones that hold enough vectors
 give a score to beat, and then all rings that may still beat it.
@@ -98,7 +99,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_
     )
     rows = written(rows, "vectors")
     norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    size, most, n_queries = rows.agg(F.max(F.size("vector")), F.max(norm), F.count_if("is_query")).first()
+    size, most = rows.agg(F.max(F.size("vector")), F.max(norm)).first()
     width, most = size or 0, most or 0.0
     sample = rows.orderBy(F.xxhash64("vec_id", "row")).limit(16 * PIVOTS).select("vector").toArrow()  # a bounded sample, only to choose pivots
     pivots = _spread(_extended(_matrix(sample.column("vector"), width), most), PIVOTS) if sample.num_rows else np.zeros((1, width + 1))
@@ -115,11 +116,14 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_
     counted = ringed.groupBy("cell").agg(F.min("distance").alias("low"), F.max("distance").alias("high"), F.count("*").alias("n")).withColumn("parts", F.ceil(F.col("n") / _BLOCK).cast("int"))
     cells = counted.orderBy("cell").toArrow()  # PIVOTS * RINGS rows at most
     cell, low, high, n, parts = (cells.column(c).to_numpy() for c in ("cell", "low", "high", "n", "parts"))
-    query_parts = max(1, -(-n_queries // _BLOCK))
     blocks = ringed.join(F.broadcast(counted.select("cell", "parts")), "cell").select(
         "row", "vec_id", "vector", "cell", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).alias("queries"),
     )
+    # Queries are numbered by pivot, in any order within it, and cut into blocks.
+    asked = keyed.where("is_query").groupBy("pivot").agg(F.count("*").alias("n"))  # PIVOTS rows at most
+    asked = asked.withColumn("before", F.sum("n").over(Window.orderBy("pivot")) - F.col("n"))
+    number = F.col("before") + F.pmod(F.xxhash64("row"), F.col("n"))
+    queries = keyed.where("is_query").join(F.broadcast(asked), "pivot").select("row", "vector", F.floor(number / _BLOCK).cast("int").alias("queries"))
 
     def open_rings(first: bool):
         """Send each query to its nearest rings with over ``k`` vectors, or to all others that may beat its ``bar``."""
@@ -142,23 +146,24 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_
                 q, c = np.nonzero(sent)
                 q, c = np.repeat(q, parts[c]), np.repeat(c, parts[c])
                 part = np.arange(len(q)) - np.searchsorted(q * len(cell) + c, q * len(cell) + c)
-                yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(q)), batch.column("vector").take(pa.array(q)), pa.array(cell[c], pa.int32()), pa.array(part, pa.int32())], names=["row", "vector", "cell", "part"])
+                taken = batch.select(["row", "vector", "queries"]).take(pa.array(q))
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell[c], pa.int32()), pa.array(part, pa.int32())], names=["row", "vector", "queries", "cell", "part"])
 
         return run
 
     def compare(queries: DataFrame, first: bool) -> DataFrame:
-        sent = queries.mapInArrow(open_rings(first), "row bigint, vector array<double>, cell int, part int").withColumn("queries", F.pmod(F.xxhash64("row"), F.lit(query_parts)).cast("int"))
+        sent = queries.mapInArrow(open_rings(first), "row bigint, vector array<double>, queries int, cell int, part int")
         keys = ["cell", "part", "queries"]
-        return sent.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(_best(k, width), "row bigint, vec_id bigint, other bigint, score bigint")
+        opened = blocks.join(sent.select("cell", "part", F.col("queries").alias("queries")).distinct(), ["cell", "part"])
+        return sent.groupBy(*keys).cogroup(opened.groupBy(*keys)).applyInArrow(_best(k, width), "row bigint, vec_id bigint, other bigint, score bigint")
 
     def top(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id", "other")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    queries = rows.where("is_query").select("row", "vector")
     near = written(top(compare(queries, True)), "nearest")
     bars = near.where(F.col("rank") == k).select("row", F.col("score").cast("double").alias("bar"))
-    rest = compare(queries.join(bars, "row", "left").select("row", "vector", "bar"), False)
+    rest = compare(queries.join(bars, "row", "left"), False)
     best = top(near.drop("rank").unionByName(rest))
     names = rows.where("is_query").select("row", F.col("vec_id").alias("query_id"))
     return best.join(names, "row").select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -304,3 +304,31 @@ def test_vector_search_equals_brute_force(spark):
     few = frame.where("vec_id < 3")
     assert vector_search.search(few, F.col("vec_id") == 0).count() == 2
     assert vector_search.search(frame.where("false"), F.col("vec_id") == 0).count() == 0
+
+
+def test_vector_search_compares_queries_with_few_rings(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(12, 8))
+    vectors = (centres / np.linalg.norm(centres, axis=1)[:, None])[np.arange(1200) % 12] + rng.normal(scale=0.01, size=(1200, 8))
+    frame = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    compared, best = spark.sparkContext.accumulator(0), vector_search._best
+
+    def counting(k, width):
+        run = best(k, width)
+
+        def counted(queries, others):
+            compared.add(queries.num_rows * others.num_rows)
+            return run(queries, others)
+
+        return counted
+
+    monkeypatch.setattr(vector_search, "_best", counting)
+    monkeypatch.setattr(vector_search, "_BLOCK", 16)  # many blocks of queries and vectors
+    whole = np.floor(256 * vectors).astype(int)
+    expected = []
+    for q in range(0, 1200, 10):
+        scores = whole @ whole[q]
+        top = [i for i in np.lexsort((np.arange(1200), -scores)) if i != q][:5]
+        expected += [(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(top)]
+    assert _rows(vector_search.search(frame, F.col("vec_id") % 10 == 0)) == sorted(expected, key=repr)
+    assert 0 < compared.value < 120 * 1200 / 2
