@@ -7,6 +7,8 @@ table, nothing is pushed to an ad platform.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -258,3 +260,28 @@ def asset_review(stats: DataFrame, days: int | None = None, min_impressions: int
         description.alias("description"), F.length(description).alias("description_chars"),
         (F.length(description) > DESCRIPTION_CHARS).alias("description_over_limit"),
     )
+
+
+def change_plan(actions: DataFrame, conflicts: DataFrame, bids: DataFrame, pacing: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every change that the advertising checks propose, in one list to review.
+
+    Takes the results of ``keyword_actions``, ``keyword_conflicts``,
+    ``bid_adjustments``, ``budget_pacing`` and ``score_alerts``.  Of the scores only
+    each keyword's latest week counts, and none for a keyword that is to be paused.
+    """
+    def proposals(rows, kind, target, value):
+        kept = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in ("campaign", "ad_group")]
+        return rows.select("account_id", kind.alias("kind"), *kept, F.col(target).alias("target"), F.col(value).cast("double").alias("value"))
+
+    keyword = ["account_id", "campaign", "ad_group", "keyword"]
+    latest = scores.groupBy(*keyword).agg(F.max(F.struct("week", "score", "low", "falling")).alias("s")).select(*keyword, "s.*")
+    paused = actions.where(F.col("action") == "pause").withColumnRenamed("text", "keyword").select(*keyword)
+    weak = latest.where(F.col("low") | F.col("falling")).join(paused, keyword, "left_anti")
+    parts = [
+        proposals(actions, F.col("action"), "text", "cost"),
+        proposals(conflicts, F.lit("conflict"), "keyword", "ad_groups"),
+        proposals(bids.where(F.col("modifier") != 1), F.concat(F.lit("bid_"), "dim"), "value", "modifier"),
+        proposals(pacing.where("over"), F.lit("over_budget"), "campaign", "pace"),
+        proposals(weak, F.lit("quality_score"), "keyword", "score"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

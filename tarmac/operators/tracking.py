@@ -353,3 +353,33 @@ def anomaly_onset(daily: DataFrame, cutover, weeks: int = 8) -> DataFrame:
         F.when(real, F.when(F.col("f.shape.days") == 1, "sudden").otherwise("gradual")).alias("pace"), F.when(real, F.col("f.shape.days")).alias("days"),
         F.when(real, F.col("f.before")).alias("level_before"), F.when(real, after).alias("level_after"), F.when(real, F.try_divide(F.col("f.step"), F.col("f.before"))).alias("change"),
     )
+
+
+def attribution_faults(events: DataFrame, cutover) -> DataFrame:
+    """How often each tracking fault occurs in sessions without a known source
+    and in the others, before and after ``cutover``."""
+    name, ts = F.col("event_name"), F.col("ts")
+    view = name == "page_view"
+    no_text = F.trim(F.coalesce("page_referrer", F.lit(""))) == ""
+    first_view = F.min(F.when(view, ts))
+    sessions = events.groupBy("session_id").agg(
+        F.when(F.min("ts") < F.lit(cutover).cast("timestamp"), "before").otherwise("after").alias("period"),
+        F.max((F.col("source") == "(not set)") | (F.col("medium") == "(not set)")).alias("_lost"),
+        (~F.max(name == "session_start")).alias("no_session_start"),
+        (~F.max(view)).alias("no_page_view"),
+        F.coalesce(F.min(F.when(~name.isin("page_view", "session_start"), ts)) < first_view, F.lit(False)).alias("event_before_page_view"),
+        F.coalesce(F.min(F.when(view, no_text)), F.lit(False)).alias("no_referrer"),
+        (F.count("geography") == 0).alias("no_region"),
+    )
+    faults = ["no_session_start", "no_page_view", "event_before_page_view", "no_referrer", "no_region"]
+    lost = F.col("_lost")
+    periods = sessions.groupBy("period").agg(
+        F.count_if(lost).alias("_lost_all"), F.count_if(~lost).alias("_known_all"),
+        *[F.struct(F.lit(f).alias("fault"), F.count_if(lost & F.col(f)).alias("unattributed"), F.count_if(~lost & F.col(f)).alias("attributed")).alias(f) for f in faults],
+    )
+    rows = periods.select("period", "_lost_all", "_known_all", F.explode(F.array(*faults)).alias("f")).select("*", "f.*")
+    rows = rows.withColumn("share_unattributed", F.try_divide("unattributed", "_lost_all")).withColumn("share_attributed", F.try_divide("attributed", "_known_all"))
+    return rows.select(
+        "period", "fault", "unattributed", "attributed", "share_unattributed", "share_attributed",
+        F.try_divide("share_unattributed", "share_attributed").alias("ratio"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import forecast as C
 from tarmac.operators import funnel as U
+from tarmac.operators import journeys as J
 from tarmac.plans import publish
 from tarmac.session import new_subdir
 from tarmac.sources import Tables
@@ -55,3 +56,19 @@ def scenario_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Monthly funnel forecast per segment and scenario for the latest year,
     built on the year before and compared with that year's actuals."""
     return C.scenario_forecast(_attributed(Tables(spark, root)))
+
+
+def sales_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """How long leads take from first visit to lead, to qualification and to signature."""
+    t = Tables(spark, root)
+    return J.sales_cycle(J.stage_durations(_attributed(t), t.leads, t.lead_visitors, t.web_events, t.signed_contracts))
+
+
+def conversion_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each lead with its source, and whether site analytics counted it once, repeatedly or never."""
+    return publish.publish_conversion_history(spark, root, new_subdir(spark, "conversions"))[0]
+
+
+def mql_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each lead's marketing qualification as an event for site analytics."""
+    return publish.publish_mql_events(spark, root, new_subdir(spark, "mql-events"))

@@ -1,5 +1,7 @@
 """DuckDB statements of the funnel queries, used to test them."""
 
+from tarmac.plans.experiments_sql import _ASSIGNED
+
 _ATTRIBUTED = r"""
 sb AS (SELECT brand, CAST(sum(deal_value) AS DECIMAL(28, 2)) AS v FROM signed_contracts GROUP BY 1),
 lb AS (SELECT lead_id, unnest(sal_brands) AS b, generate_subscripts(sal_brands, 1) AS pos FROM leads),
@@ -137,3 +139,43 @@ WITH a AS (
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY account_id ORDER BY sessions DESC, channel) AS INTEGER) AS rank FROM a
 """
+
+SALES_CYCLE = "WITH " + _ATTRIBUTED + "," + _DIMS + r""",
+visit AS (SELECT v.lead_id, min(e.ts) AS ts FROM lead_visitors v JOIN web_events e USING (user_id) GROUP BY 1),
+taken AS (
+  SELECT lead_id, 'visit_to_lead' AS stage, epoch_us(l.created_at - v.ts) / 86400e6 AS days FROM leads l JOIN visit v USING (lead_id)
+  UNION ALL SELECT lead_id, 'lead_to_mql', epoch_us(mql_at - created_at) / 86400e6 FROM leads
+  UNION ALL SELECT lead_id, 'lead_to_signed', CAST(min(signed_on) - CAST(created_at AS DATE) AS DOUBLE)
+    FROM pa JOIN signed_contracts USING (brand) WHERE signed_on >= CAST(created_at AS DATE) GROUP BY lead_id, created_at
+)
+SELECT dim, dim_value, stage, count(*) AS leads, quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days,
+       avg(CAST(days <= 30 AS INTEGER)) AS share_30d
+FROM dims JOIN taken USING (lead_id) WHERE days >= 0 GROUP BY 1, 2, 3
+"""
+
+CONVERSION_HISTORY = r"""
+WITH ev AS (SELECT row_number() OVER () AS n, user_id, ts FROM web_events WHERE event_name = 'generate_lead'),
+own AS (
+  SELECT n, arg_min(lead_id, (abs(epoch_us(ts) - epoch_us(created_at)), created_at, lead_id)) AS lead_id
+  FROM ev JOIN lead_visitors USING (user_id) JOIN leads USING (lead_id)
+  WHERE abs(epoch_us(ts) - epoch_us(created_at)) <= 86400000000 GROUP BY 1
+),
+t AS (SELECT lead_id, count(*) AS c FROM own GROUP BY 1)
+SELECT l.lead_id, site, created_at, channel, coalesce(c, 0) AS tracked,
+       CASE WHEN v.lead_id IS NULL THEN 'no_visitor' WHEN c IS NULL THEN 'missing' WHEN c = 1 THEN 'counted' ELSE 'repeated' END AS status
+FROM leads l LEFT JOIN lead_visitors v USING (lead_id) LEFT JOIN t USING (lead_id)
+"""
+
+MQL_EVENTS = "WITH " + _ASSIGNED + r""",
+q AS (SELECT * FROM leads JOIN lead_visitors USING (lead_id) WHERE mql_at IS NOT NULL),
+src AS (
+  SELECT lead_id, source, medium FROM q JOIN web_events e USING (user_id) WHERE e.ts <= q.created_at
+  QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY e.ts DESC, source, medium) = 1
+),
+x AS (
+  SELECT lead_id, list(experiment_id || '=' || variant ORDER BY experiment_id || '=' || variant) AS l
+  FROM q JOIN fa USING (user_id) WHERE assigned_at BETWEEN mql_at - INTERVAL 30 DAY AND mql_at GROUP BY 1
+)
+SELECT lead_id, user_id, 'mql_created' AS event_name, mql_at AS ts, product, source, medium, coalesce(l, []) AS experiments
+FROM q LEFT JOIN src USING (lead_id) LEFT JOIN x USING (lead_id)
+"""

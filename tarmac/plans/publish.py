@@ -30,6 +30,7 @@ from tarmac.operators import deals as D
 from tarmac.operators import flows as W
 from tarmac.operators import funnel as U
 from tarmac.operators import fx as X
+from tarmac.operators import journeys as J
 from tarmac.operators import news as N
 from tarmac.operators import trades as TR
 from tarmac.sources import Tables
@@ -242,3 +243,35 @@ def publish_workbook_prices(workbooks: DataFrame, out: str) -> tuple[DataFrame,
         written(typed.where(good), f"{out}/monitored_prices"), written(rejects, f"{out}/price_rejects"),
         written(tariffs.select(workbook, "row", "plant", "destinations", "rate_rub"), f"{out}/workbook_tariffs"),
     )
+
+
+def publish_conversion_history(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the conversion history, the lead events that belong to no lead, and the corrected conversions per site and day."""
+    t = Tables(spark, root)
+    owners = written(J.event_owners(t.leads, t.lead_visitors, t.web_events), f"{out}/event_owners")
+    history = written(J.conversion_history(t.leads, t.lead_visitors, owners), f"{out}/conversion_history")
+    return history, written(J.ownerless_events(t.web_events, owners), f"{out}/ownerless_events"), written(J.daily_conversions(history), f"{out}/daily_conversions")
+
+
+def publish_mql_events(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Add the qualification events that earlier runs haven't written under ``out``; returns all of them.
+
+    Each run is a folder of its own, which an upload can take as it is.
+    """
+    t = Tables(spark, root)
+    events = J.mql_events(t.leads, t.lead_visitors, t.web_events)
+    last = latest_version(spark, out)
+    run = 0 if last is None else last + 1
+    if last is not None:
+        events = events.join(read_appended(spark, out, events.schema, last).select("lead_id"), "lead_id", "left_anti").select(*events.columns)
+    write_version(events, out, run)
+    return read_appended(spark, out, events.schema, run)
+
+
+def publish_trader_offers(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write each report date's price offers; a rerun replaces the dates that it covers."""
+    t = Tables(spark, root)
+    offers = t.text_docs.where(F.col("doc_kind") == "offer")
+    listed = N.trader_offers(offers, TR.ingest_trades(t.exchange_trades)[0])
+    replace_partitions(listed, f"{out}/trader_offers", N.REPORT, offers.select(*N.REPORT).distinct())
+    return read_partitions(spark, f"{out}/trader_offers", listed.schema)

@@ -92,3 +92,8 @@ def verdict_rollup(spark: SparkSession, root: str) -> DataFrame:
     verified = P.verify_claims(P.extract_claims(sections), X.daily_rates(t.fx_rates))
     verdicts = P.checker_verdicts(sections, verified, P.style_violations(sections))
     return P.verdict_rollup(verdicts)
+
+
+def trader_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Traders' price offers per report and their premium over the exchange price, written per report date."""
+    return publish.publish_trader_offers(spark, root, new_subdir(spark, "trader-offers"))

@@ -1,6 +1,6 @@
 """DuckDB statements of the news and report-text queries, used to test them."""
 
-from tarmac.plans.market_sql import _FX_DAILY
+from tarmac.plans.market_sql import _FX_DAILY, TRADE_INGEST
 
 _MONTHS = "['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec']"
 _SHORT = r"^(\d{1,2})\s+([A-Za-z]{3})$"
@@ -192,3 +192,18 @@ SELECT c.doc_id, c.pos, c.unit, c.value, CASE WHEN c.unit = 'rub/usd' THEN d.rub
             WHEN abs(c.value - d.rub_per_unit) / d.rub_per_unit <= 0.02 THEN 'holds' ELSE 'fails' END AS verdict
 FROM claims c LEFT JOIN daily d ON d.rate_day = c.as_of AND d.char_code = 'USD' AND c.unit = 'rub/usd'
 """
+
+TRADER_OFFERS = "WITH " + _DATED + ", hosts AS (" + NEWS_DOMAIN_FILTER + "), trades AS (" + TRADE_INGEST + r"""),
+o AS (
+  SELECT r.* FROM recent r JOIN hosts USING (doc_id) WHERE r.doc_kind = 'offer' AND trim(r.title) <> ''
+  QUALIFY row_number() OVER (PARTITION BY r.series, r.as_of, """ + _KEY.replace("title", "r.title") + r""" ORDER BY doc_id) = 1
+),
+p AS (SELECT *, regexp_extract(body, '([0-9]+(?: [0-9]{3})*) tenge/t', 1) AS q FROM o),
+x AS (
+  SELECT date_trunc('week', trade_date) AS w, sum(price_avg * volume) / sum(volume) AS exchange_kzt
+  FROM trades WHERE currency = 'KZT' AND price_avg > 0 AND volume > 0 GROUP BY 1
+),
+priced AS (SELECT *, CASE WHEN q <> '' THEN CAST(replace(q, ' ', '') AS DOUBLE) END AS price_kzt FROM p)
+SELECT doc_id, series, as_of, country, price_kzt, exchange_kzt, price_kzt / exchange_kzt - 1 AS premium
+FROM priced LEFT JOIN x ON x.w = date_trunc('week', as_of)
+"""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import ads as A
 from tarmac.operators import tracking as K
+from tarmac.plans import publish
+from tarmac.session import new_subdir
 from tarmac.sources import Tables
 
 TRACKING_CUTOVER = _dt.date(2024, 7, 1)
@@ -108,3 +110,14 @@ def call_matching(spark: SparkSession, root: str) -> DataFrame:
 
 def asset_review(spark: SparkSession, root: str) -> DataFrame:
     return A.asset_review(Tables(spark, root).ad_stats)
+
+
+def attribution_faults(spark: SparkSession, root: str) -> DataFrame:
+    return K.attribution_faults(Tables(spark, root).web_events, TRACKING_CUTOVER)
+
+
+def ad_change_plan(spark: SparkSession, root: str) -> DataFrame:
+    """All changes proposed for the advertising accounts, written as a plan; nothing is applied."""
+    stats = Tables(spark, root).ad_stats
+    plan = A.change_plan(A.keyword_actions(stats), A.keyword_conflicts(stats), A.bid_adjustments(stats), A.budget_pacing(stats), A.score_alerts(stats))
+    return publish.written(plan, new_subdir(spark, "ad-change-plan"))

@@ -289,3 +289,43 @@ SELECT account_id, campaign, ad_group, asset, impressions, clicks, conversions,
        description, length(description) AS description_chars, length(description) > 90 AS description_over_limit
 FROM d
 """
+
+ATTRIBUTION_FAULTS = r"""
+WITH v AS (SELECT session_id, min(ts) AS first_view FROM web_events WHERE event_name = 'page_view' GROUP BY 1),
+s AS (
+  SELECT session_id, CASE WHEN min(ts) < TIMESTAMP '2024-07-01' THEN 'before' ELSE 'after' END AS period,
+         bool_or(source = '(not set)' OR medium = '(not set)') AS lost,
+         [NOT bool_or(event_name = 'session_start'), NOT bool_or(event_name = 'page_view'),
+          coalesce(bool_or(event_name NOT IN ('page_view', 'session_start') AND ts < first_view), false),
+          bool_or(event_name = 'page_view') AND NOT bool_or(event_name = 'page_view' AND trim(coalesce(page_referrer, '')) <> ''),
+          NOT bool_or(geography IS NOT NULL)] AS f
+  FROM web_events LEFT JOIN v USING (session_id) GROUP BY 1
+),
+r AS (
+  SELECT period, lost, unnest(f) AS hit,
+         unnest(['no_session_start', 'no_page_view', 'event_before_page_view', 'no_referrer', 'no_region']) AS fault FROM s
+),
+c AS (
+  SELECT period, fault, count(*) FILTER (WHERE lost AND hit) AS unattributed, count(*) FILTER (WHERE NOT lost AND hit) AS attributed,
+         nullif(count(*) FILTER (WHERE lost), 0) AS n_lost, nullif(count(*) FILTER (WHERE NOT lost), 0) AS n_known
+  FROM r GROUP BY 1, 2
+)
+SELECT period, fault, unattributed, attributed, unattributed / n_lost AS share_unattributed, attributed / n_known AS share_attributed,
+       (unattributed / n_lost) / nullif(attributed / n_known, 0) AS ratio
+FROM c
+"""
+
+AD_CHANGE_PLAN = (
+    "WITH act AS (" + KEYWORD_ACTIONS + "), con AS (" + KEYWORD_CONFLICTS + "), bid AS (" + BID_ADJUSTMENTS
+    + "), pace AS (" + BUDGET_PACING + "), score AS (" + SCORE_ALERTS + r""")
+SELECT account_id, action AS kind, campaign, ad_group, text AS target, CAST(cost AS DOUBLE) AS value FROM act
+UNION ALL SELECT account_id, 'conflict', NULL, NULL, keyword, ad_groups FROM con
+UNION ALL SELECT account_id, 'bid_' || dim, NULL, NULL, value, modifier FROM bid WHERE modifier <> 1
+UNION ALL SELECT account_id, 'over_budget', campaign, NULL, campaign, pace FROM pace WHERE over
+UNION ALL
+SELECT account_id, 'quality_score', campaign, ad_group, keyword, score FROM (
+  SELECT * FROM score QUALIFY row_number() OVER (PARTITION BY account_id, campaign, ad_group, keyword ORDER BY week DESC) = 1
+) s WHERE (low OR falling) AND NOT EXISTS (
+  SELECT 1 FROM act a WHERE a.action = 'pause' AND a.account_id = s.account_id AND a.campaign = s.campaign AND a.ad_group = s.ad_group AND a.text = s.keyword)
+"""
+)
