@@ -126,3 +126,26 @@ def convert_prices(board: DataFrame, daily: DataFrame, target: str = "USD") -> D
         "week_friday", "producer", "transport", "grade", "currency", "price",
         F.when(F.col("_tgt") != 0, rub / F.col("_tgt")).alias(f"price_{target.lower()}"),
     )
+
+
+# Prices are compared in these units: currency, country whose exchange quotes in it, unit and its size.
+PRICE_UNITS = [("KZT", "KZ", "thousand KZT", 1e3), ("UZS", "UZ", "million UZS", 1e6)]
+
+
+def quarterly_prices(trades: DataFrame, daily: DataFrame, first_year: int = 2023, last_year: int = 2025) -> DataFrame:
+    """Lowest, mean and highest road-bitumen price per country and month, with
+    Russian prices converted to each neighbour's currency on the trade date."""
+    day = F.col("trade_date")
+    in_years = (day >= F.make_date(F.lit(first_year), F.lit(1), F.lit(1))) & (day < F.make_date(F.lit(last_year + 1), F.lit(1), F.lit(1)))
+    rows = trades.where(in_years & F.col("grade").startswith("BND") & (F.col("price_avg") > 0)).select("trade_date", "currency", "price_avg")
+    parts = []
+    for currency, country, unit, size in PRICE_UNITS:
+        own = rows.where(F.col("currency") == currency).select(F.lit(country).alias("country"), day, (F.col("price_avg") / size).alias("price"))
+        rate = daily.where(F.col("char_code") == currency).select(F.col("rate_day").alias("trade_date"), "rub_per_unit")
+        russian = rows.where(F.col("currency") == "RUB").join(rate, "trade_date").select(
+            F.lit("RU").alias("country"), "trade_date", (F.try_divide("price_avg", "rub_per_unit") / size).alias("price")
+        )
+        parts.append(own.unionByName(russian).where(F.col("price").isNotNull()).withColumn("unit", F.lit(unit)))
+    monthly = parts[0].unionByName(parts[1]).groupBy("country", F.year("trade_date").alias("year"), F.month("trade_date").alias("month"), "unit")
+    stats = monthly.agg(F.create_map(F.lit("min"), F.min("price"), F.lit("mean"), F.avg("price"), F.lit("max"), F.max("price")).alias("_p"))
+    return stats.select("country", "year", "month", F.explode("_p").alias("price_type", "price"), "unit").select("country", "year", "month", "price_type", "unit", "price")

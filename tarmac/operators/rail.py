@@ -9,6 +9,7 @@ expands them to one rate per plant and code, the first listed row winning.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,41 @@ def monthly_country_volume(shipments: DataFrame) -> DataFrame:
     ).agg(F.sum("volume_t").alias("volume_t"))
 
 
+def _window_volumes(r):
+    """The volumes of a report for month index ``r``, from rows of ``_m`` and ``volume_t``, and which rows count."""
+    m, jan = F.col("_m"), r - r % 12
+    windows = {
+        "vol_month": m == r, "vol_prev_month": m == r - 1, "vol_prev_year": m == r - 12,
+        "vol_ytd": (m >= jan) & (m <= r), "vol_prev_ytd": (m >= jan - 12) & (m <= r - 12),
+    }
+    sums = [F.coalesce(F.sum(F.when(w, F.col("volume_t"))), F.lit(0.0)).alias(name) for name, w in windows.items()]
+    return reduce(lambda a, b: a | b, windows.values()), sums
+
+
+VOLUMES = ["vol_month", "vol_prev_month", "vol_prev_year", "vol_ytd", "vol_prev_ytd"]
+
+
+def _volume_changes():
+    return [
+        F.when(F.col("vol_prev_month") != 0, F.col("vol_month") / F.col("vol_prev_month") - 1).alias("month_chg"),
+        F.when(F.col("vol_prev_ytd") != 0, F.col("vol_ytd") / F.col("vol_prev_ytd") - 1).alias("yoy_chg"),
+    ]
+
+
+def country_reports(shipments: DataFrame, dates: DataFrame) -> DataFrame:
+    """The country and overall rows of ``rail_report`` for the month of every ``as_of`` in ``dates``.
+
+    Shipments are summed to months first, so each date meets a few rows of every country.
+    """
+    monthly = shipments.groupBy(destination_code(F.col("dest_country")).alias("country"), _month_index(F.col("ship_date")).alias("_m")).agg(F.sum("volume_t").alias("volume_t"))
+    asked = dates.select("as_of", _month_index(F.col("as_of")).alias("_r")).distinct()
+    counts, sums = _window_volumes(F.col("_r"))
+    near = monthly.withColumn("_year", F.explode(F.array(F.floor(F.col("_m") / 12), F.floor(F.col("_m") / 12) + 1)))
+    rows = asked.withColumn("_year", F.floor(F.col("_r") / 12)).join(near, "_year").where(counts)
+    totals = rows.groupingSets([["as_of", "country"], ["as_of"]], "as_of", "country").agg(*sums, F.grouping("country").alias("_all"))
+    return totals.select("as_of", F.when(F.col("_all") == 1, "ALL").otherwise(F.col("country")).alias("country"), *VOLUMES, *_volume_changes())
+
+
 def rail_report(shipments: DataFrame, report_month: dt.date) -> DataFrame:
     """Per destination country and plant: this month, last month, a year ago,
     year to date and the prior year to date, with country and overall totals.
@@ -63,37 +99,20 @@ def rail_report(shipments: DataFrame, report_month: dt.date) -> DataFrame:
     scan); one scan feeds all three grouping levels.
     """
     r = report_month.year * 12 + report_month.month - 1
-    jan = report_month.year * 12
     lo = dt.date(report_month.year - 1, 1, 1)
     nxt = report_month.year * 12 + report_month.month
     hi = dt.date(nxt // 12, nxt % 12 + 1, 1)
     m = _month_index(F.col("ship_date"))
-    v = F.col("volume_t")
     rows = shipments.where(
         (F.col("ship_date") >= F.lit(lo)) & (F.col("ship_date") < F.lit(hi))
-    ).select(destination_code(F.col("dest_country")).alias("country"), "plant", m.alias("_m"), v)
-
-    def window_sum(cond):
-        return F.coalesce(F.sum(F.when(cond, v)), F.lit(0.0))
-
-    in_ytd = (F.col("_m") >= jan) & (F.col("_m") <= r)
-    in_prev_ytd = (F.col("_m") >= jan - 12) & (F.col("_m") <= r - 12)
-    any_window = (F.col("_m") == r) | (F.col("_m") == r - 1) | in_ytd | in_prev_ytd
-    agg = rows.where(any_window).groupingSets(
+    ).select(destination_code(F.col("dest_country")).alias("country"), "plant", m.alias("_m"), "volume_t")
+    counts, sums = _window_volumes(r)
+    agg = rows.where(counts).groupingSets(
         [["country", "plant"], ["country"], []], "country", "plant"
-    ).agg(
-        window_sum(F.col("_m") == r).alias("vol_month"),
-        window_sum(F.col("_m") == r - 1).alias("vol_prev_month"),
-        window_sum(F.col("_m") == r - 12).alias("vol_prev_year"),
-        window_sum(in_ytd).alias("vol_ytd"),
-        window_sum(in_prev_ytd).alias("vol_prev_ytd"),
-        F.grouping_id().alias("_g"),
-    )
+    ).agg(*sums, F.grouping_id().alias("_g"))
     return agg.select(
         F.when(F.col("_g") == 3, F.lit("ALL")).otherwise(F.col("country")).alias("country"),
-        "plant", "vol_month", "vol_prev_month", "vol_prev_year", "vol_ytd", "vol_prev_ytd",
-        F.when(F.col("vol_prev_month") != 0, F.col("vol_month") / F.col("vol_prev_month") - 1).alias("month_chg"),
-        F.when(F.col("vol_prev_ytd") != 0, F.col("vol_ytd") / F.col("vol_prev_ytd") - 1).alias("yoy_chg"),
+        "plant", *VOLUMES, *_volume_changes(),
     )
 
 

@@ -8,6 +8,8 @@ text and is spread over documents; nothing is gathered per series.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -342,3 +344,37 @@ def verdict_rollup(verdicts: DataFrame, error_mark: str = ERROR_MARK, high_mark:
     return lines.groupBy("report_id").agg(
         F.countDistinct("checker").alias("checkers"), F.count_if(bad).alias("high_errors")
     ).select("report_id", "checkers", "high_errors", (F.col("high_errors") > 0).alias("failed"))
+
+
+def report_figures(daily_fx: DataFrame, changes: DataFrame, rail: DataFrame) -> DataFrame:
+    """The figures a report may quote: ``unit, as_of, facts``, the last one a sorted array.
+
+    ``changes`` are the weekly board's prices and changes, ``rail`` the volumes
+    and changes per country for each report date.  Both are summaries, so the
+    array of a date grows with the price series and countries, not with trades.
+    """
+    def figures(rows, unit, as_of, columns, scale=1):
+        return rows.select(F.lit(unit).alias("unit"), F.col(as_of).alias("as_of"), F.explode(F.array(*[F.col(c) * scale for c in columns])).alias("fact"))
+
+    parts = [
+        figures(daily_fx.where(F.col("char_code") == "USD"), "rub/usd", "rate_day", ["rub_per_unit"]),
+        figures(changes.where(F.col("currency") == "KZT"), "tenge/t", "week_friday", ["price"]),
+        figures(changes, "%", "week_friday", ["wow_chg", "ytd_chg", "yoy_chg"], 100),
+        figures(rail, "t", "as_of", ["vol_month", "vol_prev_month", "vol_prev_year", "vol_ytd", "vol_prev_ytd"]),
+        figures(rail, "%", "as_of", ["month_chg", "yoy_chg"], 100),
+    ]
+    known = reduce(DataFrame.unionByName, parts).where(F.col("fact") != 0)
+    return known.groupBy("unit", "as_of").agg(F.array_sort(F.collect_set("fact")).alias("facts"))
+
+
+def check_claims(claims: DataFrame, figures: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Each figure written in a report beside the nearest known one of its unit and report date.
+
+    It holds if it is within ``tolerance`` of that one, relative to it, and is
+    unchecked if nothing of its unit is known for the date.
+    """
+    value = F.col("value")
+    nearest = F.array_min(F.transform("facts", lambda f: F.struct((F.abs(value - f) / F.abs(f)).alias("rel_error"), f.alias("fact"))))
+    rows = claims.join(figures, ["unit", "as_of"], "left").withColumn("_n", nearest)
+    verdict = F.when(F.col("_n").isNull(), "unchecked").when(F.col("_n.rel_error") <= tolerance, "holds").otherwise("fails")
+    return rows.select("doc_id", "pos", *REPORT, "unit", "value", "_n.fact", "_n.rel_error", verdict.alias("verdict"))

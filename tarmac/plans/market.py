@@ -276,3 +276,14 @@ def price_workbooks(spark: SparkSession, root: str) -> DataFrame:
 def trade_append(spark: SparkSession, root: str) -> DataFrame:
     """The trade table that all loads of exchange trades give, each adding only what the table lacks."""
     return publish.append_trade_loads(Tables(spark, root).exchange_trades, new_subdir(spark, "trade-loads"))[0]
+
+
+def deal_market_page(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly price, volume and deal count of the exchange that publishes single deals."""
+    return D.market_page(_deals(Tables(spark, root)))
+
+
+def quarterly_price_table(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly road-bitumen prices of Kazakhstan and Uzbekistan beside Russian ones in their currencies."""
+    t = Tables(spark, root)
+    return X.quarterly_prices(_trades(t), X.daily_rates(t.fx_rates))

@@ -675,3 +675,35 @@ SELECT w.week_friday, w.source, g.country, g.cluster, g.region, g.company, w.pro
        'exchange' AS basis, w.transport AS price_type, w.grade, w.price, w.currency
 FROM w LEFT JOIN geo g ON g.producer = w.producer
 """
+
+DEAL_MARKET_PAGE = "WITH " + _DEALS + r""",
+r AS (
+  SELECT CAST(date_trunc('week', deal_ts) AS DATE) + 4 AS wf, amount, coalesce(contains(upper(product), 'BND'), false) AS b,
+         qty / CASE WHEN lower(trim(unit)) = 'kg' THEN 1000 ELSE 1 END AS t
+  FROM deals WHERE deal_ts IS NOT NULL AND qty > 0 AND lower(trim(unit)) IN ('tonne', 't', 'kg')
+),
+w AS (
+  SELECT wf, sum(amount) FILTER (WHERE b) / sum(t) FILTER (WHERE b AND amount IS NOT NULL) AS price,
+         coalesce(sum(t) FILTER (WHERE b), 0) AS volume, count(*) FILTER (WHERE b) AS deals, sum(t) AS total FROM r GROUP BY 1
+),
+y AS (SELECT *, sum(volume) OVER s AS ytd_bnd, sum(total) OVER s AS ytd_all FROM w WINDOW s AS (PARTITION BY year(wf) ORDER BY wf))
+SELECT wf AS week_friday, price, volume, deals, price / nullif((SELECT p.price FROM w p WHERE p.wf = y.wf - 7), 0) - 1 AS week_chg,
+       price / nullif((SELECT arg_min(p.price, p.wf) FROM w p WHERE year(p.wf) = year(y.wf) AND p.price IS NOT NULL), 0) - 1 AS ytd_chg,
+       ytd_bnd, ytd_all,
+       (SELECT arg_max(p.ytd_bnd, p.wf) FROM y p WHERE year(p.wf) = year(y.wf) - 1 AND p.wf <= y.wf - 364) AS prev_ytd_bnd,
+       (SELECT arg_max(p.ytd_all, p.wf) FROM y p WHERE year(p.wf) = year(y.wf) - 1 AND p.wf <= y.wf - 364) AS prev_ytd_all
+FROM y
+"""
+
+QUARTERLY_PRICE_TABLE = "WITH " + _FX_DAILY + ", trades AS (" + TRADE_INGEST + r"""),
+b AS (SELECT * FROM trades WHERE grade LIKE 'BND%' AND price_avg > 0 AND year(trade_date) BETWEEN 2023 AND 2025),
+p AS (
+  SELECT 'KZ' AS country, trade_date, 'thousand KZT' AS unit, price_avg / 1000 AS price FROM b WHERE currency = 'KZT'
+  UNION ALL SELECT 'UZ', trade_date, 'million UZS', price_avg / 1000000 FROM b WHERE currency = 'UZS'
+  UNION ALL SELECT 'RU', trade_date, CASE char_code WHEN 'KZT' THEN 'thousand KZT' ELSE 'million UZS' END,
+                   price_avg / rub_per_unit / CASE char_code WHEN 'KZT' THEN 1000 ELSE 1000000 END
+    FROM b JOIN daily ON rate_day = trade_date AND char_code IN ('KZT', 'UZS') WHERE currency = 'RUB' AND rub_per_unit <> 0
+),
+m AS (SELECT country, year(trade_date) AS year, month(trade_date) AS month, unit, min(price) AS lo, avg(price) AS mid, max(price) AS hi FROM p GROUP BY ALL)
+SELECT country, year, month, unnest(['min', 'mean', 'max']) AS price_type, unit, unnest([lo, mid, hi]) AS price FROM m
+"""

@@ -32,6 +32,8 @@ from tarmac.operators import funnel as U
 from tarmac.operators import fx as X
 from tarmac.operators import journeys as J
 from tarmac.operators import news as N
+from tarmac.operators import rail as R
+from tarmac.operators import reports as P
 from tarmac.operators import trades as TR
 from tarmac.sources import Tables
 from tarmac.sources import workbooks as B
@@ -275,3 +277,16 @@ def publish_trader_offers(spark: SparkSession, root: str, out: str) -> DataFrame
     listed = N.trader_offers(offers, TR.ingest_trades(t.exchange_trades)[0])
     replace_partitions(listed, f"{out}/trader_offers", N.REPORT, offers.select(*N.REPORT).distinct())
     return read_partitions(spark, f"{out}/trader_offers", listed.schema)
+
+
+def publish_fact_check(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the check of every figure in the written reports per report date, and the reports with figures that fail."""
+    t = Tables(spark, root)
+    claims = P.extract_claims(t.text_docs.where(F.col("doc_kind") == "report_section"))
+    changes = TR.period_changes(TR.price_board(TR.ingest_trades(t.exchange_trades)[0], t.producers))
+    dates = t.text_docs.where(F.col("doc_kind") == "report_section").select("as_of").distinct()
+    checked = P.check_claims(claims, P.report_figures(X.daily_rates(t.fx_rates), changes, R.country_reports(t.rail_shipments, dates)))
+    replace_partitions(checked, f"{out}/fact_checks", ["as_of"], dates)
+    table = read_partitions(spark, f"{out}/fact_checks", checked.schema)
+    failed = table.where(F.col("verdict") == "fails").groupBy(*P.REPORT).agg(F.count(F.lit(1)).alias("failed"))
+    return table, written(failed, f"{out}/failed_reports")

@@ -97,3 +97,8 @@ def verdict_rollup(spark: SparkSession, root: str) -> DataFrame:
 def trader_offers(spark: SparkSession, root: str) -> DataFrame:
     """Traders' price offers per report and their premium over the exchange price, written per report date."""
     return publish.publish_trader_offers(spark, root, new_subdir(spark, "trader-offers"))
+
+
+def report_fact_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every price, change, volume and rate in the written reports against the known figures of their date."""
+    return publish.publish_fact_check(spark, root, new_subdir(spark, "fact-check"))[0]

@@ -1,6 +1,6 @@
 """DuckDB statements of the news and report-text queries, used to test them."""
 
-from tarmac.plans.market_sql import _FX_DAILY, TRADE_INGEST
+from tarmac.plans.market_sql import _COUNTRY, _FX_DAILY, PERIOD_CHANGES, TRADE_INGEST
 
 _MONTHS = "['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec']"
 _SHORT = r"^(\d{1,2})\s+([A-Za-z]{3})$"
@@ -207,3 +207,28 @@ priced AS (SELECT *, CASE WHEN q <> '' THEN CAST(replace(q, ' ', '') AS DOUBLE)
 SELECT doc_id, series, as_of, country, price_kzt, exchange_kzt, price_kzt / exchange_kzt - 1 AS premium
 FROM priced LEFT JOIN x ON x.w = date_trunc('week', as_of)
 """
+
+REPORT_FACT_CHECK = "WITH " + _CLAIMS + "," + _FX_DAILY + ", chg AS (" + PERIOD_CHANGES + r"""),
+ship AS (SELECT """ + _COUNTRY + r""" AS country, year(ship_date) * 12 + month(ship_date) - 1 AS m, volume_t AS v FROM rail_shipments),
+monthly AS (SELECT country, m, sum(v) AS v FROM ship GROUP BY 1, 2 UNION ALL SELECT 'ALL', m, sum(v) FROM ship GROUP BY 2),
+dates AS (SELECT DISTINCT as_of, year(as_of) * 12 + month(as_of) - 1 AS r, year(as_of) * 12 AS j FROM claims),
+vol AS (
+  SELECT as_of, country, sum(v) FILTER (WHERE m = r) AS a, sum(v) FILTER (WHERE m = r - 1) AS b, sum(v) FILTER (WHERE m = r - 12) AS c,
+         sum(v) FILTER (WHERE m BETWEEN j AND r) AS d, sum(v) FILTER (WHERE m BETWEEN j - 12 AND r - 12) AS e
+  FROM dates, monthly GROUP BY 1, 2
+),
+facts AS (
+  SELECT 'rub/usd' AS unit, rate_day AS as_of, rub_per_unit AS fact FROM daily WHERE char_code = 'USD'
+  UNION ALL SELECT 'tenge/t', week_friday, price FROM chg WHERE currency = 'KZT'
+  UNION ALL SELECT '%', week_friday, 100 * unnest([wow_chg, ytd_chg, yoy_chg]) FROM chg
+  UNION ALL SELECT 't', as_of, unnest([a, b, c, d, e]) FROM vol
+  UNION ALL SELECT '%', as_of, 100 * (coalesce(a, 0) / nullif(b, 0) - 1) FROM vol
+  UNION ALL SELECT '%', as_of, 100 * (coalesce(d, 0) / nullif(e, 0) - 1) FROM vol
+),
+best AS (
+  SELECT doc_id, pos, min((abs(value - fact) / abs(fact), fact)) AS n FROM claims JOIN facts USING (unit, as_of) WHERE fact <> 0 GROUP BY 1, 2
+)
+SELECT doc_id, pos, series, as_of, unit, value, n[2] AS fact, n[1] AS rel_error,
+       CASE WHEN n IS NULL THEN 'unchecked' WHEN n[1] <= 0.02 THEN 'holds' ELSE 'fails' END AS verdict
+FROM claims LEFT JOIN best USING (doc_id, pos)
+"""

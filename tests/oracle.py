@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -54,7 +54,7 @@ def _norm(v):
         from decimal import Decimal
 
         if isinstance(v, Decimal):
-            return round(float(v), 6)
+            return float(v)
     except ImportError:
         pass
     import datetime as dt
@@ -66,8 +66,15 @@ def _norm(v):
     return v
 
 
+def _rounded(v):
+    """``v`` for ordering rows: sums taken in another order may differ in their last digits."""
+    if isinstance(v, tuple):
+        return tuple(map(_rounded, v))
+    return round(v, 6) if isinstance(v, float) else v
+
+
 def _rows(records):
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=lambda r: tuple((x is None, str(_rounded(x))) for x in r))
 
 
 def _close(a, b) -> bool:
