@@ -81,13 +81,19 @@ def report_pairs(sections: DataFrame) -> DataFrame:
 
 
 def repeated_phrases(sections: DataFrame, n: int = 5) -> DataFrame:
-    """Word n-grams of a report that also occur in the same series' previous report."""
-    grams = sections.select(*REPORT, F.explode(_ngrams(_words(F.col("body")), n)).alias("gram")).groupBy(*REPORT, "gram").agg(
-        F.count(F.lit(1)).alias("uses")
-    )
-    with_prev = grams.join(report_pairs(sections), REPORT).where(F.col("prev_as_of").isNotNull())
-    prev = grams.select("series", F.col("as_of").alias("prev_as_of"), "gram")
-    return with_prev.join(prev, ["series", "prev_as_of", "gram"], "left_semi").select(*REPORT, "gram", "uses")
+    """Word n-grams of a report that also occur in the same series' previous report.
+
+    Each n-gram is put beside the last report before that used it, and stays
+    where that is the previous one.  So only the list of reports may be
+    broadcast, never the n-grams: Spark takes an exploded text for no larger
+    than the text, and they would fill the driver."""
+    words = sections.select(*REPORT, _words(F.col("body")).alias("words"))  # found once, not again for each n-gram
+    found = words.select(*REPORT, F.explode(_ngrams(F.col("words"), n)).alias("gram"))
+    # One shuffle serves both the count and the look back.
+    grams = found.repartition("series", "gram").groupBy(*REPORT, "gram").agg(F.count(F.lit(1)).alias("uses"))
+    last_use = F.lag("as_of").over(Window.partitionBy("series", "gram").orderBy("as_of"))
+    used_before = grams.withColumn("prev_as_of", last_use)
+    return used_before.join(report_pairs(sections), [*REPORT, "prev_as_of"], "left_semi").select(*REPORT, "gram", "uses")
 
 
 def style_violations(sections: DataFrame, banned=BANNED_PHRASES, overuse: int = 2, min_sentences: int = 2,

@@ -116,3 +116,32 @@ def test_display_specials(spark):
     assert [r.t for r in got] == ["+10,9", "-5,1", "-"]
     assert [r.r for r in got] == ["с 23 по 27 марта 2026 г.", "-", "с 30 по 3 февраля 2026 г."]
     assert [r.q for r in got] == ["950 t", "12,5 thousand t", "1,2 million t"]
+
+
+def _broadcast_operators(node, inside=False):
+    """Names of the operators whose rows a broadcast collects."""
+    inside = inside or node.nodeName() == "BroadcastExchange"
+    children = node.children()
+    below = [name for i in range(children.size()) for name in _broadcast_operators(children.apply(i), inside)]
+    return [node.nodeName()] * inside + below
+
+
+def test_repeated_phrases_are_those_of_the_previous_report_and_are_never_broadcast(spark, tmp_path):
+    first, second, third, fourth = (dt.date(2025, 1, day) for day in (3, 10, 17, 24))
+    rows = [
+        ("kz", first, "Prices rose again this week, then fell."),
+        ("kz", second, "PRICES rose again this week"),
+        ("kz", second, "In short: prices rose again this week. Rail was quiet."),  # the same report's other section
+        ("kz", third, "Again this week then fell: a phrase the report before lacks"),
+        ("kz", fourth, "Prices rose again this week"),  # last used two reports before
+        ("uz", second, "Prices rose again this week"),  # the first report of its series
+        ("uz", third, "too few words here"),
+        ("uz", fourth, None),
+    ]
+    path = str(tmp_path / "sections")
+    spark.createDataFrame(rows, "series string, as_of date, body string").write.parquet(path)
+    found = P.repeated_phrases(spark.read.parquet(path))
+    # Tables this small are broadcast wherever a join allows it.
+    collected = _broadcast_operators(found._jdf.queryExecution().executedPlan().initialPlan())
+    assert "Window" in collected and "Generate" not in collected
+    assert [tuple(r) for r in found.collect()] == [("kz", second, "prices rose again this week", 2)]
