document_token_counts: rare words are merged once and without a second split

Symptom: Counting tokens took 557 CPU seconds per GB of documents (0.51 GB), 544 of them in Python, and nearly all of it in one map over the texts.
Evidence: A profile showed each rare word going through the whole tokenizer (splitting, offsets) although it was already split, and again for each mark that followed it ("word,", "word."). Turning the word list of each slice into Python strings one by one cost as well.
Fix: Words are remembered apart from the marks around them, those not seen lately are forgotten first, and only the merges run on a new word. A slice's chunks are cut into words in one call, and its word list is converted in one call.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 770 -> 464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 67 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6525 -> 3438 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 171 -> 87 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 326 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,11 @@ from tokenizers import Tokenizer
 # Before a space that a non-space follows, a byte-level tokenizer always starts a new word.
 _CUT = re.compile(r"(?= \S)")
 
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+#: The character that a byte-level vocabulary writes for each byte: a printable Latin-1 byte
+#: stands for itself, and the others, in order, are the characters from U+0100 on.
+BYTE_CHARACTERS = {b: b for b in _PRINTABLE} | {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 #: Chunks remembered by one worker process, about; those not met for longest are forgotten.
 REMEMBERED = 300_000
 
@@ -51,7 +56,7 @@ def split(texts: pa.Array, spaces: bool, special: tuple[str, ...] = ()) -> tuple
     starts -= starts[0]
     coded = pieces.flatten().dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
-    words = coded.dictionary.to_pylist()
+    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist() makes an object more for each word
     if not spaces:
         return codes, starts, words
     first = starts[:-1]

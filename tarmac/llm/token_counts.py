@@ -7,7 +7,9 @@ a string counts as one token; only the other words go through the merges.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tarmac.llm.chunks import REMEMBERED, load, special_strings, split
+from tarmac.llm.chunks import BYTE_CHARACTERS, REMEMBERED, load, special_strings, split
 from tarmac.llm.tables import map_texts
 
-# The split pattern of the byte-level vocabulary, as its description states it.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Characters on whose class every Unicode version agrees; other chunks are merged whole.
-_SETTLED = regex.compile(r"[\t-\r\x20-\x7e\xa1-ɏ]*+")
+# The split pattern of the byte-level vocabulary, as its description states it, for chunks that each end with "\0".
+_WORDS = regex.compile(r"\0|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\0]+|\s+(?![^\s\0])|\s+")
+# Outside these characters Unicode versions may differ on a character's class; such chunks are encoded whole.
+_UNSETTLED = "[^\t-\r\x20-\x7e\xa1-ɏ]"
 
 
 def whole_tokens(path: str) -> frozenset[str]:
@@ -34,31 +36,47 @@ def whole_tokens(path: str) -> frozenset[str]:
 
 
 class Counts:
+    """Token counts of chunks.  What had to be merged or encoded is remembered while it is in use."""
+
     def __init__(self, path: str, whole: frozenset[str]):
         self.tokenizer, self.special, self.whole = load(path), special_strings(path), whole
+        self.model = self.tokenizer.model
         self.known: dict[str, int] = {}
-
-    def merged(self, words: set[str]) -> dict[str, int]:
-        part = list(words)
-        return {w: len(e.ids) for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False))}
+        self.older: dict[str, int] = {}
+
+    def merged(self, words: list[str]) -> list[int]:
+        """Tokens of words that need no more splitting, so only the merges run."""
+        return [len(self.model.tokenize(w.encode().decode("latin-1").translate(BYTE_CHARACTERS))) for w in words]
+
+    def encoded(self, chunks: list[str]) -> list[int]:
+        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def count(self, strings: list[str], how: Callable[[list[str]], list[int]]) -> np.ndarray:
+        """Tokens of each string; ``how`` counts those that are neither whole tokens nor remembered."""
+        known, older, new = self.known, self.older, []
+        for s in set(strings).difference(self.whole, known):
+            if s in older:
+                known[s] = older[s]
+            else:
+                new.append(s)
+        known.update(zip(new, how(new)))
+        return np.fromiter(map(known.get, strings, repeat(1)), np.int64, len(strings))
 
     def __call__(self, chunks: list[str]) -> np.ndarray:
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        parts: dict[str, list[str]] = {}
-        for c in chunks:
-            if c not in known and c not in parts:
-                if c in self.whole:
-                    known[c] = 1
-                elif _SETTLED.fullmatch(c) and not any(s in c for s in self.special):
-                    parts[c] = _WORDS.findall(c)
-                else:
-                    parts[c] = [c]
-        rest = self.merged({w for words in parts.values() for w in words if w not in self.whole})
-        for c, words in parts.items():
-            known[c] = sum(rest.get(w, 1) for w in words)
-        return np.fromiter((known[c] for c in chunks), np.int64, len(chunks))
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        column = pa.array(chunks, pa.string())
+        odd = pc.match_substring_regex(column, _UNSETTLED).to_numpy(zero_copy_only=False)
+        for s in self.special:
+            odd = odd | pc.match_substring(column, s).to_numpy(zero_copy_only=False)
+        counts = np.empty(len(chunks), np.int64)
+        counts[odd] = self.count([*compress(chunks, odd)], self.encoded)
+        words = _WORDS.findall("\0".join([*compress(chunks, ~odd), ""]))
+        tokens = self.count(words, self.merged)
+        ends = np.fromiter(map("\0".__eq__, words), bool, len(words))
+        tokens[ends] = 0
+        counts[~odd] = np.diff(np.cumsum(tokens)[ends], prepend=0)
+        return counts
 
 
 @lru_cache(maxsize=2)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.chunks import ChunkIds, load, special_strings, split, take
+from tarmac.llm.chunks import BYTE_CHARACTERS, ChunkIds, load, special_strings, split, take
 from tarmac.llm.tables import slices
 
 #: Text of a block.  The larger it is, the fewer words are listed by more than one block.
@@ -141,13 +141,8 @@ def encode(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text
 
 
 def pieces(path: str) -> list[bytes]:
-    """The bytes each id stands for, at the id's place in the list.
-
-    A byte-level vocabulary writes a printable Latin-1 byte as itself and the
-    others, in order, as the characters from U+0100 on.
-    """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    """The bytes each id stands for, at the id's place in the list."""
+    byte = {chr(c): b for b, c in BYTE_CHARACTERS.items()}
     special = set(special_strings(path))
     vocabulary = load(path).get_vocab(with_added_tokens=True)
     out = [b""] * (max(vocabulary.values()) + 1)

@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm import fertility, jaccard_join, packing, pii, sharding, token_counts, toxicity, vector_search, word_table
-from tarmac.llm.chunks import tokenizer_file
+from tarmac.llm.chunks import special_strings, split, tokenizer_file
 
 # Made-up texts: odd white space, special strings, other scripts, repeats, nulls.
 TEXTS = [
@@ -54,6 +55,29 @@ def test_token_counts_equal_the_library(docs, empty):
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
+def test_token_counts_of_odd_texts_equal_the_library():
+    path = tokenizer_file("byte_bpe_50k.json")
+    rng = np.random.default_rng(7)
+    # Made-up texts, mostly noise: contractions, control characters, white space of all kinds, other scripts, special strings.
+    parts = ["a", "Word", "naïve", "'s", "'ll", "'", "12", "²", "_", "...", " ", " ", "\n", "\t", "\0", "\x1c", "\x85", "\xa0", "\xad", "ª", "ɏ", "ɐ", "東京", "мир", "é", "<|endoftext|>", "<|"]
+    texts = ["\0", " \0", "a \0b", None, ""] + ["".join(rng.choice(parts, n)) for n in rng.integers(1, 12, 3000)]
+    counts = token_counts.Counts(path, token_counts.whole_tokens(path))
+    filled = pa.array([t or "" for t in texts])
+    codes, starts, chunks = split(filled, True, special_strings(path))
+    tokens = counts(chunks)[codes]
+    found = [int(tokens[a:b].sum()) for a, b in zip(starts, starts[1:])]
+    assert found == [len(ids) for ids in _library_ids("byte_bpe_50k.json", filled.to_pylist())]
+
+
+def test_a_rare_word_is_merged_once_whatever_stands_beside_it():
+    path = tokenizer_file("byte_bpe_50k.json")
+    counts, merged = token_counts.Counts(path, token_counts.whole_tokens(path)), []
+    merge = counts.merged
+    counts.merged = lambda words: merged.extend(words) or merge(words)
+    assert [counts([c]).tolist() for c in (" sttible", " sttible,", " sttible.\n", " the")] == [[3], [4], [5], [1]]
+    assert merged == [" sttible"]
+
+
 def test_word_table_round_trip(docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     rows = _texts(docs)
