@@ -160,6 +160,20 @@ def test_event_bursts_chain_inclusive_gaps_and_drop_late_rows(spark, tmp_path):
     ]
 
 
+def test_event_bursts_restart_from_whole_state_not_from_all_changes(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for i in range(3):
+        # The last event of a load and the first of the next are one burst.
+        _land(spark, [_event(2 * i, 86400 * i), _event(2 * i + 1, 86400 * (i + 1) - 30)], events.RAW_EVENT_SCHEMA, f"{feed}/slice={i}")
+        got = events.run_event_bursts(spark, feed, out, out + "-cp")
+    assert sorted((r.first_event_id, r.events) for r in got.collect()) == [(0, 1), (1, 2), (3, 2)]
+    parts = [*(tmp_path / "out-cp" / "state" / "0").glob("[0-9]*")]
+    assert parts
+    for part in parts:
+        last = max(int(f.stem) for f in part.glob("*.delta"))
+        assert max((int(f.stem) for f in part.glob("*.snapshot")), default=0) >= last - 1
+
+
 def test_event_bursts_batch_form_matches_gaps_and_islands(spark):
     rows = [_event(i, s) for i, s in enumerate([0, 60, 121, 150, 400, 460, 460], start=1)]
     df = spark.createDataFrame(rows, events.RAW_EVENT_SCHEMA)
